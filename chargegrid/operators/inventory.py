@@ -217,3 +217,32 @@ def feed_overlap_report(city: DataFrame, national: DataFrame) -> DataFrame:
         presence.alias("presence"),
         F.when(F.col("c") + F.col("n") == 2, F.col("agree") == 1).alias("power_agrees"),
     )
+
+
+def upsert_points(target: DataFrame, batch: DataFrame, now) -> DataFrame:
+    """Apply a batch of points to a stored inventory, keyed by point id.
+
+    A known id keeps every stored column but takes the batch's status, with
+    ``updated_at = now``; a new id is inserted whole (status ``Inconnu`` when
+    missing) with ``updated_at = now``; other stored rows are kept with NULL
+    ``updated_at``. ``action`` is ``updated``, ``inserted`` or ``kept``. The
+    NULL id is treated as one id. One full outer join on the id.
+    """
+    payload = [c for c in POINT_COLUMNS if c != "point_id"]
+    t = target.select(F.col("point_id").alias("_tid"), *[F.col(c).alias(f"t_{c}") for c in payload], F.lit(True).alias("_in_t"))
+    b = batch.select(F.col("point_id").alias("_bid"), *[F.col(c).alias(f"b_{c}") for c in payload], F.lit(True).alias("_in_b"))
+    j = t.join(b, t["_tid"].eqNullSafe(b["_bid"]), "full")
+    in_t, in_b = F.col("_in_t").isNotNull(), F.col("_in_b").isNotNull()
+    action = F.when(in_t & in_b, "updated").when(in_b, "inserted").otherwise("kept")
+    cols = [F.when(in_t, F.col("_tid")).otherwise(F.col("_bid")).alias("point_id")]
+    for c in payload:
+        if c == "status":
+            value = F.when(in_t & in_b, F.col("b_status")).when(in_b, F.coalesce(F.col("b_status"), F.lit(UNKNOWN))).otherwise(
+                F.col("t_status")
+            )
+        else:
+            value = F.when(in_t, F.col(f"t_{c}")).otherwise(F.col(f"b_{c}"))
+        cols.append(value.alias(c))
+    cols.append(F.when(in_b, F.lit(now).cast("timestamp")).alias("updated_at"))
+    cols.append(action.alias("action"))
+    return j.select(*cols)

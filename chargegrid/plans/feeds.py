@@ -12,6 +12,8 @@ from chargegrid.functions import district_from_code as district_of_code
 from chargegrid.functions import parse_lat_lon, parse_lon_lat_bracketed
 from chargegrid.operators import inventory as inv
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import FEEDS as _FEEDS
+from chargegrid.plans.sql_common import after_comma, before_comma, district_of_address, number, with_ctes
 from chargegrid.schemas import POINT_COLUMNS
 
 
@@ -187,3 +189,101 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
         F.percentile_approx("puissance_nominale", 0.5, accuracy).alias("p50_kw"),
         F.percentile_approx("puissance_nominale", 0.9, accuracy).alias("p90_kw"),
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+
+_POINT_COLS = (
+    "point_id, station_id, station_name, owner, operator, power_kw, lat, lon, commune_code, "
+    "commissioned_at, source, status, district"
+)
+
+INGEST_CITY_FEED_SQL = with_ctes(_FEEDS) + f"SELECT {_POINT_COLS} FROM city_points"
+INGEST_NATIONAL_FEED_SQL = with_ctes(_FEEDS) + f"SELECT {_POINT_COLS} FROM national_points"
+BUILD_INVENTORY_SQL = with_ctes(_FEEDS) + "SELECT * FROM inventory"
+DEDUPE_BY_SOURCE_PRIORITY_SQL = with_ctes(_FEEDS) + "SELECT point_id, source, power_kw, status FROM inventory"
+UNION_FEEDS_SQL = with_ctes(_FEEDS) + (
+    "SELECT point_id, source, district, status, power_kw FROM city_points "
+    "UNION ALL SELECT point_id, source, district, status, power_kw FROM national_points"
+)
+NORMALISE_STATUS_SQL = with_ctes(_FEEDS) + (
+    "SELECT i.point_id, i.source, i.status AS status_raw, n.status FROM inventory i "
+    "JOIN norm_inventory n ON n.point_id IS NOT DISTINCT FROM i.point_id"
+)
+FILTER_POINTS_SQL = with_ctes(_FEEDS) + (
+    "SELECT point_id, district, status, power_kw, source FROM norm_inventory "
+    "WHERE district BETWEEN 1 AND 20 AND status IN ('Disponible', 'Occupé (en charge)') "
+    "AND (power_kw BETWEEN 7 AND 50 OR power_kw IS NULL)"
+)
+_POWER_CLASS = (
+    "CASE WHEN power_kw > 0 AND power_kw <= 7 THEN 'Lente (≤7 kW)' "
+    "WHEN power_kw > 7 AND power_kw <= 22 THEN 'Normale (7-22 kW)' "
+    "WHEN power_kw > 22 AND power_kw <= 999 THEN 'Rapide (>22 kW)' END"
+)
+POWER_CLASS_SQL = with_ctes(_FEEDS) + (
+    f"SELECT point_id, district, power_kw, {_POWER_CLASS} AS power_class FROM inventory WHERE power_kw IS NOT NULL"
+)
+POWER_MIX_BY_DISTRICT_SQL = with_ctes(_FEEDS) + (
+    f"SELECT district, pc AS power_class, count(*) AS points FROM "
+    f"(SELECT district, {_POWER_CLASS} AS pc FROM inventory WHERE power_kw IS NOT NULL) "
+    "WHERE district IS NOT NULL AND pc IS NOT NULL GROUP BY district, pc"
+)
+FEED_OVERLAP_REPORT_SQL = with_ctes(_FEEDS) + """
+SELECT coalesce(c.point_id, n.point_id) AS point_id,
+       CASE WHEN c.point_id IS NOT NULL AND n.point_id IS NOT NULL THEN 'both'
+            WHEN c.point_id IS NOT NULL THEN 'city_only' ELSE 'national_only' END AS presence,
+       CASE WHEN c.point_id IS NOT NULL AND n.point_id IS NOT NULL THEN
+         EXISTS (SELECT 1 FROM city_points x JOIN national_points y
+                 ON x.point_id = y.point_id AND x.power_kw = y.power_kw WHERE x.point_id = c.point_id) END
+         AS power_agrees
+FROM (SELECT DISTINCT point_id FROM city_points WHERE point_id IS NOT NULL) c
+FULL JOIN (SELECT DISTINCT point_id FROM national_points WHERE point_id IS NOT NULL) n ON c.point_id = n.point_id
+"""
+NETWORK_KPIS_SQL = with_ctes(_FEEDS) + (
+    "SELECT count(DISTINCT station_id) AS stations, count(*) AS points, "
+    "count(*) FILTER (WHERE status = 'Disponible') AS available, avg(power_kw) AS mean_kw "
+    "FROM norm_inventory WHERE district BETWEEN 1 AND 20"
+)
+DISTRICT_FROM_ADDRESS_SQL = (
+    f"SELECT 'city' AS feed, id_pdc_itinerance AS point_id, adresse_station, "
+    f"{district_of_address('adresse_station')} AS district FROM city_stations "
+    f"UNION ALL SELECT 'national', id_pdc_itinerance, adresse_station, "
+    f"{district_of_address('adresse_station')} FROM national_stations"
+)
+DISTRICT_FROM_CODE_SQL = """
+SELECT id_pdc_itinerance AS point_id, code_insee_commune,
+       CASE WHEN regexp_full_match(split_part(code_insee_commune, '.', 1), '751[0-9]{2}')
+             AND CAST(substr(split_part(code_insee_commune, '.', 1), 4, 2) AS INTEGER) BETWEEN 1 AND 20
+            THEN CAST(substr(split_part(code_insee_commune, '.', 1), 4, 2) AS INTEGER) END AS district
+FROM national_stations
+"""
+_NXY = "translate(\"coordonneesXY\", '[] ', '')"
+PARSE_COORDINATES_SQL = (
+    f"SELECT 'city' AS feed, id_pdc_itinerance AS point_id, coordonneesxy AS raw, "
+    f"{number(before_comma('coordonneesxy'))} AS lat, {number(after_comma('coordonneesxy'))} AS lon FROM city_stations "
+    f"UNION ALL SELECT 'national', id_pdc_itinerance, \"coordonneesXY\", "
+    f"{number(after_comma(_NXY))}, {number(before_comma(_NXY))} FROM national_stations"
+)
+FILTER_CITY_ROWS_SQL = (
+    "SELECT id_pdc_itinerance, id_station_itinerance, adresse_station, code_insee_commune, puissance_nominale, date_maj "
+    f"FROM national_stations WHERE {district_of_address('adresse_station')} IS NOT NULL "
+    "OR coalesce(regexp_full_match(code_insee_commune, '75[0-9]{3}'), false)"
+)
+
+REFERENCE_SQL = {
+    "ingest_city_feed": INGEST_CITY_FEED_SQL,
+    "ingest_national_feed": INGEST_NATIONAL_FEED_SQL,
+    "build_inventory": BUILD_INVENTORY_SQL,
+    "dedupe_by_source_priority": DEDUPE_BY_SOURCE_PRIORITY_SQL,
+    "union_feeds": UNION_FEEDS_SQL,
+    "normalise_status": NORMALISE_STATUS_SQL,
+    "filter_points": FILTER_POINTS_SQL,
+    "power_class": POWER_CLASS_SQL,
+    "power_mix_by_district": POWER_MIX_BY_DISTRICT_SQL,
+    "feed_overlap_report": FEED_OVERLAP_REPORT_SQL,
+    "network_kpis": NETWORK_KPIS_SQL,
+    "district_from_address": DISTRICT_FROM_ADDRESS_SQL,
+    "district_from_code": DISTRICT_FROM_CODE_SQL,
+    "parse_coordinates": PARSE_COORDINATES_SQL,
+    "filter_city_rows": FILTER_CITY_ROWS_SQL,
+}

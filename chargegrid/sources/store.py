@@ -60,20 +60,27 @@ class Store:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str) -> DataFrame | None:
+    def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
         path = self.current_path(name)
-        return self.spark.read.parquet(path) if path else None
+        return self._reader(fmt)(path) if path else None
 
-    def write(self, name: str, df: DataFrame, skip_empty: bool = True) -> WriteResult:
-        """Write ``df`` as the next version of ``name``.
+    def _reader(self, fmt: str):
+        if fmt == "csv":
+            return self.spark.read.option("header", True).csv
+        return self.spark.read.parquet
+
+    def write(self, name: str, df: DataFrame, skip_empty: bool = True, fmt: str = "parquet") -> WriteResult:
+        """Write ``df`` as the next version of ``name`` (Parquet, or CSV with a header).
 
         With ``skip_empty`` an empty result is discarded and the previous
         version stays current (its frame is returned, with ``rows`` 0).
         """
         staging = f"{self._table_dir(name)}/_staging-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        written = self.spark.read.parquet(staging)
-        rows = written.count()
+        if fmt == "csv":
+            df.write.mode("errorifexists").option("header", True).csv(staging)
+        else:
+            df.write.mode("errorifexists").parquet(staging)
+        rows = self._reader(fmt)(staging).count()
         if rows == 0 and skip_empty:
             # The staging folder was made by this call; drop it.
             self._fs.delete(self._Path(staging), True)
@@ -88,4 +95,4 @@ class Store:
                 break
         else:
             raise RuntimeError(f"could not publish a new version of {name}")
-        return WriteResult(self.spark.read.parquet(target), rows, target, True)
+        return WriteResult(self._reader(fmt)(target), rows, target, True)
