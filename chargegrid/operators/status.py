@@ -72,12 +72,12 @@ def stale_points(points: DataFrame, latest: DataFrame, as_of: dt.datetime, max_a
     """Points whose newest report is older than ``as_of - max_age_hours``, or absent."""
     newest = latest.groupBy("point_id").agg(F.max("snapshot_at").alias("newest"))
     cutoff = F.lit(as_of) - F.make_dt_interval(hours=F.lit(max_age_hours))
-    age_s = F.unix_seconds(F.lit(as_of).cast("timestamp")) - F.unix_seconds(F.col("newest"))
+    age_us = F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros(F.col("newest"))
     return (
         points.select("point_id", "district")
         .join(newest, "point_id", "left")
         .where(F.col("newest").isNull() | (F.col("newest") < cutoff))
-        .select("point_id", "district", "newest", F.floor(age_s / 3600).cast("long").alias("age_hours"))
+        .select("point_id", "district", "newest", F.floor(age_us / 3_600_000_000).cast("long").alias("age_hours"))
     )
 
 

@@ -72,3 +72,20 @@ def evaluate_clusterings(
     return new.select(
         "model", "version", "eps_m", "min_samples", "n_points", "clusters", "noise_points", "silhouette", "promoted"
     ).withColumn("min_samples", F.col("min_samples").cast("int"))
+
+
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+REFERENCE_SQL = {
+    "champion_runs": """
+WITH r AS (
+  SELECT run_id, model, version, silhouette,
+         row_number() OVER w = 1 OR (silhouette IS NOT NULL AND (
+           max(silhouette) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+           OR silhouette > max(silhouette) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))) AS promoted,
+         max(silhouette) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS champion_silhouette
+  FROM cluster_runs WINDOW w AS (PARTITION BY model ORDER BY version, run_id)
+)
+SELECT *, coalesce((version, run_id) = max(CASE WHEN promoted THEN (version, run_id) END) OVER (PARTITION BY model), false)
+  AS is_current
+FROM r""",
+}

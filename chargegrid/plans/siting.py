@@ -115,3 +115,19 @@ def recommend_sites(
     return si.top_sites(scored, k).select(
         "rank", "lat", "lon", "district", "distance_m", "pression", "coverage", "demand", "score"
     )
+
+
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+REFERENCE_SQL = {
+    "candidate_grid": """
+WITH p AS (
+  SELECT CAST('48.815' AS DOUBLE) AS lat0, CAST('48.905' AS DOUBLE) AS lat1,
+         CAST('2.22' AS DOUBLE) AS lon0, CAST('2.47' AS DOUBLE) AS lon1, CAST('0.003' AS DOUBLE) AS step
+), axes AS (
+  SELECT *, CAST(ceil((lat1 - lat0) / step) AS BIGINT) AS n_lat, CAST(ceil((lon1 - lon0) / step) AS BIGINT) AS n_lon,
+         (lat0 + step) - lat0 AS d_lat, (lon0 + step) - lon0 AS d_lon FROM p
+)
+SELECT CAST(i.range AS INTEGER) AS i_lat, CAST(j.range AS INTEGER) AS i_lon,
+       lat0 + CAST(i.range AS DOUBLE) * d_lat AS lat, lon0 + CAST(j.range AS DOUBLE) * d_lon AS lon
+FROM axes, range(0, (SELECT n_lat FROM axes)) i, range(0, (SELECT n_lon FROM axes)) j""",
+}

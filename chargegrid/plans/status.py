@@ -11,6 +11,7 @@ from chargegrid.functions import parse_instant
 from chargegrid.operators import quality
 from chargegrid.operators import status as st
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import FEEDS, with_ctes
 
 DEFAULT_AS_OF = dt.datetime(2026, 3, 16, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -104,3 +105,54 @@ def status_log_quality(spark: SparkSession, data_dir: str, store_dir: str | None
     )
     c.store(spark, store_dir).write("status_quarantine", quarantine)
     return city_report.unionByName(nat_report)
+
+
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+REFERENCE_SQL = {
+    "latest_status": with_ctes(FEEDS) + "SELECT id_pdc, point_id, snapshot_at, status FROM city_latest",
+    "refresh_status": with_ctes(FEEDS) + """
+SELECT i.point_id, i.status AS old_status, coalesce(l.status, i.status) AS status,
+       coalesce(l.status, i.status) IS DISTINCT FROM i.status AS changed
+FROM inventory i LEFT JOIN (SELECT point_id, status FROM city_latest WHERE status IS NOT NULL) l
+  ON l.point_id = i.point_id""",
+    "stale_points": with_ctes(FEEDS) + """
+SELECT i.point_id, i.district, n.newest,
+       CAST(floor((epoch_us(TIMESTAMP '2026-03-16 00:00:00') - epoch_us(n.newest)) / 3600000000) AS BIGINT) AS age_hours
+FROM inventory i LEFT JOIN (SELECT point_id, max(snapshot_at) AS newest FROM city_latest GROUP BY point_id) n
+  ON n.point_id = i.point_id
+WHERE i.source = 'belib' AND (n.newest IS NULL OR n.newest < TIMESTAMP '2026-03-15 00:00:00')""",
+    "status_window": with_ctes(FEEDS) + """
+SELECT id_pdc, statut_pdc, last_updated, ts AS snapshot_at FROM city_log
+WHERE ts BETWEEN TIMESTAMP '2026-03-15 22:58:00' AND TIMESTAMP '2026-03-15 23:00:00'""",
+    "hourly_availability": with_ctes(FEEDS) + """
+, located AS (
+  SELECT d.district, date_trunc('hour', r.ts) AS hour, r.id_pdc, r.statut_pdc
+  FROM (SELECT DISTINCT id_pdc, statut_pdc, last_updated, ts FROM city_log WHERE ts IS NOT NULL) r
+  JOIN (SELECT id_pdc_local AS id_pdc, min(d) AS district FROM city_raw WHERE d IS NOT NULL GROUP BY id_pdc_local) d
+    ON d.id_pdc = r.id_pdc
+)
+SELECT district, hour, count(*) AS reports, count(DISTINCT id_pdc) AS points,
+       count(DISTINCT id_pdc) FILTER (WHERE statut_pdc = 'Disponible') AS available,
+       count(DISTINCT id_pdc) FILTER (WHERE statut_pdc = 'Occupé (en charge)') AS occupied
+FROM located GROUP BY district, hour""",
+    "charging_sessions": with_ctes(FEEDS) + """
+, grouped AS (
+  SELECT id_pdc, ts, statut_pdc, count(*) AS n
+  FROM (SELECT DISTINCT id_pdc, statut_pdc, last_updated, ts FROM city_log WHERE ts IS NOT NULL)
+  GROUP BY id_pdc, ts, statut_pdc
+), ordered AS (
+  SELECT *, coalesce(statut_pdc = 'Occupé (en charge)', false) AS occ,
+         row_number() OVER (PARTITION BY id_pdc ORDER BY ts, statut_pdc NULLS FIRST) AS rn
+  FROM grouped
+), marked AS (
+  SELECT *, sum(CASE WHEN occ AND NOT coalesce(prev_occ, false) THEN 1 ELSE 0 END)
+              OVER (PARTITION BY id_pdc ORDER BY rn) AS run_no
+  FROM (SELECT *, lag(occ) OVER (PARTITION BY id_pdc ORDER BY rn) AS prev_occ FROM ordered)
+), runs AS (
+  SELECT id_pdc, run_no, min(ts) AS start_at, sum(n) AS reports, max(rn) AS last_rn
+  FROM marked WHERE occ GROUP BY id_pdc, run_no
+)
+SELECT r.id_pdc, r.start_at, x.ts AS end_at, CAST(r.reports AS BIGINT) AS reports,
+       CAST(floor((epoch_us(x.ts) - epoch_us(r.start_at)) / 1000000) AS BIGINT) AS duration_s
+FROM runs r LEFT JOIN ordered x ON x.id_pdc = r.id_pdc AND x.rn = r.last_rn + 1""",
+}
