@@ -34,10 +34,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Smallest node id of each node's component, for nodes with an edge.
 
-    ``edges`` has string columns ``src`` and ``dst``. Alternates large-star
-    and small-star steps until the edge set stops changing; every step is
-    a few aggregates and joins keyed by node, and each round is
-    checkpointed so the lineage stays short. Returns ``(node, label)``.
+    ``edges`` has columns ``src`` and ``dst`` of one orderable type.
+    Alternates large-star and small-star steps until the edge set stops
+    changing, that is until they form stars. Each step is an aggregate and a join keyed by node on frames
+    partitioned by that node, so a round costs few shuffles, and each round
+    is checkpointed so the lineage stays short. Returns ``(node, label)``.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -47,25 +48,30 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    previous = None
     for _ in range(max_rounds):
-        sym = ee.unionByName(ee.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        sym = ee.unionByName(ee.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).repartition("src")
         low = sym.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("src", "m"))
         # Large star: every larger neighbour of u is linked to u's smallest neighbour.
-        ee = sym.where(F.col("dst") > F.col("src")).join(low, "src").select(
-            F.col("dst").alias("src"), F.col("m").alias("dst")
-        ).distinct()
+        large = (
+            sym.where(F.col("dst") > F.col("src"))
+            .join(low, "src")
+            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
+            .repartition("src")
+            .distinct()
+        )
         # Small star: u and its smaller neighbours are linked to the smallest of them.
-        low2 = ee.groupBy("src").agg(F.min("dst").alias("m"))
-        star = ee.join(low2, "src").select(F.col("m").alias("src"), "dst").where(F.col("src") != F.col("dst"))
-        ee = star.unionByName(low2.select(F.col("m").alias("src"), F.col("src").alias("dst"))).distinct()
-        ee = ee.checkpoint()
-        signature = ee.agg(
-            F.count(F.lit(1)), F.bit_xor(F.xxhash64("src", "dst")), F.bit_xor(F.xxhash64("dst", "src"))
-        ).first()
-        if signature == previous:
+        low2 = large.groupBy("src").agg(F.min("dst").alias("m"))
+        star = large.join(low2, "src").select(F.col("m").alias("src"), "dst").where(F.col("src") != F.col("dst"))
+        ee = star.unionByName(low2.select(F.col("m").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
+        # Done once the edges form stars: every node has at most one parent
+        # and no parent has a parent. Each star is then one component
+        # rooted at its smallest node.
+        roles = ee.select(F.col("src").alias("n"), F.lit(1).alias("s"), F.lit(0).alias("d")).unionByName(
+            ee.select(F.col("dst").alias("n"), F.lit(0).alias("s"), F.lit(1).alias("d"))
+        )
+        per_node = roles.groupBy("n").agg(F.sum("s").alias("s"), F.sum("d").alias("d"))
+        if per_node.where((F.col("d") > 1) | ((F.col("s") > 0) & (F.col("d") > 0))).isEmpty():
             break
-        previous = signature
     else:
         raise RuntimeError("connected components did not converge")
     nodes = ee.select(F.col("src").alias("node")).unionByName(ee.select(F.col("dst").alias("node"))).distinct()
@@ -73,6 +79,19 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     return nodes.join(parent, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
 
 
+def fine_cell(lat: str, lon: str, eps_m: float) -> F.Column:
+    """Id of a cell small enough that any two of its points are within ``eps_m``.
+
+    Cells span ``h = 0.999 * eps / (2R)`` radians in latitude and in
+    longitude; a path along a meridian then a parallel joins two points of a
+    cell in at most ``R * (h + h) < eps``, and the great circle is shorter.
+    """
+    h = math.degrees(0.999 * eps_m / (2 * EARTH_RADIUS_M))
+    iy = F.floor((F.col(lat) + F.lit(90.0)) / F.lit(h)).cast("long")
+    ix = F.floor((F.col(lon) + F.lit(180.0)) / F.lit(h)).cast("long")
+    return iy * F.lit(1 << 32) + ix
+
+
 def dbscan(points: DataFrame, eps_m: float = 300.0, min_samples: int = 2) -> DataFrame:
     """DBSCAN labels of points ``(point_id, lat, lon)`` with haversine distance.
 
@@ -81,6 +100,11 @@ def dbscan(points: DataFrame, eps_m: float = 300.0, min_samples: int = 2) -> Dat
     share a cluster, labelled by its smallest core ``point_id``; a non-core
     point within ``eps_m`` of a core joins the cluster of the smallest such
     core; other points are noise (``-1``). Returns ``point_id, label, is_core``.
+
+    Work is done on distinct locations (sites). Core sites sharing a fine
+    cell (see :func:`fine_cell`) are within ``eps_m`` of each other, so each
+    such cell is one node of the component graph and only links between
+    cells are kept: the graph shrinks from core pairs to cell pairs.
     """
     ensure_checkpoint_dir(points.sparkSession)
     sites = points.groupBy("lat", "lon").agg(
@@ -89,26 +113,30 @@ def dbscan(points: DataFrame, eps_m: float = 300.0, min_samples: int = 2) -> Dat
     other = sites.select(
         F.col("site").alias("nb"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.col("weight").alias("nb_w")
     )
-    pairs = pairs_within(sites.select("site", "lat", "lon"), other, eps_m).select("site", "nb", "nb_w")
+    pairs = pairs_within(sites.select("site", "lat", "lon"), other, eps_m).select("site", "nb", "nb_w").checkpoint()
     density = pairs.groupBy("site").agg(F.sum("nb_w").alias("n_nb"))
-    core = density.where(F.col("n_nb") >= min_samples).select("site", F.lit(True).alias("core"))
-    flagged = pairs.join(core, "site", "left").join(
-        core.select(F.col("site").alias("nb"), F.col("core").alias("nb_core")), "nb", "left"
-    )
-    flagged = flagged.checkpoint()
-    edges = flagged.where(F.col("core") & F.col("nb_core") & (F.col("site") < F.col("nb"))).select(
-        F.col("site").alias("src"), F.col("nb").alias("dst")
+    core = (
+        density.where(F.col("n_nb") >= min_samples)
+        .join(sites.select("site", "lat", "lon"), "site")
+        .select("site", fine_cell("lat", "lon", eps_m).alias("fc"))
+        .checkpoint()
     )
-    comp = connected_components(edges)
-    core_label = core.join(comp.withColumnRenamed("node", "site"), "site", "left").select(
-        "site", F.coalesce("label", "site").alias("label")
+    core_pairs = pairs.join(core, "site").join(core.select(F.col("site").alias("nb"), F.col("fc").alias("nb_fc")), "nb")
+    edges = core_pairs.where(F.col("fc") < F.col("nb_fc")).select(F.col("fc").alias("src"), F.col("nb_fc").alias("dst"))
+    roots = connected_components(edges)
+    cells = core.groupBy("fc").agg(F.min("site").alias("cell_min"))
+    cells = cells.join(roots.select(F.col("node").alias("fc"), "label"), "fc", "left").withColumn(
+        "root", F.coalesce("label", "fc")
     )
+    labels = cells.groupBy("root").agg(F.min("cell_min").alias("cluster"))
+    cell_label = cells.join(labels, "root").select("fc", "cluster")
+    core_label = core.join(cell_label, "fc").select("site", F.col("cluster").alias("label"))
     border = (
-        flagged.where(F.col("core").isNull() & F.col("nb_core"))
-        .groupBy("site")
-        .agg(F.min("nb").alias("nb"))
+        pairs.join(core.select("site"), "site", "left_anti")
         .join(core_label.select(F.col("site").alias("nb"), F.col("label")), "nb")
-        .select("site", "label")
+        .groupBy("site")
+        .agg(F.min(F.struct("nb", "label")).alias("_m"))
+        .select("site", F.col("_m.label").alias("label"))
     )
     site_label = core_label.select("site", "label", F.lit(True).alias("is_core")).unionByName(
         border.select("site", "label", F.lit(False).alias("is_core"))
@@ -160,18 +188,18 @@ def _tile_partials(a: pd.DataFrame, b: pd.DataFrame, chunk: int = 1024) -> pd.Da
     """
     if a.empty or b.empty:
         return pd.DataFrame({f.name: [] for f in _PARTIAL.fields})
-    labels, inverse = np.unique(b["ref_label"].to_numpy(), return_inverse=True)
-    sizes = b.groupby("ref_label")["csize"].first().reindex(labels).to_numpy(dtype=float)
-    whole = b.groupby("ref_label")["whole"].first().reindex(labels).to_numpy(dtype=bool)
-    onehot = np.zeros((len(b), len(labels)))
-    onehot[np.arange(len(b)), inverse] = b["weight"].to_numpy(dtype=float)
+    b = b.sort_values("ref_label", kind="stable")
+    labels, starts = np.unique(b["ref_label"].to_numpy(), return_index=True)
+    sizes = b["csize"].to_numpy(dtype=float)[starts]
+    whole = b["whole"].to_numpy(dtype=bool)[starts]
+    weight = b["weight"].to_numpy(dtype=float)
     out = []
     for start in range(0, len(a), chunk):
         part = a.iloc[start : start + chunk]
         d = _haversine_matrix(
             part["lat"].to_numpy(float), part["lon"].to_numpy(float), b["ref_lat"].to_numpy(float), b["ref_lon"].to_numpy(float)
         )
-        sums = d @ onehot
+        sums = np.add.reduceat(d * weight[None, :], starts, axis=1)
         own = part["label"].to_numpy()
         is_own = own[:, None] == labels[None, :]
         means = np.where(whole[None, :] & ~is_own, sums / sizes[None, :], np.inf)

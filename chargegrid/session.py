@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", partitions: int = 8, warehouse: str | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", partitions: int = 8, warehouse: str | None = None, memory: str = "8g"
+) -> SparkSession:
     """Build (or reuse) a local session with the settings the jobs expect.
 
     On a cluster the session comes from the launcher; these settings only
@@ -20,6 +22,7 @@ def local_session(cores: int | str = "*", partitions: int = 8, warehouse: str |
         builder.master(f"local[{cores}]")
         .appName("chargegrid")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", memory)
         .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
