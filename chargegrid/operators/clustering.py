@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargegrid.functions.geo import EARTH_RADIUS_M
-from chargegrid.operators.spatial import pairs_within
+from chargegrid.operators.spatial import pairs_within, shuffle_partitions
 from chargegrid.session import ensure_checkpoint_dir
 
 NOISE = "-1"
@@ -269,6 +269,10 @@ def silhouette_of_sample(
         F.col("lon").alias("ref_lon"),
         "weight", "csize", "whole", "tile", F.explode(F.array(*[F.lit(t) for t in ev_tiles])).alias("etile")
     )
+    # One task per tile pair where possible: the pairs are CPU-bound.
+    n_tasks = max(1, min(len(ref_tiles) * n_ev_tiles, 4 * shuffle_partitions(spark)))
+    left = left.repartition(n_tasks, "etile", "tile")
+    right = right.repartition(n_tasks, "etile", "tile")
     partial = (
         left.groupBy("etile", "tile")
         .cogroup(right.groupBy("etile", "tile"))

@@ -149,6 +149,11 @@ def point_in_zone(points: DataFrame, zones: DataFrame, cell_deg: float = 0.01) -
     return best.select(*keys, F.col("_z.district").alias("district"))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's configured shuffle parallelism."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def pairs_within(
     query: DataFrame,
     sites: DataFrame,
@@ -162,8 +167,13 @@ def pairs_within(
     equi-joined with the sites' own cell; the exact haversine filter follows.
     """
     grid = CellGrid(radius_m)
-    qk = query.select("*", F.inline(grid.neighbour_keys(*q)))
+    # Distance tests are the costly part: both sides are hash-partitioned on
+    # the cell key into the session's shuffle partitions, so the join needs
+    # no further exchange and keeps that parallelism even for small inputs.
+    n = shuffle_partitions(query.sparkSession)
+    qk = query.select("*", F.inline(grid.neighbour_keys(*q))).repartition(n, "band", "cell")
     sk = sites.select("*", grid.band(s[0]).alias("band")).withColumn("cell", grid.cell(F.col("band"), s[1]))
+    sk = sk.repartition(n, "band", "cell")
     joined = qk.join(sk, ["band", "cell"]).drop("band", "cell")
     dist = haversine_m(q[0], q[1], s[0], s[1])
     return joined.withColumn("distance_m", dist).where(F.col("distance_m") <= radius_m)
