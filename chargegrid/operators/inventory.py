@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from chargegrid.functions import (
     commune_code,
     district_from_address,
+    district_from_code,
     normalise_status as status_label,
     parse_lat_lon,
     parse_lon_lat_bracketed,
@@ -60,16 +61,21 @@ def harmonise_city_feed(stations: DataFrame, status_log: DataFrame) -> DataFrame
     )
 
 
-def harmonise_national_feed(stations: DataFrame, status_log: DataFrame, keep_published: bool = True) -> DataFrame:
+def harmonise_national_feed(
+    stations: DataFrame, status_log: DataFrame, keep_published: bool = True, code_fallback: bool = False
+) -> DataFrame:
     """National feed rows inside the city, as the 13 harmonised columns.
 
-    The district comes from the address only (the commune code does not
-    rescue a row); coordinates from ``"[lon, lat]"``; the status is the
-    newest occupation code of the national log. With ``keep_published`` a
-    14th column, ``date_maj``, keeps the publication date that decides
-    between two national rows of one point.
+    The district comes from the address; by default the commune code does
+    not rescue a row, and with ``code_fallback`` a row without an address
+    district takes the district of its commune code. Coordinates come from
+    ``"[lon, lat]"``; the status is the newest occupation code of the
+    national log. With ``keep_published`` a 14th column, ``date_maj``, keeps
+    the publication date that decides between two national rows of one point.
     """
     district = district_from_address("adresse_station")
+    if code_fallback:
+        district = F.coalesce(district, district_from_code("code_insee_commune"))
     lat, lon = parse_lon_lat_bracketed("coordonneesXY")
     extra = [F.col("date_maj")] if keep_published else []
     rows = stations.select(*_common_columns(district, lat, lon), district.alias("district"), *extra).where(

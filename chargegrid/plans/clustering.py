@@ -56,15 +56,17 @@ def evaluate_clusterings(
 ) -> DataFrame:
     """Cluster under each preset, record one metrics row per run, apply the champion rule.
 
-    The new runs are appended to the stored run history (``cluster_runs``,
-    seeded from the landed history) and the champion per model is stored
-    as ``champions``.
+    Versions and promotion follow the landed run history, so a rerun gives
+    the same rows. The new runs are appended to the stored run history
+    (``cluster_runs``, seeded from the landed one) and the champion per model
+    is stored as ``champions``.
     """
     t = c.tables(spark, data_dir)
     store = c.store(spark, store_dir)
-    history = store.read("cluster_runs") or t.cluster_runs()
-    new = cl.evaluate_presets(_points(spark, data_dir), history, presets, started_at=started_at)
+    landed = t.cluster_runs()
+    new = cl.evaluate_presets(_points(spark, data_dir), landed, presets, started_at=started_at)
     new = store.write("cluster_run_batch", new).frame
+    history = store.read("cluster_runs") or landed
     appended = history.unionByName(new.drop("promoted"), allowMissingColumns=True)
     runs = store.write("cluster_runs", appended).frame
     champions = cl.champion_runs(runs).where("is_current").join(runs.select("run_id", "eps_m", "min_samples"), "run_id")

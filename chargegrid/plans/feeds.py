@@ -270,7 +270,20 @@ FILTER_CITY_ROWS_SQL = (
     "OR coalesce(regexp_full_match(code_insee_commune, '75[0-9]{3}'), false)"
 )
 
+STATION_SUMMARY_SQL = with_ctes(_FEEDS) + """
+SELECT station_id, count(*) AS points, max(power_kw) AS max_kw, min(power_kw) AS min_kw,
+       list_sort(list(DISTINCT source)) AS sources, count(DISTINCT district) AS districts, min(district) AS district
+FROM inventory WHERE station_id IS NOT NULL GROUP BY station_id"""
+FILTER_DOMAINS_SQL = with_ctes(_FEEDS) + """
+SELECT list_sort(list(DISTINCT district) FILTER (WHERE district IS NOT NULL)) AS districts,
+       list_sort(list(DISTINCT status) FILTER (WHERE status IS NOT NULL)) AS statuses,
+       CASE WHEN max(power_kw) IS NULL OR max(power_kw) = 0 THEN 350 ELSE CAST(floor(max(power_kw)) AS INTEGER) END
+         AS max_kw
+FROM norm_inventory"""
+
 REFERENCE_SQL = {
+    "station_summary": STATION_SUMMARY_SQL,
+    "filter_domains": FILTER_DOMAINS_SQL,
     "ingest_city_feed": INGEST_CITY_FEED_SQL,
     "ingest_national_feed": INGEST_NATIONAL_FEED_SQL,
     "build_inventory": BUILD_INVENTORY_SQL,

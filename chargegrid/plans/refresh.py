@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from chargegrid.operators import forecast as fc
 from chargegrid.operators import inventory as inv
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import ENERGY, FEEDS, PRESSURE, PROJECTION, VEHICLES, with_ctes
 from chargegrid.sources.feeds import read_with_fallback
 
 DEFAULT_NOW = dt.datetime(2026, 3, 16, 0, 0, tzinfo=dt.timezone.utc)
@@ -163,3 +164,40 @@ def upsert_points(
     batch = c.inventory(t)
     merged = inv.upsert_points(target, batch, now)
     return c.store(spark, store_dir).write("points_upserted", merged).frame
+
+
+# Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+_PAYLOAD = [
+    "station_id", "station_name", "owner", "operator", "power_kw", "lat", "lon",
+    "commune_code", "commissioned_at", "source",
+]
+_UPSERT_COLUMNS = ",\n       ".join(f"CASE WHEN t.t_in THEN t.{c} ELSE b.{c} END AS {c}" for c in _PAYLOAD)
+
+REFERENCE_SQL = {
+    "refresh_all": with_ctes(FEEDS, VEHICLES, PRESSURE, PROJECTION, ENERGY) + """
+SELECT 'points' AS table_name, count(*) AS row_count FROM inventory
+UNION ALL SELECT 'pressure', count(*) FROM pressure
+UNION ALL SELECT 'projections', count(*) FROM projection
+UNION ALL SELECT 'projection_totals', count(*) FROM (SELECT DISTINCT scenario, horizon_years FROM projection)
+UNION ALL SELECT 'vehicles', count(*) FROM vehicles
+UNION ALL SELECT 'energy', count(*) FROM energy
+UNION ALL SELECT 'population', count(*) FROM population_clean""",
+    "upsert_points": with_ctes(FEEDS) + f"""
+, target AS (
+  SELECT *, true AS t_in FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY point_id
+      ORDER BY source, date_maj DESC NULLS LAST, station_id NULLS FIRST, station_name NULLS FIRST,
+               owner NULLS FIRST, operator NULLS FIRST, power_kw NULLS FIRST, lat NULLS FIRST, lon NULLS FIRST,
+               commune_code NULLS FIRST, commissioned_at NULLS FIRST, status NULLS FIRST, district NULLS FIRST) AS rn
+    FROM national_points) WHERE rn = 1
+), batch AS (SELECT *, true AS b_in FROM inventory)
+SELECT CASE WHEN t.t_in THEN t.point_id ELSE b.point_id END AS point_id,
+       {_UPSERT_COLUMNS},
+       CASE WHEN t.t_in AND b.b_in THEN b.status WHEN b.b_in THEN coalesce(b.status, 'Inconnu') ELSE t.status END
+         AS status,
+       CASE WHEN t.t_in THEN t.district ELSE b.district END AS district,
+       CASE WHEN b.b_in THEN TIMESTAMP '2026-03-16 00:00:00' END AS updated_at,
+       CASE WHEN t.t_in AND b.b_in THEN 'updated' WHEN b.b_in THEN 'inserted' ELSE 'kept' END AS action
+FROM target t FULL JOIN batch b ON t.point_id IS NOT DISTINCT FROM b.point_id""",
+}

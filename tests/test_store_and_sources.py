@@ -108,3 +108,13 @@ def test_read_with_fallback(spark, tmp_path):
     spark.range(5).write.parquet(cached)
     assert sf.read_with_fallback(spark, [cached, live], reader)[1] == cached
     assert sf.read_with_fallback(spark, [cached, live], reader, force_live=True)[1] == live
+
+
+def test_national_code_fallback_is_opt_in(spark, odd):
+    from chargegrid.plans import common as c
+
+    t = c.tables(spark, odd)
+    plain = inv.harmonise_national_feed(t.national_stations(), t.national_status())
+    rescued = inv.harmonise_national_feed(t.national_stations(), t.national_status(), code_fallback=True)
+    assert rescued.count() >= plain.count()
+    assert plain.exceptAll(rescued).count() == 0
