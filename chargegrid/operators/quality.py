@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 
 def with_arrival_order(log: DataFrame) -> DataFrame:
-    """Tag rows with an id that grows in file order (read order of the scan).
+    """Tag rows with their file and row position, the order they arrived in.
 
-    Must be applied directly on the scan, before any shuffle.
+    Uses the Parquet scan's hidden ``_metadata`` columns, so the order is
+    exact whatever the number of files and splits; apply it on the scan.
     """
-    return log.withColumn("_arrival", F.monotonically_increasing_id())
+    return log.select(
+        "*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_arrival")
+    )
 
 
 def late_flags(rows: DataFrame, key: str, ts: str, block_rows: int = 1 << 20) -> DataFrame:
     """Flag rows whose readable time is older than an earlier row of the same key.
 
-    "Earlier" is arrival order (``_arrival``). A key can hold a large share of
-    the log, so the running maximum is taken inside (key, arrival block)
-    windows, and only one summary row per block is windowed per key to carry
-    the maximum of earlier blocks.
+    "Earlier" is arrival order (file, then row position). A key can hold a
+    large share of the log, so the running maximum is taken inside (key,
+    file, block of rows) windows, and only one summary row per block is
+    windowed per key to carry the maximum of earlier blocks.
     """
     rows = rows.withColumn("_block", F.floor(F.col("_arrival") / block_rows))
-    in_block = Window.partitionBy(key, "_block").orderBy("_arrival").rowsBetween(Window.unboundedPreceding, -1)
+    in_block = Window.partitionBy(key, "_file", "_block").orderBy("_arrival").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
     rows = rows.withColumn("_prior_in_block", F.max(ts).over(in_block))
-    blocks = rows.groupBy(key, "_block").agg(F.max(ts).alias("_block_max"))
-    per_key = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(key, "_file", "_block").agg(F.max(ts).alias("_block_max"))
+    per_key = Window.partitionBy(key).orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_carry", F.max("_block_max").over(per_key)).drop("_block_max")
-    rows = rows.join(blocks, [key, "_block"], "left")
+    rows = rows.join(blocks, [key, "_file", "_block"], "left")
     prior = F.greatest(F.col("_prior_in_block"), F.col("_carry"))
     return rows.withColumn("late", F.coalesce(F.col(ts) < prior, F.lit(False))).drop(
         "_block", "_prior_in_block", "_carry"

@@ -15,7 +15,8 @@ PRESETS = (("dbscan_paris", 300.0, 2), ("DBSCAN_paris", 955.65, 5))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    return c.chargers(c.tables(spark, data_dir)).select("point_id", "lat", "lon")
+    points = c.usable_chargers(c.materialised_inventory(c.tables(spark, data_dir)))
+    return points.select("point_id", "lat", "lon")
 
 
 def dbscan(spark: SparkSession, data_dir: str, eps_m: float = 300.0, min_samples: int = 2) -> DataFrame:

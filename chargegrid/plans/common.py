@@ -56,6 +56,25 @@ def energy_per_capita(t: RawTables, year: int = 2022) -> DataFrame:
     return metrics.energy_per_capita(by_district, population(t), pressure(t))
 
 
+def materialised_inventory(t: RawTables) -> DataFrame:
+    """The inventory written once to the checkpoint folder.
+
+    For jobs that run several actions over it (radius rounds, clustering):
+    the status logs are aggregated once instead of once per action.
+    """
+    from chargegrid.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(t.spark)
+    return inventory(t).checkpoint()
+
+
+def usable_chargers(points: DataFrame) -> DataFrame:
+    """Points usable for spatial work: id, district and coordinates known."""
+    return points.where(
+        points.point_id.isNotNull() & points.district.isNotNull() & points.lat.isNotNull() & points.lon.isNotNull()
+    )
+
+
 def chargers(t: RawTables) -> DataFrame:
     """Inventory points usable for spatial work: id, district and coordinates known."""
     inv_ = inventory(t)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargegrid.operators import metrics
 from chargegrid.operators import siting as si
 from chargegrid.operators import spatial as sp
 from chargegrid.plans import common as c
@@ -16,9 +17,11 @@ def _grid_in_zone(spark: SparkSession, t: RawTables) -> DataFrame:
     return sp.point_in_zone(sp.candidate_grid(spark), zones)
 
 
-def _distances(spark: SparkSession, t: RawTables) -> DataFrame:
+def _distances(spark: SparkSession, t: RawTables, points: DataFrame | None = None) -> DataFrame:
     grid = _grid_in_zone(spark, t)
-    return sp.nearest_charger_distance(grid, c.chargers(t)).join(grid.select("i_lat", "i_lon", "lat", "lon"), ["i_lat", "i_lon"])
+    points = points if points is not None else c.materialised_inventory(t)
+    near = sp.nearest_charger_distance(grid, c.usable_chargers(points))
+    return near.join(grid.select("i_lat", "i_lon", "lat", "lon"), ["i_lat", "i_lon"])
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +51,14 @@ def nearest_charger_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_neighbours(spark: SparkSession, data_dir: str, eps_m: float = 300.0) -> DataFrame:
     """All ordered pairs of chargers within ``eps_m`` metres."""
-    return sp.radius_neighbours(c.chargers(c.tables(spark, data_dir)), eps_m)
+    return sp.radius_neighbours(c.usable_chargers(c.materialised_inventory(c.tables(spark, data_dir))), eps_m)
 
 
 def chargers_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
     """Chargers and stations within walking distance of each lattice point."""
     t = c.tables(spark, data_dir)
-    return sp.chargers_within_radius(_grid_in_zone(spark, t), c.chargers(t), radius_m)
+    points = c.usable_chargers(c.materialised_inventory(t))
+    return sp.chargers_within_radius(_grid_in_zone(spark, t), points, radius_m)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, gap_m: float = 500.0) -> DataFrame:
@@ -63,7 +67,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str, gap_m: float = 500.0) -> D
 
 
 def _candidates(spark, t, eps_m=si.DEFAULT_EPS_M, max_m=si.DEFAULT_MAX_M) -> DataFrame:
-    return si.candidate_sites(_distances(spark, t), c.pressure(t), eps_m, max_m)
+    points = c.materialised_inventory(t)
+    pressure = metrics.district_pressure(points, c.vehicles(t))
+    return si.candidate_sites(_distances(spark, t, points), pressure, eps_m, max_m)
 
 
 def candidate_sites(

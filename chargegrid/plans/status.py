@@ -108,7 +108,34 @@ def status_log_quality(spark: SparkSession, data_dir: str, store_dir: str | None
 
 
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+def _log_issues_sql(log: str, name: str, key: str, ts: str, status: str, raw: str, feed: str, feed_key: str) -> str:
+    return f"""
+SELECT '{name}' AS log, issue, rows FROM (
+  SELECT 'bad_time' AS issue, count(*) FILTER (WHERE {ts} IS NULL) AS rows FROM {log}
+  UNION ALL SELECT 'null_status', count(*) FILTER (WHERE {status} IS NULL) FROM {log}
+  UNION ALL SELECT 'unknown_point', count(*) FROM {log} l
+    WHERE NOT EXISTS (SELECT 1 FROM {feed} f WHERE f.{feed_key} = l.{key})
+  UNION ALL SELECT 'repeat', coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM {log} GROUP BY {raw})
+  UNION ALL SELECT 'late', count(*) FROM (
+    SELECT {ts} AS t, max({ts}) OVER (PARTITION BY {key} ORDER BY rn ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior
+    FROM {log}) WHERE t < prior
+) WHERE rows >= 1"""
+
+
+_QUALITY_SQL = (
+    "WITH city AS (SELECT *, row_number() OVER () AS rn, "
+    "TRY_CAST(last_updated AS TIMESTAMPTZ) AS ts FROM city_status),\n"
+    "nat AS (SELECT *, row_number() OVER () AS rn FROM national_status)\n"
+    + _log_issues_sql("city", "city", "id_pdc", "ts", "statut_pdc", "id_pdc, statut_pdc, last_updated", "city_stations", "id_pdc_local")
+    + "\nUNION ALL"
+    + _log_issues_sql(
+        "nat", "national", "id_pdc_itinerance", "horodatage", "occupation_pdc",
+        "id_pdc_itinerance, etat_pdc, occupation_pdc, horodatage", "national_stations", "id_pdc_itinerance",
+    )
+)
+
 REFERENCE_SQL = {
+    "status_log_quality": _QUALITY_SQL,
     "latest_status": with_ctes(FEEDS) + "SELECT id_pdc, point_id, snapshot_at, status FROM city_latest",
     "refresh_status": with_ctes(FEEDS) + """
 SELECT i.point_id, i.status AS old_status, coalesce(l.status, i.status) AS status,

@@ -14,6 +14,14 @@ CITY_LOG_GLOB = "city_status.parquet"
 
 
 def _stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The city log as a stream: files landing in the ``city_status.parquet``
+    folder when it is one, else that single file in ``data_dir``."""
+    log = f"{data_dir.rstrip('/')}/{CITY_LOG_GLOB}"
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(log)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return ss.city_status_stream(spark, log, "*.parquet")
     return ss.city_status_stream(spark, data_dir, CITY_LOG_GLOB)
 
 
