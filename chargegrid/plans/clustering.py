@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.operators import clustering as cl
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import FEEDS, clustering_ctes, haversine_sql, with_ctes
 
 # Clustering presets of the coverage model: (model name, eps in metres, minimum samples).
 PRESETS = (("dbscan_paris", 300.0, 2), ("DBSCAN_paris", 955.65, 5))
@@ -78,7 +79,35 @@ def evaluate_clusterings(
 
 
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+_DBSCAN = with_ctes(FEEDS, clustering_ctes(300.0, 2))
+
 REFERENCE_SQL = {
+    "dbscan": _DBSCAN + "SELECT point_id, label, is_core FROM labels",
+    "cluster_summary": _DBSCAN + """
+SELECT count(DISTINCT label) FILTER (WHERE label <> '-1') AS clusters,
+       count(*) FILTER (WHERE label = '-1') AS noise_points, count(*) AS n_points
+FROM labels""",
+    "silhouette": _DBSCAN + f"""
+, sil_points AS (
+  SELECT l.point_id, l.label, c.lat, c.lon FROM labels l JOIN chargers c ON c.point_id = l.point_id WHERE l.label <> '-1'
+), sizes AS (SELECT label, count(*) AS n FROM sil_points GROUP BY label),
+sums AS (
+  SELECT a.point_id, a.label AS own, b.label, sum({haversine_sql("a.lat", "a.lon", "b.lat", "b.lon")}) AS s
+  FROM sil_points a, sil_points b GROUP BY a.point_id, a.label, b.label
+), per_point AS (
+  SELECT m.point_id,
+         max(CASE WHEN m.label = m.own THEN CASE WHEN z.n > 1 THEN m.s / (z.n - 1) ELSE 0 END END) AS a,
+         min(CASE WHEN m.label <> m.own THEN m.s / z.n END) AS b,
+         max(CASE WHEN m.label = m.own THEN z.n END) AS own_n
+  FROM sums m JOIN sizes z ON z.label = m.label GROUP BY m.point_id
+), scores AS (
+  SELECT CASE WHEN own_n = 1 OR b IS NULL THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+              ELSE (b - a) / greatest(a, b) END AS s FROM per_point
+)
+SELECT CASE WHEN (SELECT count(DISTINCT label) FROM sil_points) < 2 OR (SELECT count(*) FROM sil_points) < 3
+             OR (SELECT count(DISTINCT label) FROM sil_points) = (SELECT count(*) FROM sil_points)
+            THEN NULL ELSE avg(s) END AS silhouette
+FROM scores""",
     "champion_runs": """
 WITH r AS (
   SELECT run_id, model, version, silhouette,

@@ -9,6 +9,7 @@ from chargegrid.operators import metrics
 from chargegrid.operators import siting as si
 from chargegrid.operators import spatial as sp
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import FEEDS, clustering_ctes, with_ctes
 from chargegrid.sources import RawTables
 
 
@@ -125,6 +126,8 @@ def recommend_sites(
 
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
 REFERENCE_SQL = {
+    "radius_neighbours": with_ctes(FEEDS, clustering_ctes(300.0, 2))
+    + "SELECT a AS point_a, b AS point_b, round_even(d * 100.0, 0) / 100.0 AS distance_m FROM pairs",
     "candidate_grid": """
 WITH p AS (
   SELECT CAST('48.815' AS DOUBLE) AS lat0, CAST('48.905' AS DOUBLE) AS lat1,

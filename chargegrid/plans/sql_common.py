@@ -169,4 +169,44 @@ population_clean AS (
 
 
 def with_ctes(*parts: str) -> str:
-    return "WITH " + ",".join(p.strip("\n") for p in parts) + "\n"
+    return "WITH RECURSIVE " + ",".join(p.strip("\n") for p in parts) + "\n"
+
+
+def haversine_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """Great-circle distance in metres, the same formula as the jobs use."""
+    dphi = f"((radians({lat2}) - radians({lat1})) / 2)"
+    dlmb = f"((radians({lon2}) - radians({lon1})) / 2)"
+    h = f"(sin({dphi}) * sin({dphi}) + cos(radians({lat1})) * cos(radians({lat2})) * sin({dlmb}) * sin({dlmb}))"
+    return f"(12742000.0 * asin(least(1.0, sqrt({h}))))"
+
+
+def clustering_ctes(eps_m: float, min_samples: int) -> str:
+    """Chargers, their pairs within ``eps_m`` and DBSCAN labels, by definition."""
+    d = haversine_sql("a.lat", "a.lon", "b.lat", "b.lon")
+    return f"""
+chargers AS (
+  SELECT point_id, lat, lon FROM inventory
+  WHERE point_id IS NOT NULL AND district IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+pairs AS (
+  SELECT a.point_id AS a, b.point_id AS b, {d} AS d FROM chargers a, chargers b WHERE {d} <= {float(eps_m)}
+),
+core AS (SELECT a AS point_id FROM pairs GROUP BY a HAVING count(*) >= {int(min_samples)}),
+core_edges AS (
+  SELECT p.a AS src, p.b AS dst FROM pairs p
+  JOIN core c1 ON c1.point_id = p.a JOIN core c2 ON c2.point_id = p.b
+),
+reach(node, label) AS (
+  SELECT point_id, point_id FROM core
+  UNION SELECT e.dst, r.label FROM reach r JOIN core_edges e ON e.src = r.node
+),
+core_labels AS (SELECT node AS point_id, min(label) AS label FROM reach GROUP BY node),
+border AS (
+  SELECT p.a AS point_id, arg_min(l.label, p.b) AS label
+  FROM pairs p JOIN core_labels l ON l.point_id = p.b
+  WHERE p.a NOT IN (SELECT point_id FROM core) GROUP BY p.a
+),
+labels AS (
+  SELECT c.point_id, coalesce(l.label, b.label, '-1') AS label, l.label IS NOT NULL AS is_core
+  FROM chargers c LEFT JOIN core_labels l ON l.point_id = c.point_id LEFT JOIN border b ON b.point_id = c.point_id
+)"""
