@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from chargegrid.operators import forecast as fc
 from chargegrid.operators import inventory as inv
 from chargegrid.plans import common as c
-from chargegrid.plans.sql_common import ENERGY, FEEDS, PRESSURE, PROJECTION, VEHICLES, with_ctes
+from chargegrid.plans.sql_common import ENERGY, FEEDS, PRESSURE, PROJECTION, REFRESHED, VEHICLES, with_ctes
 from chargegrid.sources.feeds import read_with_fallback
 
 DEFAULT_NOW = dt.datetime(2026, 3, 16, 0, 0, tzinfo=dt.timezone.utc)
@@ -174,6 +174,9 @@ _PAYLOAD = [
 _UPSERT_COLUMNS = ",\n       ".join(f"CASE WHEN t.t_in THEN t.{c} ELSE b.{c} END AS {c}" for c in _PAYLOAD)
 
 REFERENCE_SQL = {
+    "adhoc_sql": with_ctes(FEEDS, VEHICLES, PRESSURE, REFRESHED.replace("SOURCE", "inventory")) + """
+SELECT p.district, p.nb_ve, p.nb_pdc, p.pression, a.available, a.occupied, a.rate
+FROM pressure p LEFT JOIN availability a ON p.district = a.district""",
     "refresh_all": with_ctes(FEEDS, VEHICLES, PRESSURE, PROJECTION, ENERGY) + """
 SELECT 'points' AS table_name, count(*) AS row_count FROM inventory
 UNION ALL SELECT 'pressure', count(*) FROM pressure

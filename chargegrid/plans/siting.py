@@ -9,7 +9,7 @@ from chargegrid.operators import metrics
 from chargegrid.operators import siting as si
 from chargegrid.operators import spatial as sp
 from chargegrid.plans import common as c
-from chargegrid.plans.sql_common import FEEDS, clustering_ctes, with_ctes
+from chargegrid.plans.sql_common import FEEDS, PRESSURE, SITING, VEHICLES, clustering_ctes, haversine_sql, with_ctes
 from chargegrid.sources import RawTables
 
 
@@ -125,7 +125,36 @@ def recommend_sites(
 
 
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
+_SITING = with_ctes(FEEDS, VEHICLES, PRESSURE, SITING)
+
 REFERENCE_SQL = {
+    "load_zones": _SITING + "SELECT district, feature_index, geometry_type, polygons FROM zones",
+    "point_in_zone": _SITING + "SELECT * FROM in_zone",
+    "nearest_charger_distance": _SITING + "SELECT i_lat, i_lon, district, distance_m FROM nearest",
+    "chargers_within_radius": _SITING + """
+SELECT g.i_lat, g.i_lon, g.district,
+       count(c.point_id) AS chargers, count(DISTINCT c.station_id) AS stations
+FROM in_zone g LEFT JOIN site_chargers c ON """ + haversine_sql("g.lat", "g.lon", "c.lat", "c.lon") + """ <= 500.0
+GROUP BY g.i_lat, g.i_lon, g.district""",
+    "coverage_gaps": _SITING + """
+SELECT district, count(*) AS grid_points, count(*) FILTER (WHERE distance_m IS NULL OR distance_m >= 500) AS gap_points,
+       round_even(count(*) FILTER (WHERE distance_m IS NULL OR distance_m >= 500) / count(*) * 1000.0, 0) / 1000.0
+         AS gap_share,
+       max(distance_m) AS max_distance_m
+FROM nearest GROUP BY district""",
+    "candidate_sites": _SITING + "SELECT * FROM candidates",
+    "priority_score": _SITING
+    + "SELECT i_lat, i_lon, district, distance_m, pression, coverage, demand, score FROM scored",
+    "top_sites": _SITING
+    + "SELECT rank, i_lat, i_lon, lat, lon, district, distance_m, score FROM ranked_sites WHERE rank <= 100",
+    "candidates_by_district": _SITING + """
+SELECT district, count(score) AS n_candidates, avg(score) AS mean_score, max(distance_m) AS max_distance_m
+FROM scored GROUP BY district""",
+    "most_underserved_district": _SITING + """
+SELECT (SELECT count(*) FROM candidates) AS n_candidates,
+       (SELECT district FROM candidates GROUP BY district ORDER BY count(*) DESC, district LIMIT 1) AS district""",
+    "recommend_sites": _SITING + """
+SELECT rank, lat, lon, district, distance_m, pression, coverage, demand, score FROM ranked_sites WHERE rank <= 100""",
     "radius_neighbours": with_ctes(FEEDS, clustering_ctes(300.0, 2))
     + "SELECT a AS point_a, b AS point_b, round_even(d * 100.0, 0) / 100.0 AS distance_m FROM pairs",
     "candidate_grid": """

@@ -210,3 +210,111 @@ labels AS (
   SELECT c.point_id, coalesce(l.label, b.label, '-1') AS label, l.label IS NOT NULL AS is_core
   FROM chargers c LEFT JOIN core_labels l ON l.point_id = c.point_id LEFT JOIN border b ON b.point_id = c.point_id
 )"""
+
+
+REFRESHED = """
+usable_log AS (
+  SELECT replace(id_pdc, '*', '') AS point_id, ts, statut_pdc AS status
+  FROM city_log WHERE ts IS NOT NULL AND statut_pdc IS NOT NULL
+),
+newest_usable AS (
+  SELECT point_id, ts, status FROM (
+    SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY ts DESC, status DESC) AS rn FROM usable_log)
+  WHERE rn = 1
+),
+refreshed AS (
+  SELECT i.* REPLACE (coalesce(n.status, i.status) AS status), n.ts AS status_at
+  FROM inventory i LEFT JOIN newest_usable n ON n.point_id = i.point_id
+),
+availability AS (
+  SELECT district, total, available, occupied,
+         CASE WHEN available + occupied > 0
+              THEN round_even((available * 100) / (available + occupied) * 10.0, 0) / 10.0 END AS rate
+  FROM (SELECT district, count(*) AS total, count(*) FILTER (WHERE status = 'Disponible') AS available,
+               count(*) FILTER (WHERE status = 'Occupé (en charge)') AS occupied
+        FROM (SELECT * REPLACE (CASE status WHEN 'occupe' THEN 'Occupé (en charge)' WHEN 'libre' THEN 'Disponible'
+                                            WHEN 'inconnu' THEN 'Inconnu' ELSE status END AS status) FROM SOURCE)
+        WHERE district IS NOT NULL GROUP BY district)
+)"""
+
+
+
+def _ring_crosses(r: str) -> str:
+    nxt = f"{r}[i % len({r}) + 1]"
+    return (
+        f"(len(list_filter(range(1, len({r}) + 1), lambda i: (({r}[i][2] > py) != ({nxt}[2] > py)) AND "
+        f"(px < ({nxt}[1] - {r}[i][1]) * (py - {r}[i][2]) / ({nxt}[2] - {r}[i][2]) + {r}[i][1]))) % 2 = 1)"
+    )
+
+
+def _ring_touches(r: str) -> str:
+    nxt = f"{r}[i % len({r}) + 1]"
+    return (
+        f"(len(list_filter(range(1, len({r}) + 1), lambda i: "
+        f"({nxt}[1] - {r}[i][1]) * (py - {r}[i][2]) - ({nxt}[2] - {r}[i][2]) * (px - {r}[i][1]) = 0 "
+        f"AND px BETWEEN least({r}[i][1], {nxt}[1]) AND greatest({r}[i][1], {nxt}[1]) "
+        f"AND py BETWEEN least({r}[i][2], {nxt}[2]) AND greatest({r}[i][2], {nxt}[2]))) > 0)"
+    )
+
+
+def contains_sql(polygons: str, lon: str, lat: str) -> str:
+    """Strictly inside some polygon's outer ring, outside and off its holes (even-odd rule)."""
+    body = (
+        f"(len(list_filter({polygons}, lambda poly: {_ring_crosses('poly[1]')} AND NOT {_ring_touches('poly[1]')} "
+        f"AND len(list_filter(poly[2:], lambda hole: {_ring_crosses('hole')} OR {_ring_touches('hole')})) = 0)) > 0)"
+    )
+    return body.replace("px", lon).replace("py", lat)
+
+
+SITING = f"""
+zones AS (
+  SELECT properties.c_ar AS district, feature_index, geometry.type AS geometry_type,
+         CASE geometry.type WHEN 'Polygon' THEN [TRY_CAST(geometry.coordinates AS DOUBLE[][][])]
+                            WHEN 'MultiPolygon' THEN TRY_CAST(geometry.coordinates AS DOUBLE[][][][]) END AS polygons
+  FROM district_zones
+),
+zone_list AS (SELECT * FROM zones WHERE polygons IS NOT NULL AND NOT list_contains(list_transform(polygons, lambda p: p IS NULL), true)),
+grid_axes AS (
+  SELECT *, CAST(ceil((lat1 - lat0) / step) AS BIGINT) AS n_lat, CAST(ceil((lon1 - lon0) / step) AS BIGINT) AS n_lon,
+         (lat0 + step) - lat0 AS d_lat, (lon0 + step) - lon0 AS d_lon
+  FROM (SELECT CAST('48.815' AS DOUBLE) AS lat0, CAST('48.905' AS DOUBLE) AS lat1, CAST('2.22' AS DOUBLE) AS lon0,
+               CAST('2.47' AS DOUBLE) AS lon1, CAST('0.003' AS DOUBLE) AS step)
+),
+grid AS (
+  SELECT CAST(i.range AS INTEGER) AS i_lat, CAST(j.range AS INTEGER) AS i_lon,
+         lat0 + CAST(i.range AS DOUBLE) * d_lat AS lat, lon0 + CAST(j.range AS DOUBLE) * d_lon AS lon
+  FROM grid_axes, range(0, (SELECT n_lat FROM grid_axes)) i, range(0, (SELECT n_lon FROM grid_axes)) j
+),
+in_zone AS (
+  SELECT g.i_lat, g.i_lon, g.lat, g.lon, arg_min(z.district, z.feature_index) AS district
+  FROM grid g, zone_list z WHERE {contains_sql("z.polygons", "g.lon", "g.lat")}
+  GROUP BY g.i_lat, g.i_lon, g.lat, g.lon
+),
+site_chargers AS (
+  SELECT point_id, station_id, lat, lon FROM inventory
+  WHERE point_id IS NOT NULL AND district IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+),
+nearest AS (
+  SELECT g.i_lat, g.i_lon, g.lat, g.lon, g.district,
+         round_even(min({haversine_sql("g.lat", "g.lon", "c.lat", "c.lon")}), 0) AS distance_m
+  FROM in_zone g LEFT JOIN site_chargers c ON true
+  GROUP BY g.i_lat, g.i_lon, g.lat, g.lon, g.district
+),
+candidates AS (
+  SELECT n.i_lat, n.i_lon, n.lat, n.lon, n.district, n.distance_m, p.pression, p.nb_ve, p.nb_pdc
+  FROM nearest n LEFT JOIN pressure p ON p.district = n.district
+  WHERE n.distance_m > 300 AND n.distance_m < 500
+),
+scored AS (
+  SELECT *, round_even(((1.0::DOUBLE - 0.9::DOUBLE) * coverage + 0.9::DOUBLE * demand) * 1000.0, 0) / 1000.0 AS score
+  FROM (
+    SELECT *, round_even((distance_m / max(distance_m) OVER ()) * 1000.0, 0) / 1000.0 AS coverage,
+           CASE WHEN pression = CAST('inf' AS DOUBLE) THEN 1.0
+                ELSE round_even((pression / max(CASE WHEN pression <> CAST('inf' AS DOUBLE) THEN pression END) OVER ())
+                                * 1000.0, 0) / 1000.0 END AS demand
+    FROM candidates)
+),
+ranked_sites AS (
+  SELECT CAST(row_number() OVER (ORDER BY score DESC, i_lat, i_lon) AS INTEGER) AS rank, *
+  FROM scored WHERE score IS NOT NULL
+)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargegrid.operators import inventory as inv
 from chargegrid.operators import metrics
 from chargegrid.plans import common as c
+from chargegrid.plans.sql_common import FEEDS, REFRESHED, with_ctes
 from chargegrid.streaming import status as ss
 
 CITY_LOG_GLOB = "city_status.parquet"
@@ -61,3 +62,13 @@ def stream_availability_by_district(spark: SparkSession, data_dir: str, store_di
     """Availability per district of the stream-refreshed inventory."""
     points = inv.normalise_status(_refreshed(spark, data_dir, store_dir))
     return metrics.availability_by_district(points)
+
+
+# Reference SQL (DuckDB, landed tables as views): each stream equals its batch twin.
+REFERENCE_SQL = {
+    "stream_latest_status": with_ctes(FEEDS) + "SELECT id_pdc, point_id, snapshot_at, status FROM city_latest",
+    "stream_refresh_points": with_ctes(FEEDS, REFRESHED.replace("SOURCE", "refreshed"))
+    + "SELECT point_id, status, status_at FROM refreshed",
+    "stream_availability_by_district": with_ctes(FEEDS, REFRESHED.replace("SOURCE", "refreshed"))
+    + "SELECT * FROM availability",
+}

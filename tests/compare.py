@@ -57,12 +57,31 @@ def spark_rows(df) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6) -> None:
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def _key(row) -> str:
+    return repr(tuple(_norm(v, 4) for v in row))
+
+
+def assert_same(spark_df, sql: str, data_dir: str) -> None:
+    """Same multiset of rows; doubles compared with a relative tolerance of 1e-9."""
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(sql, data_dir)
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
-    only_spark = list((a - b).elements())[:5]
-    only_sql = list((b - a).elements())[:5]
-    assert not only_spark and not only_sql, f"spark-only {only_spark} / sql-only {only_sql} (of {len(s_rows)}/{len(d_rows)})"
+    a = sorted((tuple(_norm(v, 12) for v in r) for r in s_rows), key=_key)
+    b = sorted((tuple(_norm(v, 12) for v in r) for r in d_rows), key=_key)
+    assert len(a) == len(b), f"{len(a)} rows from Spark, {len(b)} from SQL"
+    if all(_close(x, y) for x, y in zip(a, b)):
+        return
+    ca, cb = Counter(map(_key, a)), Counter(map(_key, b))
+    only_spark = list((ca - cb).elements())[:5]
+    only_sql = list((cb - ca).elements())[:5]
+    assert not only_spark and not only_sql, f"spark-only {only_spark} / sql-only {only_sql}"
+    mismatched = [(x, y) for x, y in zip(a, b) if not _close(x, y)][:3]
+    raise AssertionError(f"rows differ beyond tolerance: {mismatched}")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from chargegrid.plans import clustering, districts, feeds, refresh, siting, status
+from chargegrid.plans import clustering, districts, feeds, refresh, siting, status, streams
 from tests.compare import assert_same
 
-MODULES = [feeds, status, districts, siting, clustering, refresh]
+MODULES = [feeds, status, districts, siting, clustering, refresh, streams]
 CASES = [(m, name) for m in MODULES for name in sorted(getattr(m, "REFERENCE_SQL", {}))]
 
 
