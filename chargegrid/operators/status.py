@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargegrid.functions import parse_instant, point_id_from_log_id
+from chargegrid.functions import district_from_address, parse_instant, point_id_from_log_id
 from chargegrid.functions.labels import AVAILABLE, OCCUPIED
 
 
@@ -112,8 +112,6 @@ def _utc_day(ts: str) -> F.Column:
 
 def point_districts(stations: DataFrame) -> DataFrame:
     """One district per city log id (``id_pdc_local``) from the city feed."""
-    from chargegrid.functions import district_from_address
-
     return (
         stations.select("id_pdc_local", district_from_address("adresse_station").alias("district"))
         .where(F.col("district").isNotNull())

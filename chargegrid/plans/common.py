@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargegrid.operators import inventory as inv
 from chargegrid.operators import metrics
-from chargegrid.session import default_store
+from chargegrid.session import default_store, ensure_checkpoint_dir
 from chargegrid.sources import RawTables, Store
 
 
@@ -62,8 +62,6 @@ def materialised_inventory(t: RawTables) -> DataFrame:
     For jobs that run several actions over it (radius rounds, clustering):
     the status logs are aggregated once instead of once per action.
     """
-    from chargegrid.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(t.spark)
     return inventory(t).checkpoint()
 
