@@ -234,6 +234,8 @@ def silhouette_of_sample(
     """
     spark = labels.sparkSession
     ensure_checkpoint_dir(spark)
+    # Several actions below read the labels: materialise them once.
+    labels = labels.checkpoint()
     located = labels.where(F.col("label") != NOISE).join(points.select("point_id", "lat", "lon"), "point_id")
     ref = located.groupBy("label", "lat", "lon").agg(F.count(F.lit(1)).alias("weight"), F.min("point_id").alias("site"))
     sizes = ref.groupBy("label").agg(F.sum("weight").alias("csize"), F.count(F.lit(1)).alias("nsites"))
