@@ -152,17 +152,34 @@ def hourly_availability(log: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_points(log: DataFrame, stations: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_points(
+    log: DataFrame, stations: DataFrame, rsd: float = 0.02, exact_below: int = 200
+) -> DataFrame:
     """Per district and UTC day: estimated distinct reporting points and exact reports.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (2% keeps the
-    estimate within 5% at 95% confidence); it is exact for small counts.
+    Every group gets a HyperLogLog++ estimate (relative standard deviation
+    ``rsd``: 2% keeps it within 5% at 95% confidence) from small mergeable
+    sketches. Groups estimated below ``exact_below`` are then counted
+    exactly, over their rows only, so small counts are exact while large
+    groups never shuffle their distinct points. The group keys are at most
+    20 districts times the days of the log.
     """
-    rows = _located_reports(log, stations).withColumn("day", _utc_day("snapshot_at"))
-    return rows.groupBy("district", "day").agg(
-        F.approx_count_distinct("id_pdc", rsd).alias("points_est"),
+    rows = _located_reports(log, stations).withColumn("day", _utc_day("snapshot_at")).select("district", "day", "id_pdc")
+    sketched = rows.groupBy("district", "day").agg(
+        F.approx_count_distinct("id_pdc", rsd).alias("estimate"),
         F.count(F.lit(1)).alias("reports"),
     )
+    small = sketched.where(F.col("estimate") < exact_below).select("district", "day")
+    exact = (
+        rows.join(F.broadcast(small), ["district", "day"], "left_semi")
+        .groupBy("district", "day", "id_pdc")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("district", "day")
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    return sketched.join(exact, ["district", "day"], "left").select(
+        "district", "day", F.coalesce("exact", "estimate").cast("long").alias("points_est"), "reports"
+    )
 
 
 def charging_sessions(log: DataFrame, occupied: str = OCCUPIED, bucket_hours: int = 1) -> DataFrame:
