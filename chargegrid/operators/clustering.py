@@ -10,74 +10,21 @@ components algorithm (Kiveris et al., 2014), whose rounds are checkpointed.
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargegrid.functions.geo import EARTH_RADIUS_M
+from chargegrid.operators.graph import connected_components
 from chargegrid.operators.spatial import pairs_within, shuffle_partitions
-from chargegrid.session import ensure_checkpoint_dir
+from chargegrid.session import ensure_checkpoint_dir, ship_package
 
 NOISE = "-1"
 
-# The silhouette's tile function runs in Python workers; ship this module's
-# code with it so executors need only NumPy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Smallest node id of each node's component, for nodes with an edge.
-
-    ``edges`` has columns ``src`` and ``dst`` of one orderable type.
-    Alternates large-star and small-star steps until the edge set stops
-    changing, that is until they form stars. Each step is an aggregate and a join keyed by node on frames
-    partitioned by that node, so a round costs few shuffles, and each round
-    is checkpointed so the lineage stays short. Returns ``(node, label)``.
-    """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    ee = (
-        edges.where(F.col("src") != F.col("dst"))
-        .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        sym = ee.unionByName(ee.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).repartition("src")
-        low = sym.groupBy("src").agg(F.min("dst").alias("m")).withColumn("m", F.least("src", "m"))
-        # Large star: every larger neighbour of u is linked to u's smallest neighbour.
-        large = (
-            sym.where(F.col("dst") > F.col("src"))
-            .join(low, "src")
-            .select(F.col("dst").alias("src"), F.col("m").alias("dst"))
-            .repartition("src")
-            .distinct()
-        )
-        # Small star: u and its smaller neighbours are linked to the smallest of them.
-        low2 = large.groupBy("src").agg(F.min("dst").alias("m"))
-        star = large.join(low2, "src").select(F.col("m").alias("src"), "dst").where(F.col("src") != F.col("dst"))
-        ee = star.unionByName(low2.select(F.col("m").alias("src"), F.col("src").alias("dst"))).distinct().checkpoint()
-        # Done once the edges form stars: every node has at most one parent
-        # and no parent has a parent. Each star is then one component
-        # rooted at its smallest node.
-        roles = ee.select(F.col("src").alias("n"), F.lit(1).alias("s"), F.lit(0).alias("d")).unionByName(
-            ee.select(F.col("dst").alias("n"), F.lit(0).alias("s"), F.lit(1).alias("d"))
-        )
-        per_node = roles.groupBy("n").agg(F.sum("s").alias("s"), F.sum("d").alias("d"))
-        if per_node.where((F.col("d") > 1) | ((F.col("s") > 0) & (F.col("d") > 0))).isEmpty():
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    nodes = ee.select(F.col("src").alias("node")).unionByName(ee.select(F.col("dst").alias("node"))).distinct()
-    parent = ee.groupBy(F.col("dst").alias("node")).agg(F.min("src").alias("label"))
-    return nodes.join(parent, "node", "left").select("node", F.coalesce("label", "node").alias("label"))
-
 
 def fine_cell(lat: str, lon: str, eps_m: float) -> F.Column:
     """Id of a cell small enough that any two of its points are within ``eps_m``.
@@ -275,6 +222,7 @@ def silhouette_of_sample(
     n_tasks = max(1, min(len(ref_tiles) * n_ev_tiles, 4 * shuffle_partitions(spark)))
     left = left.repartition(n_tasks, "etile", "tile")
     right = right.repartition(n_tasks, "etile", "tile")
+    ship_package(labels.sparkSession)
     partial = (
         left.groupBy("etile", "tile")
         .cogroup(right.groupBy("etile", "tile"))

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 
+# Applications whose workers have this package.
+_SHIPPED: set[str] = set()
+
+
 def local_session(
     cores: int | str = "*", partitions: int = 8, warehouse: str | None = None, memory: str = "8g"
 ) -> SparkSession:
@@ -36,31 +44,39 @@ def _join(root: str, name: str) -> str:
     return root.rstrip("/") + "/" + name
 
 
-def shared_dir(spark: SparkSession, name: str) -> str:
-    """A folder on the cluster's shared storage.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which driver and executors share.
 
-    Uses the checkpoint folder named by ``spark.checkpoint.dir`` when set,
-    else the SQL warehouse folder. Both are shared storage on a cluster.
+    The folder named by ``spark.checkpoint.dir`` wins. Only a local session
+    may go without: it gets a folder under the SQL warehouse. On a cluster
+    that could be a disk of the driver alone, so a missing setting is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir")
-    return _join(root, name)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        sc.setCheckpointDir(root)
+    return sc.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: reuse the session's folder.
+def ship_package(spark: SparkSession) -> None:
+    """Give the Python workers this package, for functions that run in them.
 
-    The folder named by ``spark.checkpoint.dir`` wins; only when nothing is
-    set does the job fall back to a folder under the SQL warehouse.
+    The package is zipped once per Spark application and distributed with
+    ``addPyFile``, so executors need only the third-party libraries.
     """
-    sc = spark.sparkContext
-    if sc.getCheckpointDir():
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
         return
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = _join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-    sc.setCheckpointDir(root)
+    package = Path(__file__).resolve().parent
+    archive = shutil.make_archive(
+        str(Path(tempfile.mkdtemp()) / package.name), "zip", root_dir=package.parent, base_dir=package.name
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
 
 
 def default_store(spark: SparkSession) -> str:
