@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.llm import packing, sharding, token_files
+from chargegrid.llm import near_copies, packing, sharding, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in 40 shards that can grow."""
     return sharding.shard_documents(_table(spark, data_dir, "documents"), 40)
+
+
+def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with their group of near copies, by runs of four words."""
+    return near_copies.near_copies(_table(spark, data_dir, "documents"), size=4, similarity_pct=80)

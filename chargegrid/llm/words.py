@@ -57,6 +57,12 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    factors = np.full(n, base, dtype=np.uint64)
+    factors[0] = 1
+    return np.cumprod(factors)
+
+
 class _Powers:
     """Powers of the hash base and of its inverse, as many as the longest slice needs."""
 
@@ -66,10 +72,7 @@ class _Powers:
     def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             n = max(n, SLICE_BYTES)
-            self.up, self.down = (
-                np.cumprod(np.concatenate([[1], np.full(n - 1, base, dtype=np.uint64)]).astype(np.uint64))
-                for base in (_BASE, _INVERSE)
-            )
+            self.up, self.down = (_powers(base, n) for base in (_BASE, _INVERSE))
         return self.up, self.down
 
 
