@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.llm import near_copies, packing, sharding, token_files
+from chargegrid.llm import decontamination, languages, licenses, near_copies, packing, sharding, token_files
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,3 +29,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with their group of near copies, by runs of four words."""
     return near_copies.near_copies(_table(spark, data_dir, "documents"), size=4, similarity_pct=80)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items and the shared passages."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of all documents, from a model fitted on three quarters of them."""
+    return languages.identify_languages(_table(spark, data_dir, "documents"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document states."""
+    return licenses.scan_licenses(_table(spark, data_dir, "documents"))
