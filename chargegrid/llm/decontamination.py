@@ -100,11 +100,13 @@ def _leaks(texts: pa.Array, seeds: Seeds, coverage: float) -> Iterator[tuple[int
     for first, last in text_slices(texts):
         values, bounds = shingles(hash_words(texts[first:last], letters_and_digits()), SEED_WORDS)
         at, seed = seeds.matches(values)
+        if not len(at):
+            continue
         doc = np.searchsorted(bounds, at, side="right") - 1
         item = seeds.items[seed]
         order = np.lexsort((item, doc))
         at, seed, doc, item = at[order], seed[order], doc[order], item[order]
-        edges = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))) if len(at) else []
+        edges = np.flatnonzero(np.append(True, (np.diff(doc) != 0) | (np.diff(item) != 0))).tolist()
         for a, b in zip(edges, [*edges[1:], len(at)], strict=True):
             found = tiles(at[a:b] - bounds[doc[a]], seeds.places[seed[a:b]])
             share = sum(n for *_, n in found) / int(seeds.n_words[item[a]])

@@ -30,7 +30,7 @@ def comparison_units(rows: DataFrame, group: str, member: str, weight: Column, l
 
     A unit is a value of ``group``, ``_low`` and ``_high``, the numbers of its
     one or two blocks; blocks weigh about ``limit`` at most. Rows are dealt to
-    blocks by a hash of ``member``. Groups of a single row are left out.
+    their block, ``_own``, by a hash of ``member``. Groups of a single row are left out.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(member, F.lit(1)), F.lit(SALTS)).cast("int"))
     sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.count(F.lit(1)).alias("_n"), F.sum(weight).alias("_weight"))
@@ -43,7 +43,7 @@ def comparison_units(rows: DataFrame, group: str, member: str, weight: Column, l
     own = F.pmod(F.xxhash64(member), F.col("_blocks"))
     dealt = met.withColumn("_own", own).withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
     return dealt.select(
-        *rows.columns, F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")
+        *rows.columns, "_own", F.least("_own", "_other").alias("_low"), F.greatest("_own", "_other").alias("_high")
     )
 
 

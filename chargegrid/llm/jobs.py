@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.llm import decontamination, languages, licenses, near_copies, packing, sharding, token_files
+from chargegrid.llm import decontamination, languages, licenses, near_copies, packing, repeats, sharding, token_files, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licences that each document states."""
     return licenses.scan_licenses(_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages to remove from documents because an earlier place has them."""
+    return repeats.repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All vectors with their links to near copies and their group."""
+    return vectors.near_vectors(_table(spark, data_dir, "embeddings"))

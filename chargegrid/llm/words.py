@@ -57,26 +57,25 @@ def _byte_values() -> np.ndarray:
 _VALUES = _byte_values()
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def _multiplied(base: int, n: int) -> np.ndarray:
     factors = np.full(n, base, dtype=np.uint64)
     factors[0] = 1
     return np.cumprod(factors)
 
 
-class _Powers:
-    """Powers of the hash base and of its inverse, as many as the longest slice needs."""
+_POWERS = [np.ones(1, dtype=np.uint64)] * 2
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, dtype=np.uint64)
 
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            n = max(n, SLICE_BYTES)
-            self.up, self.down = (_powers(base, n) for base in (_BASE, _INVERSE))
-        return self.up, self.down
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``n`` powers of the hash base and of its inverse.
 
-
-_POWERS = _Powers()
+    With prefix sums of values times powers, the difference of two sums times
+    the inverse power of its start is the hash of what lies between.
+    """
+    if len(_POWERS[0]) < n:
+        n = max(n, SLICE_BYTES + 1)
+        _POWERS[:] = [_multiplied(base, n) for base in (_BASE, _INVERSE)]
+    return _POWERS[0], _POWERS[1]
 
 
 @dataclass
@@ -133,7 +132,7 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     after[edges - 1] = False
     starts = np.flatnonzero(inside[1:-1] & ~before)
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
-    up, down = _POWERS.get(n + 1)
+    up, down = powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
