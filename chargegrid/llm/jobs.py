@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.llm import decontamination, languages, licenses, near_copies, packing, repeats, sharding, token_files, vectors
+from chargegrid.llm import decontamination, languages, licenses, lines, near_copies, packing, repeats, sharding, token_files, vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """All vectors with their links to near copies and their group."""
     return vectors.near_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines to remove from documents because an earlier line has nearly the same words."""
+    return lines.repeated_lines(_table(spark, data_dir, "documents"))
