@@ -36,7 +36,7 @@ class TextEncoder:
     text. At most about ``cache_words`` words are remembered.
     """
 
-    def __init__(self, vocabulary: str, cache_words: int = 600_000):
+    def __init__(self, vocabulary: str, cache_words: int = 1_500_000):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model.tokenize
         self.vocabulary_size = self._tokenizer.get_vocab_size()
@@ -50,7 +50,13 @@ class TextEncoder:
         if len(self._cache) > self._cache_words:
             self._cache = {}
         split = [(text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
-        for word in set().union(*split).difference(self._cache):
+        new = set().union(*split).difference(self._cache)
+        # Plain words first: nothing but the model has to look at them.
+        plain = [word for word in new if word.isalpha()]
+        raw, model = self._bytes, self._model
+        for word, text in zip(plain, b" ".join(plain).decode().split(" ")):
+            self._cache[word] = b"".join([raw[token.id] for token in model(text)])
+        for word in new.difference(plain):
             self._cache[word] = self._word(word)
         ids, end = self._cache.__getitem__, self._bytes[END_ID]
         return [b"".join(map(ids, words)) + end for words in split]
