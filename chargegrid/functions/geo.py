@@ -27,6 +27,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _turned(lon: Column | str) -> Column:
+    """The same longitude between -180 and 180 degrees."""
+    x = _col(lon)
+    return F.when(F.abs(x) <= 180.0, x).otherwise(F.pmod(x + F.lit(180.0), F.lit(360.0)) - F.lit(180.0))
+
+
 def haversine_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:
     """Great-circle distance in metres between points given in degrees."""
     p1, p2 = F.radians(_col(lat1)), F.radians(_col(lat2))
@@ -48,8 +54,10 @@ class CellGrid:
         self.half_chord = math.sin(min(math.pi / 2, self.radius_m / (2 * EARTH_RADIUS_M)))
 
     def band(self, lat: Column | str) -> Column:
-        b = F.floor((_col(lat) + F.lit(90.0)) / F.lit(self.band_deg)).cast("int")
-        return F.least(F.greatest(b, F.lit(0)), F.lit(self.n_bands - 1))
+        # Clamped first: an impossible latitude is no band of its own, and no overflow.
+        inside = F.least(F.greatest(_col(lat), F.lit(-90.0)), F.lit(90.0))
+        b = F.floor((inside + F.lit(90.0)) / F.lit(self.band_deg)).cast("int")
+        return F.least(b, F.lit(self.n_bands - 1))
 
     def _reach_deg(self, band: Column) -> Column:
         """Widest longitude gap of a pair within the radius, band +/- 1."""
@@ -65,7 +73,7 @@ class CellGrid:
     def cell(self, band: Column, lon: Column | str) -> Column:
         n = self._n_cells(band)
         width = F.lit(360.0) / n
-        return F.pmod(F.floor((_col(lon) + F.lit(180.0)) / width).cast("int"), n)
+        return F.pmod(F.floor((_turned(lon) + F.lit(180.0)) / width).cast("int"), n)
 
     def key(self, lat: Column | str, lon: Column | str) -> Column:
         """``struct(band, cell)`` of a point."""
@@ -76,7 +84,7 @@ class CellGrid:
         """Keys of every cell that may hold a point within the radius."""
         b = self.band(lat)
         reach = self._reach_deg(b)
-        lon_c = _col(lon)
+        lon_c = _turned(lon)
         bands = F.sequence(
             F.greatest(b - 1, F.lit(0)), F.least(b + 1, F.lit(self.n_bands - 1))
         )

@@ -12,7 +12,12 @@ from pyspark.sql import types as T
 POSTCODE_PATTERN = r"(?U)\b(75\d{3})\b"
 
 # Commune codes of the 20 districts: 751 followed by 01 to 20.
-DISTRICT_CODE_PATTERN = r"^751(0[1-9]|1[0-9]|20)$"
+DISTRICT_CODE_PATTERN = r"^751(0[1-9]|1[0-9]|20)\z"
+
+# A date and time with its offset, as the status logs write it.
+INSTANT_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\s*\z"
+
+DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +43,7 @@ def district_from_address(address: Column | str) -> Column:
 def district_from_code(code: Column | str) -> Column:
     """District number from a commune code, accepting ``75112.0``."""
     head = F.substring_index(_col(code), ".", 1)
-    return F.when(head.rlike(r"^751[0-9]{2}$"), _district_in_range(F.substring(head, 4, 2)))
+    return F.when(head.rlike(r"^751[0-9]{2}\z"),_district_in_range(F.substring(head, 4, 2)))
 
 
 def district_from_iris(iris: Column | str) -> Column:
@@ -54,8 +59,9 @@ def commune_code(district: Column | str) -> Column:
 
 
 def _number(text: Column) -> Column:
-    v = F.trim(text).try_cast(T.DoubleType())
-    return F.when(~F.isnan(v), v)
+    """A number in decimal text; words such as ``Infinity`` and suffixes such as ``48.8d`` are NULL."""
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 
 def parse_lat_lon(text: Column | str) -> tuple[Column, Column]:
@@ -71,8 +77,12 @@ def parse_lon_lat_bracketed(text: Column | str) -> tuple[Column, Column]:
 
 
 def parse_instant(text: Column | str) -> Column:
-    """An ISO 8601 time with offset or ``Z`` as an instant; NULL if unreadable."""
-    return _col(text).try_cast(T.TimestampType())
+    """An ISO 8601 time with offset or ``Z`` as an instant; NULL if unreadable.
+
+    Text without a date or an offset is unreadable: its instant would depend
+    on the day of the run or on the session's time zone.
+    """
+    return F.when(_col(text).rlike(INSTANT_PATTERN), _col(text).try_cast(T.TimestampType()))
 
 
 def point_id_from_log_id(log_id: Column | str) -> Column:

@@ -34,9 +34,9 @@ def fine_cell(lat: str, lon: str, eps_m: float) -> F.Column:
     cell in at most ``R * (h + h) < eps``, and the great circle is shorter.
     """
     h = math.degrees(0.999 * eps_m / (2 * EARTH_RADIUS_M))
-    iy = F.floor((F.col(lat) + F.lit(90.0)) / F.lit(h)).cast("long")
-    ix = F.floor((F.col(lon) + F.lit(180.0)) / F.lit(h)).cast("long")
-    return iy * F.lit(1 << 32) + ix
+    iy = F.floor((F.col(lat) + F.lit(90.0)) / F.lit(h))
+    ix = F.floor((F.col(lon) + F.lit(180.0)) / F.lit(h))
+    return F.xxhash64(iy, ix)
 
 
 def dbscan(points: DataFrame, eps_m: float = 300.0, min_samples: int = 2) -> DataFrame:

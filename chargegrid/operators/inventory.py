@@ -40,20 +40,30 @@ def _common_columns(district: F.Column, lat: F.Column, lon: F.Column) -> list[F.
     ]
 
 
-def harmonise_city_feed(stations: DataFrame, status_log: DataFrame) -> DataFrame:
+def _with_status(rows: DataFrame, key: str, latest: DataFrame | None) -> DataFrame:
+    """Add ``_s``, the newest status of ``latest`` (``key``, ``_s``); NULL without a log."""
+    if latest is None:
+        return rows.withColumn("_s", F.lit(None).cast("string"))
+    return rows.join(latest, key, "left")
+
+
+def harmonise_city_feed(stations: DataFrame, status_log: DataFrame | None) -> DataFrame:
     """City feed rows with a district, as the 13 harmonised columns.
 
     The district comes from the address only; coordinates from ``"lat, lon"``
     text; the status is the newest of the city log for the point's local id
-    (``Inconnu`` when the log has none). Repeated rows are kept.
+    (``Inconnu`` when the log has none). Repeated rows are kept. Jobs that do
+    not use the status pass no log, and every status is ``Inconnu``.
     """
     district = district_from_address("adresse_station")
     lat, lon = parse_lat_lon("coordonneesxy")
     rows = stations.select("id_pdc_local", *_common_columns(district, lat, lon), district.alias("district")).where(
         F.col("district").isNotNull()
     )
-    latest = latest_city_status(status_log).select(F.col("id_pdc").alias("id_pdc_local"), F.col("status").alias("_s"))
-    return rows.join(latest, "id_pdc_local", "left").select(
+    latest = None
+    if status_log is not None:
+        latest = latest_city_status(status_log).select(F.col("id_pdc").alias("id_pdc_local"), F.col("status").alias("_s"))
+    return _with_status(rows, "id_pdc_local", latest).select(
         *POINT_COLUMNS[:10],
         F.lit(CITY_SOURCE).alias("source"),
         F.coalesce(F.col("_s"), F.lit(UNKNOWN)).alias("status"),
@@ -62,10 +72,12 @@ def harmonise_city_feed(stations: DataFrame, status_log: DataFrame) -> DataFrame
 
 
 def harmonise_national_feed(
-    stations: DataFrame, status_log: DataFrame, keep_published: bool = True, code_fallback: bool = False
+    stations: DataFrame, status_log: DataFrame | None, keep_published: bool = True, code_fallback: bool = False
 ) -> DataFrame:
     """National feed rows inside the city, as the 13 harmonised columns.
 
+    As in :func:`harmonise_city_feed`, the log can be left out.
+
     The district comes from the address; by default the commune code does
     not rescue a row, and with ``code_fallback`` a row without an address
     district takes the district of its commune code. Coordinates come from
@@ -81,11 +93,13 @@ def harmonise_national_feed(
     rows = stations.select(*_common_columns(district, lat, lon), district.alias("district"), *extra).where(
         F.col("district").isNotNull()
     )
-    latest = latest_national_status(status_log).select(
-        F.col("id_pdc_itinerance").alias("point_id"), F.col("status").alias("_s")
-    )
+    latest = None
+    if status_log is not None:
+        latest = latest_national_status(status_log).select(
+            F.col("id_pdc_itinerance").alias("point_id"), F.col("status").alias("_s")
+        )
     published = ["date_maj"] if keep_published else []
-    return rows.join(latest, "point_id", "left").select(
+    return _with_status(rows, "point_id", latest).select(
         *POINT_COLUMNS[:10],
         F.lit(NATIONAL_SOURCE).alias("source"),
         F.coalesce(F.col("_s"), F.lit(UNKNOWN)).alias("status"),

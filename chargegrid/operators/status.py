@@ -56,9 +56,12 @@ def refresh_status(points: DataFrame, latest: DataFrame) -> DataFrame:
     """Overwrite statuses with the log's newest where it has a usable one.
 
     ``latest`` is the output of :func:`latest_city_status`; its ``point_id``
-    is matched to the inventory's. Adds ``old_status`` and ``changed``.
+    is matched to the inventory's. The log may spell one point's id in several
+    ways, so its newest status over all of them counts. Adds ``old_status``
+    and ``changed``.
     """
-    newest = latest.where(F.col("status").isNotNull()).select(
+    usable = latest.where(F.col("status").isNotNull())
+    newest = newest_by_key(usable, "point_id", "snapshot_at", "status").select(
         "point_id", F.col("status").alias("_new"), F.col("snapshot_at").alias("status_at")
     )
     joined = points.withColumnRenamed("status", "old_status").join(newest, "point_id", "left")
@@ -86,8 +89,9 @@ def status_window(log: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataF
 
     End = ``as_of`` truncated to the hour minus 2 h, or 23:00 the day before
     when that hour is 2 or less; start = end minus ``minutes``; bounds
-    inclusive. The bounds are computed once on the driver from ``as_of``, so
-    the filter is pushed down to the scan as a plain range.
+    inclusive. A range of the time's text, a day wider on each side because
+    offsets differ, reaches the scan and skips files and row groups of other
+    days; the exact test on instants follows.
     """
     hour = as_of.replace(minute=0, second=0, microsecond=0)
     if as_of.hour <= 2:
@@ -95,7 +99,10 @@ def status_window(log: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataF
     else:
         end = hour - dt.timedelta(hours=2)
     start = end - dt.timedelta(minutes=minutes)
-    rows = city_log_instants(log)
+    day = dt.timedelta(days=1)
+    text = F.col("last_updated")
+    near = (text >= str((start - day).date())) & (text < str((end + 2 * day).date()))
+    rows = city_log_instants(log.where(near))
     return rows.where(F.col("snapshot_at").between(F.lit(start), F.lit(end))).select(
         "id_pdc", "statut_pdc", "last_updated", "snapshot_at"
     )
@@ -121,28 +128,30 @@ def point_districts(stations: DataFrame) -> DataFrame:
     )
 
 
-def _located_reports(log: DataFrame, stations: DataFrame) -> DataFrame:
-    rows = city_log_instants(log).where(F.col("snapshot_at").isNotNull()).dropDuplicates(
+def _distinct_reports(log: DataFrame) -> DataFrame:
+    """Log rows with a readable time, exact repeats once."""
+    return city_log_instants(log).where(F.col("snapshot_at").isNotNull()).dropDuplicates(
         ["id_pdc", "statut_pdc", "last_updated"]
     )
-    return rows.join(point_districts(stations), "id_pdc")
 
 
 def hourly_availability(log: DataFrame, stations: DataFrame) -> DataFrame:
     """Per district and UTC hour: reports, reporting points, available and occupied points.
 
-    Reduced first to one row per (district, hour, point) with its flags, so
-    the distinct counts are plain sums and a busy point is one row per hour.
+    Reduced first to one row per point and hour with its flags, and only then
+    joined to the districts: a busy point brings one row per hour to the join,
+    and the distinct counts are plain sums.
     """
     per_point = (
-        _located_reports(log, stations)
+        _distinct_reports(log)
         .withColumn("hour", _utc_hour("snapshot_at"))
-        .groupBy("district", "hour", "id_pdc")
+        .groupBy("id_pdc", "hour")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.max((F.col("statut_pdc") == AVAILABLE).cast("int")).alias("a"),
             F.max((F.col("statut_pdc") == OCCUPIED).cast("int")).alias("o"),
         )
+        .join(point_districts(stations), "id_pdc")
     )
     return per_point.groupBy("district", "hour").agg(
         F.sum("n").alias("reports"),
@@ -152,33 +161,18 @@ def hourly_availability(log: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_points(
-    log: DataFrame, stations: DataFrame, rsd: float = 0.02, exact_below: int = 200
-) -> DataFrame:
+def approx_distinct_points(log: DataFrame, stations: DataFrame, log2_entries: int = 12) -> DataFrame:
     """Per district and UTC day: estimated distinct reporting points and exact reports.
 
-    Every group gets a HyperLogLog++ estimate (relative standard deviation
-    ``rsd``: 2% keeps it within 5% at 95% confidence) from small mergeable
-    sketches. Groups estimated below ``exact_below`` are then counted
-    exactly, over their rows only, so small counts are exact while large
-    groups never shuffle their distinct points. The group keys are at most
-    20 districts times the days of the log.
+    Each group has a theta sketch of its points. It keeps up to
+    ``2 ** log2_entries`` of them, so smaller counts are exact; larger ones
+    have a relative standard error of 1.6%. Reports are first counted per
+    point and day: a busy point brings one row per day to the join.
     """
-    rows = _located_reports(log, stations).withColumn("day", _utc_day("snapshot_at")).select("district", "day", "id_pdc")
-    sketched = rows.groupBy("district", "day").agg(
-        F.approx_count_distinct("id_pdc", rsd).alias("estimate"),
-        F.count(F.lit(1)).alias("reports"),
-    )
-    small = sketched.where(F.col("estimate") < exact_below).select("district", "day")
-    exact = (
-        rows.join(F.broadcast(small), ["district", "day"], "left_semi")
-        .groupBy("district", "day", "id_pdc")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("district", "day")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketched.join(exact, ["district", "day"], "left").select(
-        "district", "day", F.coalesce("exact", "estimate").cast("long").alias("points_est"), "reports"
+    per_point = _distinct_reports(log).groupBy("id_pdc", _utc_day("snapshot_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    return per_point.join(point_districts(stations), "id_pdc").groupBy("district", "day").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("id_pdc", log2_entries)).cast("long").alias("points_est"),
+        F.sum("n").alias("reports"),
     )
 
 

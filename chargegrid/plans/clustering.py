@@ -16,7 +16,7 @@ PRESETS = (("dbscan_paris", 300.0, 2), ("DBSCAN_paris", 955.65, 5))
 
 
 def _points(spark: SparkSession, data_dir: str) -> DataFrame:
-    points = c.usable_chargers(c.materialised_inventory(c.tables(spark, data_dir)))
+    points = c.usable_chargers(c.materialised_places(c.tables(spark, data_dir)))
     return points.select("point_id", "lat", "lon")
 
 
@@ -69,7 +69,9 @@ def evaluate_clusterings(
     new = cl.evaluate_presets(_points(spark, data_dir), landed, presets, started_at=started_at)
     new = store.write("cluster_run_batch", new).frame
     history = store.read("cluster_runs") or landed
-    appended = history.unionByName(new.drop("promoted"), allowMissingColumns=True)
+    # A repeated evaluation replaces its own runs instead of recording them twice.
+    earlier = history.join(new.select("run_id"), "run_id", "left_anti")
+    appended = earlier.unionByName(new.drop("promoted"), allowMissingColumns=True)
     runs = store.write("cluster_runs", appended).frame
     champions = cl.champion_runs(runs).where("is_current").join(runs.select("run_id", "eps_m", "min_samples"), "run_id")
     store.write("champions", champions)

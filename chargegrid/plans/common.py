@@ -18,12 +18,12 @@ def store(spark: SparkSession, store_dir: str | None) -> Store:
     return Store(spark, store_dir or default_store(spark))
 
 
-def city_points(t: RawTables) -> DataFrame:
-    return inv.harmonise_city_feed(t.city_stations(), t.city_status())
+def city_points(t: RawTables, with_status: bool = True) -> DataFrame:
+    return inv.harmonise_city_feed(t.city_stations(), t.city_status() if with_status else None)
 
 
-def national_points(t: RawTables, keep_published: bool = True) -> DataFrame:
-    return inv.harmonise_national_feed(t.national_stations(), t.national_status(), keep_published)
+def national_points(t: RawTables, keep_published: bool = True, with_status: bool = True) -> DataFrame:
+    return inv.harmonise_national_feed(t.national_stations(), t.national_status() if with_status else None, keep_published)
 
 
 def inventory(t: RawTables) -> DataFrame:
@@ -31,6 +31,16 @@ def inventory(t: RawTables) -> DataFrame:
     return inv.dedupe_by_source_priority(inv.union_feeds(city_points(t), national_points(t)))
 
 
+def places(t: RawTables) -> DataFrame:
+    """The merged inventory without statuses, for jobs on places, power or counts.
+
+    The status logs are far larger than the station feeds; these jobs do not
+    read them.
+    """
+    feeds = inv.union_feeds(city_points(t, with_status=False), national_points(t, with_status=False))
+    return inv.dedupe_by_source_priority(feeds).drop("status")
+
+
 def normalised_inventory(t: RawTables) -> DataFrame:
     return inv.normalise_status(inventory(t))
 
@@ -40,7 +50,7 @@ def vehicles(t: RawTables) -> DataFrame:
 
 
 def pressure(t: RawTables) -> DataFrame:
-    return metrics.district_pressure(inventory(t), vehicles(t))
+    return metrics.district_pressure(places(t), vehicles(t))
 
 
 def population(t: RawTables) -> DataFrame:
@@ -56,14 +66,13 @@ def energy_per_capita(t: RawTables, year: int = 2022) -> DataFrame:
     return metrics.energy_per_capita(by_district, population(t), pressure(t))
 
 
-def materialised_inventory(t: RawTables) -> DataFrame:
-    """The inventory written once to the checkpoint folder.
+def materialised_places(t: RawTables) -> DataFrame:
+    """The inventory without statuses, written once to the checkpoint folder.
 
-    For jobs that run several actions over it (radius rounds, clustering):
-    the status logs are aggregated once instead of once per action.
+    For jobs that run several actions over it (radius rounds, clustering).
     """
     ensure_checkpoint_dir(t.spark)
-    return inventory(t).checkpoint()
+    return places(t).checkpoint()
 
 
 def usable_chargers(points: DataFrame) -> DataFrame:
@@ -75,7 +84,4 @@ def usable_chargers(points: DataFrame) -> DataFrame:
 
 def chargers(t: RawTables) -> DataFrame:
     """Inventory points usable for spatial work: id, district and coordinates known."""
-    inv_ = inventory(t)
-    return inv_.where(
-        inv_.point_id.isNotNull() & inv_.district.isNotNull() & inv_.lat.isNotNull() & inv_.lon.isNotNull()
-    )
+    return usable_chargers(places(t))

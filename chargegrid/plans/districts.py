@@ -32,7 +32,7 @@ def demand_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supply_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge points per district of the merged inventory."""
-    return m.supply_by_district(c.inventory(c.tables(spark, data_dir)))
+    return m.supply_by_district(c.places(c.tables(spark, data_dir)))
 
 
 def district_pressure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def district_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = c.tables(spark, data_dir)
     points = c.inventory(t)
-    pressure = m.district_pressure(points, c.vehicles(t))
+    pressure = c.pressure(t)
     availability = m.availability_by_district(inv.normalise_status(points))
     by_district = m.energy_by_district(c.energy(t))
     population = c.population(t)

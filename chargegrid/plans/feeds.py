@@ -80,24 +80,24 @@ def filter_points(
 
 def power_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inventory points with known power, classed slow / normal / fast."""
-    points = c.inventory(c.tables(spark, data_dir))
+    points = c.places(c.tables(spark, data_dir))
     return inv.power_class(points).select("point_id", "district", "power_kw", "power_class")
 
 
 def power_mix_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points per district and power class."""
-    return inv.power_mix_by_district(c.inventory(c.tables(spark, data_dir)))
+    return inv.power_mix_by_district(c.places(c.tables(spark, data_dir)))
 
 
 def station_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station of the inventory."""
-    return inv.station_summary(c.inventory(c.tables(spark, data_dir)))
+    return inv.station_summary(c.places(c.tables(spark, data_dir)))
 
 
 def feed_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points in both feeds or one, and whether their power agrees."""
     t = c.tables(spark, data_dir)
-    return inv.feed_overlap_report(c.city_points(t), c.national_points(t, keep_published=False))
+    return inv.feed_overlap_report(c.city_points(t, with_status=False), c.national_points(t, with_status=False))
 
 
 def network_kpis(spark: SparkSession, data_dir: str, districts: Sequence[int] = tuple(range(1, 21))) -> DataFrame:
@@ -161,7 +161,7 @@ def filter_city_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """National rows of the city: by address district, or a ``75ddd`` commune code."""
     stations = c.tables(spark, data_dir).national_stations()
     keep = district_of("adresse_station").isNotNull() | F.coalesce(
-        F.col("code_insee_commune").rlike(r"^75[0-9]{3}$"), F.lit(False)
+        F.col("code_insee_commune").rlike(r"^75[0-9]{3}\z"), F.lit(False)
     )
     return stations.where(keep).select(
         "id_pdc_itinerance",

@@ -32,35 +32,26 @@ def refresh_all(
 
     Writes points (the inventory), pressure, projections, projection totals,
     vehicles, energy and population. An empty result leaves its previous
-    table in place and is reported with 0 rows. The inventory is written
-    first and re-read by the later steps, so the feeds are read once; a
-    missing stored inventory is simply rebuilt. CSV copies of the published
-    tables follow.
+    table in place, is reported with 0 rows, and goes on to the later steps
+    as it is: districts without a charge point still have their vehicles and
+    their deficit. The inventory is written first and re-read by the later
+    steps, so the feeds are read once. CSV copies of the published tables
+    follow.
     """
     t = c.tables(spark, data_dir)
     store = c.store(spark, store_dir)
     counts: list[tuple[str, int]] = []
 
-    def put(name: str, df: DataFrame) -> DataFrame | None:
+    def put(name: str, df: DataFrame) -> DataFrame:
         result = store.write(name, df)
         counts.append((name, result.rows))
-        return result.frame if result.written else None
+        return result.frame
 
     points = put("points", c.inventory(t))
     vehicles = put("vehicles", c.vehicles(t))
-    pressure = None
-    if points is not None and vehicles is not None:
-        pressure = put("pressure", metrics.district_pressure(points, vehicles))
-    else:
-        counts.append(("pressure", 0))
-    if pressure is not None:
-        projections = put("projections", fc.deficit_projection(pressure))
-        if projections is not None:
-            put("projection_totals", fc.deficit_totals(projections))
-        else:
-            counts.append(("projection_totals", 0))
-    else:
-        counts.extend([("projections", 0), ("projection_totals", 0)])
+    pressure = put("pressure", metrics.district_pressure(points, vehicles))
+    projections = put("projections", fc.deficit_projection(pressure))
+    put("projection_totals", fc.deficit_totals(projections))
     put("energy", c.energy(t, year))
     put("population", c.population(t))
     if publish_csv:
@@ -133,18 +124,29 @@ def sql_query(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> Dat
     return spark.sql(sql)
 
 
-def adhoc_sql(spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL) -> DataFrame:
-    """Analysts' SQL over the derived tables (points, vehicles, pressure, availability, energy, population)."""
+def adhoc_sql(
+    spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, store_dir: str | None = None
+) -> DataFrame:
+    """Analysts' SQL over the stored tables points, vehicles, pressure, energy and population.
+
+    ``store_dir`` names the store to query. A table that it does not have, or
+    every table if no store is named, is computed from the landed feeds.
+    ``availability`` is derived from the points.
+    """
     t = c.tables(spark, data_dir)
-    points = c.inventory(t)
-    views = {
-        "points": points,
-        "vehicles": c.vehicles(t),
-        "pressure": c.pressure(t),
-        "availability": metrics.availability_by_district(inv.normalise_status(points)),
-        "energy": c.energy(t),
-        "population": c.population(t),
+    store = c.store(spark, store_dir) if store_dir else None
+    builders = {
+        "points": c.inventory,
+        "vehicles": c.vehicles,
+        "pressure": c.pressure,
+        "energy": c.energy,
+        "population": c.population,
     }
+    views = {}
+    for name, build in builders.items():
+        stored = store.read(name) if store else None
+        views[name] = build(t) if stored is None else stored
+    views["availability"] = metrics.availability_by_district(inv.normalise_status(views["points"]))
     return sql_query(spark, sql, views)
 
 

@@ -20,7 +20,7 @@ def _grid_in_zone(spark: SparkSession, t: RawTables) -> DataFrame:
 
 def _distances(spark: SparkSession, t: RawTables, points: DataFrame | None = None) -> DataFrame:
     grid = _grid_in_zone(spark, t)
-    points = points if points is not None else c.materialised_inventory(t)
+    points = points if points is not None else c.materialised_places(t)
     near = sp.nearest_charger_distance(grid, c.usable_chargers(points))
     return near.join(grid.select("i_lat", "i_lon", "lat", "lon"), ["i_lat", "i_lon"])
 
@@ -52,13 +52,13 @@ def nearest_charger_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def radius_neighbours(spark: SparkSession, data_dir: str, eps_m: float = 300.0) -> DataFrame:
     """All ordered pairs of chargers within ``eps_m`` metres."""
-    return sp.radius_neighbours(c.usable_chargers(c.materialised_inventory(c.tables(spark, data_dir))), eps_m)
+    return sp.radius_neighbours(c.usable_chargers(c.materialised_places(c.tables(spark, data_dir))), eps_m)
 
 
 def chargers_within_radius(spark: SparkSession, data_dir: str, radius_m: float = 500.0) -> DataFrame:
     """Chargers and stations within walking distance of each lattice point."""
     t = c.tables(spark, data_dir)
-    points = c.usable_chargers(c.materialised_inventory(t))
+    points = c.usable_chargers(c.materialised_places(t))
     return sp.chargers_within_radius(_grid_in_zone(spark, t), points, radius_m)
 
 
@@ -68,7 +68,7 @@ def coverage_gaps(spark: SparkSession, data_dir: str, gap_m: float = 500.0) -> D
 
 
 def _candidates(spark, t, eps_m=si.DEFAULT_EPS_M, max_m=si.DEFAULT_MAX_M) -> DataFrame:
-    points = c.materialised_inventory(t)
+    points = c.materialised_places(t)
     pressure = metrics.district_pressure(points, c.vehicles(t))
     return si.candidate_sites(_distances(spark, t, points), pressure, eps_m, max_m)
 

@@ -33,7 +33,7 @@ def stale_points(
 ) -> DataFrame:
     """City points whose newest report is older than the cutoff, or missing."""
     t = c.tables(spark, data_dir)
-    points = c.inventory(t).where(F.col("source") == "belib")
+    points = c.places(t).where(F.col("source") == "belib")
     return st.stale_points(points, st.latest_city_status(t.city_status()), as_of, max_age_hours)
 
 

@@ -14,6 +14,10 @@ from chargegrid.schemas import ENERGY_RESULT
 # the national feeds ','.
 CSV_SEPARATORS = {"city": ";", "city_status": ";", "vehicles": ";", "national": ",", "national_status": ",", "population": ","}
 
+# How CSV files are written and read, so that quotes, separators and newlines
+# in a value come back as they were.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+
 # Time columns renamed to ``snapshot_at`` on read.
 SNAPSHOT_COLUMNS = ("last_updated", "horodatage")
 
@@ -21,26 +25,18 @@ SNAPSHOT_COLUMNS = ("last_updated", "horodatage")
 def scan_csv_feed(spark: SparkSession, path: str, feed: str, schema: T.StructType) -> DataFrame:
     """Read a landed CSV feed with a header, typed by ``schema``.
 
-    Columns are read as text and cast with ``try_cast``, so one bad value
-    becomes NULL instead of failing the job. Quoted fields may hold
+    Columns are found by their header name, in any order; one that the file
+    lacks is NULL. They are read as text and cast with ``try_cast``, so one
+    bad value becomes NULL instead of failing the job. Quoted fields may hold
     newlines (``multiLine``), which makes each file one task: convert large
     feeds to Parquet once. A leading UTF-8 byte-order mark is accepted.
     """
     sep = CSV_SEPARATORS.get(feed, ",")
-    text = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    raw = (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("encoding", "UTF-8")
-        .schema(text)
-        .csv(path)
-    )
+    raw = spark.read.options(**CSV_OPTIONS, sep=sep, encoding="UTF-8").csv(path)
+    named = {name.strip("﻿ "): raw[f"`{name}`"] for name in raw.columns}
     cols = []
     for f in schema.fields:
-        c = F.col(f.name)
+        c = named.get(f.name, F.lit(None).cast("string"))
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         name = "snapshot_at" if f.name in SNAPSHOT_COLUMNS else f.name
@@ -123,4 +119,4 @@ def read_with_fallback(
 
 def sink_csv(df: DataFrame, path: str) -> None:
     """Publish a table as CSV files with a header row into a new folder."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)

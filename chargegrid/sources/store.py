@@ -14,14 +14,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chargegrid.sources.feeds import CSV_OPTIONS
+
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
 @dataclass
 class WriteResult:
-    """Outcome of a write: the current table and the rows it received."""
+    """Outcome of a write: its rows, read back, and the current version's path."""
 
-    frame: DataFrame | None
+    frame: DataFrame
     rows: int
     path: str | None
     written: bool
@@ -66,25 +68,25 @@ class Store:
 
     def _reader(self, fmt: str):
         if fmt == "csv":
-            return self.spark.read.option("header", True).csv
+            return self.spark.read.options(**CSV_OPTIONS).csv
         return self.spark.read.parquet
 
     def write(self, name: str, df: DataFrame, skip_empty: bool = True, fmt: str = "parquet") -> WriteResult:
         """Write ``df`` as the next version of ``name`` (Parquet, or CSV with a header).
 
-        With ``skip_empty`` an empty result is discarded and the previous
-        version stays current (its frame is returned, with ``rows`` 0).
+        With ``skip_empty`` an empty result makes no new version, and the
+        previous one stays current; the returned frame is empty all the same.
         """
         staging = f"{self._table_dir(name)}/_staging-{uuid.uuid4().hex}"
         if fmt == "csv":
-            df.write.mode("errorifexists").option("header", True).csv(staging)
+            df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(staging)
         else:
             df.write.mode("errorifexists").parquet(staging)
         rows = self._reader(fmt)(staging).count()
         if rows == 0 and skip_empty:
             # The staging folder was made by this call; drop it.
             self._fs.delete(self._Path(staging), True)
-            return WriteResult(self.read(name), 0, self.current_path(name), False)
+            return WriteResult(self.spark.createDataFrame([], df.schema), 0, self.current_path(name), False)
         for _ in range(20):
             versions = self.versions(name)
             target = f"{self._table_dir(name)}/v={(versions[-1] + 1) if versions else 1}"

@@ -20,7 +20,8 @@ def test_store_versions_and_empty_results(spark, store_dir):
     assert first.written and first.rows == 3 and store.versions("t") == [1]
     empty = store.write("t", spark.range(0))
     assert not empty.written and empty.rows == 0 and store.versions("t") == [1]
-    assert empty.frame.count() == 3
+    assert empty.frame.count() == 0 and empty.frame.columns == ["id"]
+    assert store.read("t").count() == 3
     second = store.write("t", spark.range(5))
     assert store.versions("t") == [1, 2] and store.read("t").count() == 5
     assert spark.read.parquet(first.path).count() == 3
