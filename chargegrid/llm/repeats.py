@@ -103,15 +103,16 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     All columns stay as they are but for ``text``.
     """
     cuts = passages.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "length"))).alias("_cuts"))
-    text, start = F.col("text"), F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
-    kept = F.aggregate(
-        "_cuts",
-        start,
+    removed, text, none = cuts["_cuts"], docs["text"], F.struct(F.lit("").alias("kept"), F.lit(0).alias("at"))
+    left = F.aggregate(
+        removed,
+        none,
         lambda done, cut: F.struct(
             F.concat(done["kept"], F.substring(text, done["at"] + 1, cut["start"] - done["at"])).alias("kept"),
             (cut["start"] + cut["length"]).alias("at"),
         ),
         lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.length(text))),
     )
-    joined = docs.join(cuts, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", F.when(F.col("_cuts").isNull(), text).otherwise(kept)).select(*docs.columns)
+    new = F.when(removed.isNull(), text).otherwise(left)
+    joined = docs.join(cuts, docs["doc_id"].eqNullSafe(cuts["_id"]), "left")
+    return joined.select(*[new.alias(name) if name == "text" else docs[name] for name in docs.columns])

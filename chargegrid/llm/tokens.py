@@ -36,7 +36,7 @@ class TextEncoder:
     text. At most about ``cache_words`` words are remembered.
     """
 
-    def __init__(self, vocabulary: str, cache_words: int = 1_500_000):
+    def __init__(self, vocabulary: str, cache_words: int = 1_000_000):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model.tokenize
         self.vocabulary_size = self._tokenizer.get_vocab_size()

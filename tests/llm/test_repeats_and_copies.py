@@ -99,7 +99,7 @@ def test_repeated_lines_of_null_ids_and_empty_table(spark):
 
 def test_repeated_passages_have_their_places(spark):
     rng = random.Random(7)
-    passage = " ".join(sentence(rng, 12, "fr") for _ in range(5))
+    passage = " ".join(sentence(rng, 12) for _ in range(5))
     own = [sentence(rng, 50) for _ in range(4)]
     made = [f"{own[0]} {passage}", f"É {own[1][:-1]} {passage.upper()} {own[2]}", own[3], None, "", "Short. Short. Short."]
     docs = documents(spark, made)

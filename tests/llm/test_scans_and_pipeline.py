@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,8 +104,10 @@ def test_leaks_in_any_order(spark):
 
 
 def test_tiles_do_not_overlap():
-    found = decontamination.tiles(*zip(*[(i, j) for i in range(20) for j in range(8)], strict=True)) if False else None
-    assert found is None
+    # A document that repeats a passage of the item: each item word is covered once.
+    places = [(k, k) for k in range(4)] + [(k + 20, k) for k in range(8)]
+    doc, item = (np.array(side) for side in zip(*places, strict=True))
+    assert decontamination.tiles(doc, item) == [(20, 0, 12)]
 
 
 def test_pipeline_stages(spark, odd):
