@@ -84,21 +84,28 @@ def stale_points(points: DataFrame, latest: DataFrame, as_of: dt.datetime, max_a
     )
 
 
-def status_window(log: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataFrame:
-    """Log rows inside the lagged window that ends two hours before ``as_of``'s hour.
+def lagged_window(as_of: dt.datetime, minutes: int) -> tuple[dt.datetime, dt.datetime]:
+    """Start and end of the polling window before ``as_of``.
 
     End = ``as_of`` truncated to the hour minus 2 h, or 23:00 the day before
-    when that hour is 2 or less; start = end minus ``minutes``; bounds
-    inclusive. A range of the time's text, a day wider on each side because
-    offsets differ, reaches the scan and skips files and row groups of other
-    days; the exact test on instants follows.
+    when that hour is 2 or less; start = end minus ``minutes``.
     """
     hour = as_of.replace(minute=0, second=0, microsecond=0)
     if as_of.hour <= 2:
         end = hour.replace(hour=23) - dt.timedelta(days=1)
     else:
         end = hour - dt.timedelta(hours=2)
-    start = end - dt.timedelta(minutes=minutes)
+    return end - dt.timedelta(minutes=minutes), end
+
+
+def status_window(log: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataFrame:
+    """Log rows inside the :func:`lagged_window`, bounds inclusive.
+
+    A range of the time's text, a day wider on each side because
+    offsets differ, reaches the scan and skips files and row groups of other
+    days; the exact test on instants follows.
+    """
+    start, end = lagged_window(as_of, minutes)
     day = dt.timedelta(days=1)
     text = F.col("last_updated")
     near = (text >= str((start - day).date())) & (text < str((end + 2 * day).date()))
@@ -128,7 +135,7 @@ def point_districts(stations: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_reports(log: DataFrame) -> DataFrame:
+def distinct_reports(log: DataFrame) -> DataFrame:
     """Log rows with a readable time, exact repeats once."""
     return city_log_instants(log).where(F.col("snapshot_at").isNotNull()).dropDuplicates(
         ["id_pdc", "statut_pdc", "last_updated"]
@@ -143,7 +150,7 @@ def hourly_availability(log: DataFrame, stations: DataFrame) -> DataFrame:
     and the distinct counts are plain sums.
     """
     per_point = (
-        _distinct_reports(log)
+        distinct_reports(log)
         .withColumn("hour", _utc_hour("snapshot_at"))
         .groupBy("id_pdc", "hour")
         .agg(
@@ -169,7 +176,7 @@ def approx_distinct_points(log: DataFrame, stations: DataFrame, log2_entries: in
     have a relative standard error of 1.6%. Reports are first counted per
     point and day: a busy point brings one row per day to the join.
     """
-    per_point = _distinct_reports(log).groupBy("id_pdc", _utc_day("snapshot_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    per_point = distinct_reports(log).groupBy("id_pdc", _utc_day("snapshot_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
     return per_point.join(point_districts(stations), "id_pdc").groupBy("district", "day").agg(
         F.theta_sketch_estimate(F.theta_sketch_agg("id_pdc", log2_entries)).cast("long").alias("points_est"),
         F.sum("n").alias("reports"),
