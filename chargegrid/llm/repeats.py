@@ -1,7 +1,11 @@
-"""Passages that repeat within a corpus, by hashes of their sentences.
+"""Passages that repeat within a corpus, by hashes of their sentences and clauses.
 
 Lines are cut at the ends of their sentences, so a passage is found wherever
-it was pasted into a text. Each unit's words, without case and punctuation,
+it was pasted into a text. A short sentence says little by itself: a unit is
+the shortest run of sentences with enough words, from the start of each
+sentence on and back from the end of each. So every sentence of a repeated
+passage is in a unit that repeats. Runs of clauses are units too: they find
+what is left of a sentence that a passage begins or ends in. Each unit's words, without case and punctuation,
 make a digest; of equal units the earliest one in the corpus stays, and the
 others are removed with their places in the original text on record.
 """
@@ -16,23 +20,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.storage import materialise
-from chargegrid.llm.words import hash_words, letters_and_digits, mix, powers, text_slices
+from chargegrid.llm.words import Words, hash_words, letters_and_digits, mix, powers, text_slices
 from chargegrid.session import ship_package
 
-#: Shorter units repeat by chance and always stay.
+#: Shorter passages repeat by chance and always stay.
 MIN_WORDS = 8
 
 _ENDS = np.isin(np.arange(256), list(b".!?"))
+_PAUSES = np.isin(np.arange(256), list(b",;:"))
 _SPACES = np.isin(np.arange(256), list(b" \t\r\n"))
 
-UNITS = "doc_id long, start int, length int, n_words int, digest long, digest_2 long"
+UNITS = "doc_id long, start int, length int, n_words int, digest long, digest_2 long, again boolean"
 
 
 def text_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Units of ``min_words`` or more of each document ``(doc_id, text)``.
 
     ``start`` and ``length`` count characters of the original text; a unit
-    reaches from its first word to the end of its last one.
+    reaches from its first word to the end of its last one. Units overlap where
+    sentences are short; ``again`` tells whether a unit shares words with an
+    equal one that is the first in its text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -47,17 +54,13 @@ def text_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def _units(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words = hash_words(batch["text"], letters_and_digits())
     data, n = words.data, len(words.hashes)
-    # A unit ends before a new line, and after a full stop with a space behind it.
+    # A sentence ends before a new line, and after a full stop with a space behind it.
     stop = data == 0x0A
     stop[:-1] |= _ENDS[data[:-1]] & _SPACES[data[1:]]
-    stops = np.concatenate([[0], np.cumsum(stop)])
-    new = np.ones(n, dtype=bool)
-    new[1:] = stops[words.starts[1:]] != stops[words.starts[:-1]]
-    new[words.bounds[:-1][words.counts > 0]] = True
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], n)
-    keep = last - first >= min_words
-    first, last = first[keep], last[keep]
+    pause = stop.copy()
+    pause[:-1] |= _PAUSES[data[:-1]] & _SPACES[data[1:]]
+    runs = np.unique(np.concatenate([_runs(_cuts(words, marks), words.bounds, min_words) for marks in (stop, pause)]))
+    first, last = np.divmod(runs, n + 1)
     doc = np.searchsorted(words.bounds, first, side="right") - 1
     up, down = powers(n + 1)
     digests = []
@@ -73,8 +76,45 @@ def _units(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
         pa.array(end - start, pa.int32()),
         pa.array(last - first, pa.int32()),
         *map(pa.array, digests),
+        pa.array(_again(doc, first, last, digests[0])),
     ]
-    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "n_words", "digest", "digest_2"])
+    return pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "n_words", "digest", "digest_2", "again"])
+
+
+def _cuts(words: Words, marks: np.ndarray) -> np.ndarray:
+    """First word of each part that ``marks`` between words divide the texts into, and the number of words."""
+    n = len(words.hashes)
+    passed = np.concatenate([[0], np.cumsum(marks)])
+    new = np.ones(n, dtype=bool)
+    new[1:] = passed[words.starts[1:]] != passed[words.starts[:-1]]
+    new[words.bounds[:-1][words.counts > 0]] = True
+    return np.append(np.flatnonzero(new), n)
+
+
+def _runs(cuts: np.ndarray, bounds: np.ndarray, min_words: int) -> np.ndarray:
+    """The shortest runs of parts with ``min_words``, from each part on and back from each.
+
+    ``bounds`` has the texts' first words; no run reaches into another text. A
+    run is one number: its first word times the number of words and one, plus
+    the word after its last.
+    """
+    starts, ends = cuts[:-1], cuts[1:]
+    on = starts[starts + min_words <= bounds[np.searchsorted(bounds, starts, side="right")]] if len(starts) else starts
+    back = ends[ends - min_words >= bounds[np.searchsorted(bounds, ends) - 1]]
+    first = np.concatenate([on, cuts[np.searchsorted(cuts, back - min_words, side="right") - 1]])
+    last = np.concatenate([cuts[np.searchsorted(cuts, on + min_words)], back])
+    return first * (cuts[-1] + 1) + last
+
+
+def _again(doc: np.ndarray, first: np.ndarray, last: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Whether each unit overlaps the first one of its text with the same digest."""
+    order = np.lexsort((first, digest, doc))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (doc[order][1:] != doc[order][:-1]) | (digest[order][1:] != digest[order][:-1])
+    group_end = last[order][np.flatnonzero(new)][np.cumsum(new) - 1]
+    again = np.empty(len(order), dtype=bool)
+    again[order] = ~new & (first[order] < group_end)
+    return again
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -83,7 +123,8 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     Units rank by ``doc_id``, then by place; null ids come first. Returns a
     row for each unit to remove: ``doc_id``, ``start`` and ``length`` in
     characters of the original text, ``n_words``, and ``first_doc_id`` and
-    ``first_start``, where the unit that stays is. Null and empty texts have
+    ``first_start``, where the earliest equal unit is. Units to remove may
+    overlap. Null and empty texts have
     no units. Rows with equal ids count as one document; other columns are
     ignored.
     """
@@ -91,7 +132,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     same = ["digest", "digest_2"]
     groups = units.groupBy(*same).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("first"))
     groups = materialise(groups.where("n > 1").drop("n"), "repeated")
-    later = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("start") == F.col("first.start")))
+    # What shares words with the unit that stays is no copy of it.
+    stays = F.col("again") | (F.col("start") == F.col("first.start"))
+    later = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & stays)
     return units.join(groups, same).where(later).select(
         "doc_id", "start", "length", "n_words", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")
     )
@@ -108,8 +151,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
         removed,
         none,
         lambda done, cut: F.struct(
-            F.concat(done["kept"], F.substring(text, done["at"] + 1, cut["start"] - done["at"])).alias("kept"),
-            (cut["start"] + cut["length"]).alias("at"),
+            F.concat(done["kept"], F.substring(text, done["at"] + 1, F.greatest(cut["start"] - done["at"], F.lit(0)))).alias("kept"),
+            F.greatest(done["at"], cut["start"] + cut["length"]).alias("at"),
         ),
         lambda done: F.concat(done["kept"], F.substring(text, done["at"] + 1, F.length(text))),
     )

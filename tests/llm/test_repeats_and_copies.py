@@ -115,6 +115,20 @@ def test_repeated_passages_have_their_places(spark):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_short_sentences_go_with_their_passage(spark):
+    rng = random.Random(12)
+    passage = "We came late. It rained. Nobody was there. So we left, wet and cold. Too bad."
+    own = [sentence(rng, 20) for _ in range(5)]
+    chant = "Row the boat now. Row the boat now. Row the boat now."
+    made = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{own[4][:-1]} nobody was there. So we left, wet and cold.", chant, chant]
+    docs = documents(spark, made)
+    found = repeats.repeated_passages(docs)
+    left = {row.doc_id: words(row.text, "[A-Za-z]+") for row in repeats.remove_passages(docs, found).collect()}
+    assert left[0] == words(made[0], "[A-Za-z]+") and left[3] == words(chant, "[A-Za-z]+")
+    assert left[1] == words(f"{own[2]} {own[3]}", "[A-Za-z]+") and left[4] == []
+    assert left[2] == words(made[2], "[A-Za-z]+")
+
+
 @pytest.mark.parametrize("blocks", [False, True])
 def test_near_vectors_equal_brute_force(spark, monkeypatch, blocks):
     if blocks:
