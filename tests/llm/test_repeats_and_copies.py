@@ -66,12 +66,12 @@ def test_repeated_lines_equal_brute_force(spark, texts):
     rng = random.Random(6)
     plain = [text for text in texts if text and len(text) > 20]
     made = ["\n".join(edited(rng, line, 0.05) for line in rng.choices(plain, k=rng.randint(1, 5))) for _ in range(60)]
-    made = [*ODD_TEXTS, *made]
+    few = ["yes", "Yes yes", "no more words", "a b c d", "a b c d e", "a b c", "ha ha ha ha ha ha"]
+    made = [*ODD_TEXTS, *made, "\n".join(few), "\n\n".join(reversed(few))]
     sets = {
         (k, n): set(line.lower().split())
         for k, text in enumerate(made)
         for n, line in enumerate((text or "").split("\n"))
-        if len(set(line.lower().split())) >= lines.MIN_WORDS
     }
     later = {b for _, b in jaccard_pairs(sets)}
     docs = documents(spark, made)
