@@ -15,6 +15,7 @@ from chargegrid.llm.languages import keep_identified
 from chargegrid.llm.lines import remove_lines, repeated_lines
 from chargegrid.llm.near_copies import near_copies
 from chargegrid.llm.packing import pack_documents
+from chargegrid.llm.row_ids import with_given_ids, with_own_ids
 from chargegrid.llm.storage import materialise
 
 
@@ -25,7 +26,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take out lines that repeat an earlier one, word for word or nearly."""
-    return remove_lines(docs, repeated_lines(docs))
+    rows = with_own_ids(docs)
+    return with_given_ids(remove_lines(rows, repeated_lines(rows)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -119,3 +119,15 @@ def test_pipeline_stages(spark, odd):
     packed = corpus_pipeline.run(spark, odd)
     ids = {row.doc_id for row in packed.select("doc_id").distinct().collect()}
     assert 0.7 * docs.count() < len(ids) < docs.count()
+
+
+def test_lines_of_rows_that_share_an_id(spark):
+    made = ["a line that is in two texts\nfirst", "second\na line that is in two texts", "third\nits own clean line of text", "third\nits own clean line of text"]
+    for ids in ([None] * 4, [7] * 4):
+        docs = documents(spark, made, ids)
+        after = corpus_pipeline.drop_repeated_lines(spark, docs, "")
+        assert after.columns == docs.columns
+        rows = after.collect()
+        assert len(rows) == 3 and {row.doc_id for row in rows} == set(ids)
+        left = [line for row in rows for line in row.text.split("\n")]
+        assert sorted(left) == sorted({line for text in made for line in text.split("\n")})
