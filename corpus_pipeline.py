@@ -8,7 +8,6 @@ the last return the columns of the documents they got.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chargegrid.llm.decontamination import remove_leaks
 from chargegrid.llm.languages import keep_identified
@@ -32,8 +31,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    kept = near_copies(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    rows = with_own_ids(docs)
+    return with_given_ids(rows.join(near_copies(rows).where("kept").select("doc_id"), "doc_id", "left_semi"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -131,3 +131,14 @@ def test_lines_of_rows_that_share_an_id(spark):
         assert len(rows) == 3 and {row.doc_id for row in rows} == set(ids)
         left = [line for row in rows for line in row.text.split("\n")]
         assert sorted(left) == sorted({line for text in made for line in text.split("\n")})
+
+
+def test_near_copies_among_rows_that_share_an_id(spark):
+    rng = random.Random(13)
+    text, other = sentence(rng, 100), sentence(rng, 100)
+    made = [text, text, f"{text} more", other, f"{other} more"]
+    for ids in ([None] * 5, [7] * 5, [7, 7, None, None, 8]):
+        docs = documents(spark, made, ids)
+        after = corpus_pipeline.drop_near_copies(spark, docs, "")
+        assert after.columns == docs.columns
+        assert sorted(row.text.removesuffix(" more") for row in after.collect()) == sorted([text, other])
