@@ -69,6 +69,11 @@ class LanguageModel:
         grams, first = _trigrams(words)
         return np.stack([np.add.reduceat(row[grams], first) for row in self.log_p], axis=1)
 
+    def least_fit(self) -> np.ndarray:
+        """Log-likelihood of a trigram halfway between text in each language and trigrams at random."""
+        own = (np.exp(self.log_p.astype(np.float64)) * self.log_p).sum(axis=1)
+        return (own + self.log_p.mean(axis=1)) / 2
+
 
 def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit a model on the text and language of documents ``(doc_id, text, lang)``.
@@ -121,16 +126,17 @@ def _mixture(p: np.ndarray, first: np.ndarray, n: np.ndarray, share: np.ndarray)
     return share, np.add.reduceat(np.log((p * np.repeat(share, n, axis=0)).sum(axis=1)), first)
 
 
-def mixtures(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Proportion of each language in each text, and which ones its set has.
+def mixtures(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Proportion of each language in each text, which ones its set has, and the set's log-likelihood per trigram.
 
     Texts without words have no language.
     """
     count = len(model.languages)
     share, chosen = np.zeros((len(words.counts), count)), np.zeros((len(words.counts), count), dtype=bool)
+    fits = np.full(len(words.counts), -np.inf)
     texts = np.flatnonzero(words.counts)
     if not count or not len(texts):
-        return share, chosen
+        return share, chosen, fits
     n = words.counts[texts]
     first = np.cumsum(n) - n
     log_p = model.likelihoods(words)
@@ -158,19 +164,22 @@ def mixtures(words: Words, model: LanguageModel) -> tuple[np.ndarray, np.ndarray
         won = open_[better]
         best[won] = (fit_here - (size - 1) * penalty[open_])[better]
         share[texts[won]], chosen[texts[won]] = mixed[better], allowed[better] > 0
-    return share, chosen
+    fits[texts] = (best + base) / np.add.reduceat(words.ends - words.starts, first)
+    return share, chosen, fits
 
 
 def _has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def identify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, list[str]]:
-    """Main language, its proportion, and all languages of each text."""
-    main, score, sets = [], np.zeros(len(texts)), []
+def identify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarray, list[str], np.ndarray]:
+    """Main language, its proportion, and all languages of each text, and whether these explain its words."""
+    main, score, sets, explained = [], np.zeros(len(texts)), [], np.zeros(len(texts), dtype=bool)
+    least = model.least_fit()
     for first, last in text_slices(texts):
         part = texts[first:last]
-        share, chosen = mixtures(hash_words(part, _WORD_BYTES), model)
+        share, chosen, fits = mixtures(hash_words(part, _WORD_BYTES), model)
+        explained[first:last] = fits >= share @ least
         data, offsets = buffers(part)
         plain = np.concatenate([[0], np.cumsum((_LETTERS[data] >= 0x61) & (data < 0x80))])
         letters = plain[offsets[1:]] > plain[offsets[:-1]]
@@ -183,7 +192,7 @@ def identify(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarr
             main.append(model.languages[best])
             score[first + k] = min(1.0, float(share[k, best]))
             sets.append(",".join(name for name, there in zip(model.languages, chosen[k], strict=True) if there))
-    return main, score, sets
+    return main, score, sets, explained
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -207,7 +216,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            main, score, sets = identify(batch["text"], shared.value)
+            main, score, sets, _ = identify(batch["text"], shared.value)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], batch["held_out"], pa.array(main, pa.string()), pa.array(score), pa.array(sets, pa.string())],
                 ["doc_id", "held_out", "lang_pred", "score", "languages"],
@@ -218,11 +227,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
     return rows.mapInArrow(predict, schema)
 
 
-def keep_identified(docs: DataFrame, min_share: float = 0.4) -> DataFrame:
-    """Rows of ``docs`` whose text is mostly in one language that the corpus has.
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose text is in languages that the corpus has, one or several.
 
     The model is fitted on all labelled rows. Texts that are null or without
-    letters go, and those in which no language has ``min_share`` of the words.
+    letters go, and those whose words their languages explain little better than chance.
     Columns stay as they are. Without any labelled row all rows with a letter stay.
     """
     model = docs.sparkSession.sparkContext.broadcast(train(docs))
@@ -230,8 +239,8 @@ def keep_identified(docs: DataFrame, min_share: float = 0.4) -> DataFrame:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if model.value.languages:
-                main, score, _ = identify(batch["text"], model.value)
-                kept = (np.array(main, dtype=object) != UNKNOWN) & (score >= min_share)
+                main, _, _, explained = identify(batch["text"], model.value)
+                kept = (np.array(main, dtype=object) != UNKNOWN) & explained
             else:
                 kept = np.array([_has_letter(text) for text in batch["text"].to_pylist()], dtype=bool)
             yield batch.filter(pa.array(kept, pa.bool_()))

@@ -45,6 +45,23 @@ def test_languages_without_training_rows(spark):
     assert languages.identify_languages(docs.limit(0)).count() == 0
 
 
+def test_texts_in_several_languages_stay(spark):
+    rng = random.Random(14)
+    # Made-up languages, each with letters of its own, and made-up noise.
+    letters = ["abcde", "fghij", "klmno", "pqrst"]
+
+    def text(own: str, n: int) -> str:
+        return " ".join("".join(rng.choices([own[:2], own[1:4], own[3:]], k=3)) for _ in range(n))
+
+    spoken = [k % 4 for k in range(200)]
+    noise = " ".join("".join(rng.choices("abcdefghijklmnopqrst", k=7)) for _ in range(90))
+    made = [*(text(letters[k], 100) for k in spoken), " ".join(text(own, 30) for own in letters), text(letters[0], 8), noise]
+    docs = documents(spark, made)
+    labels = F.when(F.col("doc_id") < 200, F.concat(F.lit("l"), (F.col("doc_id") % 4).cast("string")))
+    kept = {row.doc_id for row in languages.keep_identified(docs.withColumn("lang", labels)).collect()}
+    assert kept == set(range(202))
+
+
 def test_license_phrases_and_templates(spark):
     rng = random.Random(10)
     filler = sentence(rng, 30)
