@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chargegrid.llm import decontamination, languages, licenses, lines, near_copies, packing, repeats, sharding, token_files, vectors
+from chargegrid.llm import (
+    decontamination,
+    fill_in_middle,
+    filter_audit,
+    languages,
+    licenses,
+    lines,
+    near_copies,
+    packing,
+    repeats,
+    sharding,
+    token_files,
+    vectors,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -59,3 +72,13 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines to remove from documents because an earlier line has nearly the same words."""
     return lines.repeated_lines(_table(spark, data_dir, "documents"))
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents cut and rearranged for filling in the middle, as digests of the results."""
+    return fill_in_middle.fill_in_middle(_table(spark, data_dir, "documents"), seed=7, with_text=False)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from all documents, in every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
