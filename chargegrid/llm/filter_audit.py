@@ -12,6 +12,7 @@ The documents are read once and reduced to a count for each part and mask.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import permutations
@@ -19,23 +20,47 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.llm.words import hash_words, mix, not_spaces, text_slices
 from chargegrid.session import ship_package
 
-WORDS = "[\\x20\\x09-\\x0D]+"
+MARKS = b"#$%&*|"
 #: Filters by letter, in the order of their bits. E compares documents and is not a test of one text.
 LETTERS = "ABCDE"
 _COUNTS = ["rows", "good", "toxic"]
 
 
-def _failures(text: str, words: str) -> Column:
-    """Bits of the filters A to D that a text fails, given its words."""
-    n = F.size(words)
-    upper = F.regexp_count(text, F.lit("[A-Z]"))
-    failed = [n < 200, 100 * F.size(F.array_distinct(words)) < 50 * n, 100 * upper > 3 * F.length(text), F.col(text).rlike("[#$%&*|]")]
-    return sum((F.when(fails, 1 << bit).otherwise(0) for bit, fails in enumerate(failed)), F.lit(0))
+def _failures(texts: pa.Array) -> np.ndarray:
+    """Bits of the filters A to D that each text fails."""
+    words = hash_words(texts, not_spaces(), fold_case=False)
+    n = words.counts
+    text = np.repeat(np.arange(len(n)), n)
+    # A word of another text is another value, so one sort finds the distinct words of all texts.
+    _, firsts = np.unique(mix(words.hashes + text.astype(np.uint64)), return_index=True)
+    distinct = np.bincount(text[firsts], minlength=len(n))
+
+    def count(wanted: np.ndarray) -> np.ndarray:
+        """Bytes of each text for which ``wanted`` holds."""
+        return np.diff(np.concatenate([[0], np.cumsum(wanted)])[words.offsets])
+
+    upper = count((words.data >= ord("A")) & (words.data <= ord("Z")))
+    characters = count((words.data & 0xC0) != 0x80)
+    marks = count(np.isin(words.data, np.frombuffer(MARKS, dtype=np.uint8)))
+    failed = [n < 200, 100 * distinct < 50 * n, 100 * upper > 3 * characters, marks > 0]
+    return sum(fails.astype(np.int32) << bit for bit, fails in enumerate(failed))
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id``, ``part``, the text's digest and its mask."""
+    for batch in batches:
+        for first, last in text_slices(batch["text"]):
+            rows = batch.slice(first, last - first)
+            digests = [hashlib.sha256(text.as_buffer() or b"").digest() for text in rows["text"].cast(pa.large_binary())]
+            columns = [rows["_doc"], rows["part"], pa.array(digests, pa.binary()), pa.array(_failures(rows["text"]), pa.int32())]
+            yield pa.RecordBatch.from_arrays(columns, ["_doc", "part", "digest", "mask"])
 
 
 def count_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -53,8 +78,9 @@ def count_masks(docs: DataFrame, labels: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long").alias("_doc"),
         F.coalesce("lang", F.lit("")).alias("part"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("words", F.array_remove(F.split("text", WORDS), ""))
-    read = texts.select("_doc", "part", F.unhex(F.sha2("text", 256)).alias("digest"), _failures("text", "words").alias("mask"))
+    )
+    ship_package(docs.sparkSession)
+    read = texts.mapInArrow(_read, "_doc long, part string, digest binary, mask int")
     same = ["digest", "mask", "part"]
     # One row for each id of a text, so that repeats of a first row are first as well.
     by_id = read.groupBy(*same, "_doc").agg(F.count(F.lit(1)).alias("rows"))

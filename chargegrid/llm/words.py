@@ -47,14 +47,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _byte_values() -> np.ndarray:
-    """A random 64-bit value for each byte; A-Z have those of a-z."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-    values[0x41:0x5B] = values[0x61:0x7B]
-    return values
-
-
-_VALUES = _byte_values()
+#: A random 64-bit value for each byte; in the second table A-Z have those of a-z.
+_EXACT_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+_VALUES = _EXACT_VALUES.copy()
+_VALUES[0x41:0x5B] = _VALUES[0x61:0x7B]
 
 
 def _multiplied(base: int, n: int) -> np.ndarray:
@@ -120,8 +116,8 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Find and hash the words of ``texts``, with A-Z taken as a-z."""
+def hash_words(texts: pa.Array, word_bytes: np.ndarray, fold_case: bool = True) -> Words:
+    """Find and hash the words of ``texts``, with A-Z taken as a-z unless ``fold_case`` is off."""
     data, offsets = buffers(texts)
     n = len(data)
     inside = np.zeros(n + 2, dtype=bool)
@@ -134,7 +130,8 @@ def hash_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     ends = np.flatnonzero(inside[1:-1] & ~after) + 1
     up, down = powers(n + 1)
     sums = np.zeros(n + 1, dtype=np.uint64)
-    np.cumsum(_VALUES[data] * up[:n], out=sums[1:])
+    values = _VALUES if fold_case else _EXACT_VALUES
+    np.cumsum(values[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
     return Words(hashes, starts, ends, np.searchsorted(starts, offsets), offsets, data)
 
