@@ -13,6 +13,7 @@ from chargegrid.llm import (
     lines,
     near_copies,
     packing,
+    page_text,
     repeats,
     sharding,
     token_files,
@@ -82,3 +83,8 @@ def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove from all documents, in every order."""
     return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of all web pages."""
+    return page_text.extract_text(_table(spark, data_dir, "pages"))
