@@ -229,7 +229,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     ship_package(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html").mapInArrow(_read, _BLOCKS)
-    read = materialise(rows, "page-blocks")
+    read = materialise(rows, "page-blocks", codec="zstd")
     layouts = materialise(read.groupBy("host", "layout").agg(F.count(F.lit(1)).alias("pages")), "page-layouts")
     aligned = materialise(_aligned(layouts), "page-slots")
 
@@ -242,7 +242,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     blocks = read.join(_few(aligned), ["host", "layout"]).select("host", F.xxhash64("title").alias("title"), F.inline(parts))
     # One row for each text of a slot under a title, however many copies of the page there are.
     said = blocks.groupBy("host", "slot", "digest", "title").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    said = materialise(said, "page-texts")
+    said = materialise(said, "page-texts", codec="zstd")
     slots = said.groupBy("host", "slot").agg(F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
     titles = said.select("host", "slot", "title").distinct().groupBy("host", "slot").agg(F.count(F.lit(1)).alias("titles"))
     common = said.select("host", "digest", "title").distinct().groupBy("host", "digest").agg(F.count(F.lit(1)).alias("n"))
