@@ -16,6 +16,8 @@ from pathlib import Path
 from tokenizers import Tokenizer
 
 END_ID = 1
+#: Special tokens of the vocabularies begin with this.
+MARK = "<|"
 ID_BYTES = 4
 
 
@@ -33,10 +35,11 @@ class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids, an end id last.
 
     Made for vocabularies whose words end at white space and which lower-case
-    text. At most about ``cache_words`` words are remembered.
+    text. About ``cache_words`` words are remembered at most: when half as many
+    are new, those not met since the last time are forgotten.
     """
 
-    def __init__(self, vocabulary: str, cache_words: int = 1_000_000):
+    def __init__(self, vocabulary: str, cache_words: int = 400_000):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._model = self._tokenizer.model.tokenize
         self.vocabulary_size = self._tokenizer.get_vocab_size()
@@ -44,13 +47,19 @@ class TextEncoder:
         self._letters: dict[str, str] = {}
         self._cache_words = cache_words
         self._cache: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; a null text is empty and has the end id alone."""
-        if len(self._cache) > self._cache_words:
-            self._cache = {}
-        split = [(text or "").encode().lower().replace(b"\n", b" ").split(b" ") for text in texts]
+        if 2 * len(self._cache) > self._cache_words:
+            self._earlier, self._cache = self._cache, {}
+        whole = {k: self._whole(text) for k, text in enumerate(texts) if text and MARK in text}
+        split = [b"" if k in whole else (text or "").encode() for k, text in enumerate(texts)]
+        split = [text.lower().replace(b"\n", b" ").split(b" ") for text in split]
         new = set().union(*split).difference(self._cache)
+        again = new.intersection(self._earlier)
+        self._cache.update(zip(again, map(self._earlier.__getitem__, again)))
+        new -= again
         # Plain words first: nothing but the model has to look at them.
         plain = [word for word in new if word.isalpha()]
         raw, model = self._bytes, self._model
@@ -59,7 +68,14 @@ class TextEncoder:
         for word in new.difference(plain):
             self._cache[word] = self._word(word)
         ids, end = self._cache.__getitem__, self._bytes[END_ID]
-        return [b"".join(map(ids, words)) + end for words in split]
+        encoded = [b"".join(map(ids, words)) + end for words in split]
+        for k, own in whole.items():
+            encoded[k] = own + end
+        return encoded
+
+    def _whole(self, text: str) -> bytes:
+        """The ids of a text that may hold special tokens, which the tokenizer looks for before it changes case."""
+        return b"".join([self._bytes[i] for i in self._tokenizer.encode(text, add_special_tokens=False).ids])
 
     def _word(self, word: bytes) -> bytes:
         if word[-1:] in (b".", b",") and word[-2:-1].isalpha():
