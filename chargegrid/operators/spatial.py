@@ -11,12 +11,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions import round_half_even
 from chargegrid.functions.geo import EARTH_RADIUS_M, CellGrid, haversine_m
-from chargegrid.session import ensure_checkpoint_dir
 
 # The city's bounding box and lattice step for candidate sites, in degrees.
 CITY_BBOX = {"lat_start": 48.815, "lat_stop": 48.905, "lon_start": 2.22, "lon_stop": 2.47}
@@ -25,7 +24,10 @@ GRID_STEP = 0.003
 POLYGONS_TYPE = "array<array<array<array<double>>>>"
 _POLYGON_TYPE = "array<array<array<double>>>"
 
-HALF_CIRCUMFERENCE_M = math.pi * EARTH_RADIUS_M
+# Cells for the nearest charger: a cell of a level has 8 x 8 cells of the next. The finest are some 600 m wide.
+PYRAMID_LEVELS = 5
+PYRAMID_SPLIT = 8
+PYRAMID_CELL_DEG = 22.5 / PYRAMID_SPLIT ** (PYRAMID_LEVELS - 1)
 
 
 def load_zones(features: DataFrame) -> DataFrame:
@@ -186,45 +188,54 @@ def charger_sites(chargers: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def nearest_distance(
-    points: DataFrame,
-    keys: Sequence[str],
-    chargers: DataFrame,
-    first_radius_m: float = 250.0,
-    growth: float = 4.0,
-) -> DataFrame:
+def _pyramid_cell(lat: F.Column, lon: F.Column, level: int) -> list[F.Column]:
+    """Row and column of a point's cell; a cell has ``PYRAMID_SPLIT`` squared cells of the next level."""
+    finest = [F.floor((x + turn) / PYRAMID_CELL_DEG).cast("long") for x, turn in ((lat, 90.0), (lon, 180.0))]
+    shrink = PYRAMID_SPLIT ** (PYRAMID_LEVELS - 1 - level)
+    return [F.floor(x / shrink).cast("long") for x in finest]
+
+
+def nearest_distance(points: DataFrame, keys: Sequence[str], chargers: DataFrame) -> DataFrame:
     """Exact distance in metres from each point to its nearest charger.
 
-    Searches within ``first_radius_m``; points that found no charger are
-    searched again with a radius ``growth`` times larger, until the radius
-    covers the whole sphere. Every charger within the radius is a candidate,
-    so the minimum found is exact. Points are never dropped: with no charger
-    at all the distance is NULL. Each round's results are checkpointed to
-    cut the lineage.
+    Chargers are found through a pyramid of occupied cells. Each cell shows
+    one of its chargers. No charger of a cell can be nearer than that one by
+    more than the cell's extent, so from level to level a point goes on only
+    to the parts of cells that may hold its nearest charger. A cell has at
+    most 64 parts, however many chargers lie there, and the coarsest level
+    has 128 cells for the whole earth.
+
+    ``keys`` tell points apart. Points are never dropped: with no charger at
+    all, or no coordinates, the distance is NULL.
     """
-    spark = points.sparkSession
-    ensure_checkpoint_dir(spark)
-    sites = chargers.select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon")).distinct()
-    sites = sites.checkpoint()
     keys = list(keys)
-    base = points.select(*keys, "lat", "lon")
-    pending = base
-    found = []
-    radius = first_radius_m
-    while True:
-        hits = pairs_within(pending, sites, radius).groupBy(*keys).agg(F.min("distance_m").alias("distance_m"))
-        hits = hits.checkpoint()
-        found.append(hits)
-        if radius >= HALF_CIRCUMFERENCE_M:
-            break
-        pending = pending.join(hits, keys, "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        radius = min(radius * growth, HALF_CIRCUMFERENCE_M)
-    resolved = found[0]
-    for more in found[1:]:
-        resolved = resolved.unionByName(more)
-    return points.join(resolved, keys, "left")
+    lat, lon = F.col("lat"), F.col("lon")
+    sites = chargers.where(lat.isNotNull() & lon.isNotNull()).select(lat, lon).distinct()
+
+    def cells(level: int) -> DataFrame:
+        row, column = _pyramid_cell(lat, lon, level)
+        shown = sites.groupBy(row.alias("row"), column.alias("column")).agg(F.min(F.struct("lat", "lon")).alias("site"))
+        return shown.select("row", "column", F.col("site.lat").alias("s_lat"), F.col("site.lon").alias("s_lon"))
+
+    top = cells(0).agg(F.collect_list(F.struct("row", "column", "s_lat", "s_lon"))).scalar()
+    distance = haversine_m("lat", "lon", "s_lat", "s_lon")
+    near = points.select(*keys, "lat", "lon", F.inline(top)).withColumn("distance_m", distance)
+    for level in range(PYRAMID_LEVELS):
+        # Going along a meridian and then a parallel, no two points of a cell are farther apart.
+        extent = 2 * EARTH_RADIUS_M * math.radians(PYRAMID_CELL_DEG) * PYRAMID_SPLIT ** (PYRAMID_LEVELS - 1 - level)
+        least = F.min("distance_m").over(Window.partitionBy(*keys))
+        near = near.withColumn("least", least).where(F.col("distance_m") - 1.001 * extent <= F.col("least"))
+        if level + 1 < PYRAMID_LEVELS:
+            parts = cells(level + 1)
+            above = [F.floor(F.col(name) / PYRAMID_SPLIT).cast("long") for name in ("row", "column")]
+        else:
+            parts = sites.select(lat.alias("s_lat"), lon.alias("s_lon"))
+            parts = parts.withColumns(dict(zip(("row", "column"), _pyramid_cell(F.col("s_lat"), F.col("s_lon"), level), strict=True)))
+            above = [F.col("row"), F.col("column")]
+        parts = parts.select("row", "column", "s_lat", "s_lon", above[0].alias("row_above"), above[1].alias("column_above"))
+        held = near.select(*keys, "lat", "lon", F.col("row").alias("row_above"), F.col("column").alias("column_above"))
+        near = held.join(parts, ["row_above", "column_above"]).withColumn("distance_m", distance)
+    return points.join(near.groupBy(*keys).agg(F.min("distance_m").alias("distance_m")), keys, "left")
 
 
 def nearest_charger_distance(grid_in_zone: DataFrame, chargers: DataFrame) -> DataFrame:
