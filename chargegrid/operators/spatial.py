@@ -24,6 +24,8 @@ GRID_STEP = 0.003
 POLYGONS_TYPE = "array<array<array<array<double>>>>"
 _POLYGON_TYPE = "array<array<array<double>>>"
 
+# Sites of one cell that one task of a radius search takes, about.
+CELL_ROWS = 5_000
 # Cells for the nearest charger: a cell of a level has 8 x 8 cells of the next. The finest are some 600 m wide.
 PYRAMID_LEVELS = 5
 PYRAMID_SPLIT = 8
@@ -162,21 +164,28 @@ def pairs_within(
     radius_m: float,
     q: tuple[str, str] = ("lat", "lon"),
     s: tuple[str, str] = ("s_lat", "s_lon"),
+    cell_rows: int = CELL_ROWS,
 ) -> DataFrame:
     """All (query row, site row) pairs at most ``radius_m`` apart, with ``distance_m``.
 
     The query side is exploded to the few cells that can hold a match and
     equi-joined with the sites' own cell; the exact haversine filter follows.
+    A cell of more than ``cell_rows`` sites is shared out between tasks.
     """
     grid = CellGrid(radius_m)
     # Distance tests are the costly part: both sides are hash-partitioned on
     # the cell key into the session's shuffle partitions, so the join needs
     # no further exchange and keeps that parallelism even for small inputs.
     n = shuffle_partitions(query.sparkSession)
-    qk = query.select("*", F.inline(grid.neighbour_keys(*q))).repartition(n, "band", "cell")
+    cell = ["band", "cell"]
     sk = sites.select("*", grid.band(s[0]).alias("band")).withColumn("cell", grid.cell(F.col("band"), s[1]))
-    sk = sk.repartition(n, "band", "cell")
-    joined = qk.join(sk, ["band", "cell"]).drop("band", "cell")
+    # Sites of a crowded cell are dealt to several parts, and queries go to each of them.
+    crowded = sk.groupBy(*cell).agg(F.ceil(F.count(F.lit(1)) / cell_rows).cast("int").alias("parts")).where("parts > 1")
+    parts = F.coalesce("parts", F.lit(1))
+    sk = sk.join(crowded, cell, "left").withColumn("part", F.pmod(F.xxhash64(*s), parts).cast("int")).drop("parts")
+    qk = query.select("*", F.inline(grid.neighbour_keys(*q))).join(crowded, cell, "left")
+    qk = qk.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1))).drop("parts")
+    joined = qk.repartition(n, *cell, "part").join(sk.repartition(n, *cell, "part"), [*cell, "part"]).drop(*cell, "part")
     dist = haversine_m(q[0], q[1], s[0], s[1])
     return joined.withColumn("distance_m", dist).where(F.col("distance_m") <= radius_m)
 

@@ -124,3 +124,13 @@ def test_cell_keys_cover_every_pair_within_radius(spark):
     d = brute.haversine(lat[:, None], lon[:, None], lat[None, :], lon[None, :])
     want = {(int(i), int(j)) for i, j in zip(*np.nonzero(d <= radius))}
     assert got == want
+
+
+def test_a_crowded_cell_is_shared_between_tasks(spark):
+    rng = np.random.default_rng(6)
+    place = [(i, float(a), float(b)) for i, (a, b) in enumerate(zip(48.85 + rng.uniform(0, 1e-3, 400), 2.35 + rng.uniform(0, 1e-3, 400)))]
+    q = spark.createDataFrame(place[:50], "qid int, lat double, lon double")
+    s = spark.createDataFrame(place, "sid int, s_lat double, s_lon double")
+    pairs = sp.pairs_within(q, s, 500.0, cell_rows=20)
+    assert pairs.select("qid", "sid").distinct().count() == pairs.count() == 50 * 400
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 3
