@@ -1,10 +1,9 @@
 """Density clustering of chargers (DBSCAN), its silhouette and the run history.
 
 DBSCAN (Ester et al., 1996) runs on distinct locations ("sites") weighted by
-their number of points, so co-located points cost one row. Neighbourhoods
-come from the cell equi-join of :mod:`chargegrid.operators.spatial`; core
-sites are linked into clusters by the large-star / small-star connected
-components algorithm (Kiveris et al., 2014), whose rounds are checkpointed.
+their number of points, so co-located points cost one row. Neighbours are
+counted with the cell equi-join of :mod:`chargegrid.operators.spatial`; cells
+of core sites are linked into clusters by connected components.
 """
 
 from __future__ import annotations
@@ -18,8 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargegrid.functions.geo import EARTH_RADIUS_M
-from chargegrid.operators.graph import connected_components
+from chargegrid.functions.geo import EARTH_RADIUS_M, haversine_m
+from chargegrid.operators.graph import connected_components, contracted
 from chargegrid.operators.spatial import pairs_within, shuffle_partitions
 from chargegrid.session import ensure_checkpoint_dir, ship_package
 
@@ -48,53 +47,61 @@ def dbscan(points: DataFrame, eps_m: float = 300.0, min_samples: int = 2) -> Dat
     point within ``eps_m`` of a core joins the cluster of the smallest such
     core; other points are noise (``-1``). Returns ``point_id, label, is_core``.
 
-    Work is done on distinct locations (sites). Core sites sharing a fine
-    cell (see :func:`fine_cell`) are within ``eps_m`` of each other, so each
-    such cell is one node of the component graph and only links between
-    cells are kept: the graph shrinks from core pairs to cell pairs.
+    Work is done on distinct locations (sites) and on fine cells, in which all
+    sites are within ``eps_m`` of each other (see :func:`fine_cell`). A cell
+    with ``min_samples`` points makes all of them core without a distance
+    test; only sites of emptier cells look for their neighbours. Pairs of
+    sites are added up as they are found and never stored.
     """
     ensure_checkpoint_dir(points.sparkSession)
     sites = points.groupBy("lat", "lon").agg(
         F.min("point_id").alias("site"), F.count(F.lit(1)).alias("weight")
-    ).checkpoint()
-    other = sites.select(
-        F.col("site").alias("nb"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.col("weight").alias("nb_w")
-    )
-    pairs = pairs_within(sites.select("site", "lat", "lon"), other, eps_m).select("site", "nb", "nb_w").checkpoint()
-    density = pairs.groupBy("site").agg(F.sum("nb_w").alias("n_nb"))
-    core = (
-        density.where(F.col("n_nb") >= min_samples)
-        .join(sites.select("site", "lat", "lon"), "site")
-        .select("site", fine_cell("lat", "lon", eps_m).alias("fc"))
-        .checkpoint()
-    )
-    core_pairs = pairs.join(core, "site").join(core.select(F.col("site").alias("nb"), F.col("fc").alias("nb_fc")), "nb")
-    edges = core_pairs.where(F.col("fc") < F.col("nb_fc")).select(F.col("fc").alias("src"), F.col("nb_fc").alias("dst"))
-    roots = connected_components(edges)
-    cells = core.groupBy("fc").agg(F.min("site").alias("cell_min"))
-    cells = cells.join(roots.select(F.col("node").alias("fc"), "label"), "fc", "left").withColumn(
-        "root", F.coalesce("label", "fc")
-    )
-    labels = cells.groupBy("root").agg(F.min("cell_min").alias("cluster"))
-    cell_label = cells.join(labels, "root").select("fc", "cluster")
-    core_label = core.join(cell_label, "fc").select("site", F.col("cluster").alias("label"))
-    border = (
-        pairs.join(core.select("site"), "site", "left_anti")
-        .join(core_label.select(F.col("site").alias("nb"), F.col("label")), "nb")
-        .groupBy("site")
-        .agg(F.min(F.struct("nb", "label")).alias("_m"))
-        .select("site", F.col("_m.label").alias("label"))
-    )
-    site_label = core_label.select("site", "label", F.lit(True).alias("is_core")).unionByName(
-        border.select("site", "label", F.lit(False).alias("is_core"))
-    )
-    located = points.join(sites.select("lat", "lon", "site"), ["lat", "lon"])
-    out = located.join(site_label, "site", "left")
-    return out.select(
-        "point_id",
-        F.coalesce("label", F.lit(NOISE)).alias("label"),
-        F.coalesce("is_core", F.lit(False)).alias("is_core"),
-    )
+    ).withColumn("fc", fine_cell("lat", "lon", eps_m)).checkpoint()
+    full = sites.groupBy("fc").agg(F.sum("weight").alias("n")).where(F.col("n") >= min_samples)
+    others = sites.select(F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), F.col("weight").alias("nb_w"))
+    looking = sites.join(full, "fc", "left_anti").select("site", "lat", "lon")
+    dense = pairs_within(looking, others, eps_m).groupBy("site").agg(F.sum("nb_w").alias("n_nb"))
+    dense = dense.where(F.col("n_nb") >= min_samples).select("site")
+    core_sites = sites.join(full, "fc", "left_semi").select("site").unionByName(dense).withColumn("is_core", F.lit(True))
+    marked = sites.join(core_sites, "site", "left").withColumn("is_core", F.coalesce("is_core", F.lit(False))).checkpoint()
+
+    core = marked.where("is_core").select("site", "lat", "lon", "fc")
+    core_label = core.join(_cluster_cells(core, eps_m), "fc").select("site", "lat", "lon", "label").checkpoint()
+    near_core = core_label.select(F.col("site").alias("nb"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "label")
+    border = pairs_within(marked.where("not is_core").select("site", "lat", "lon"), near_core, eps_m)
+    border = border.groupBy("site").agg(F.min(F.struct("nb", "label")).alias("_m")).select("site", F.col("_m.label").alias("label"))
+    site_label = core_label.select("site", "label").unionByName(border)
+    located = points.join(marked.select("lat", "lon", "site", "is_core"), ["lat", "lon"])
+    return located.join(site_label, "site", "left").select("point_id", F.coalesce("label", F.lit(NOISE)).alias("label"), "is_core")
+
+
+def _cluster_cells(core: DataFrame, eps_m: float) -> DataFrame:
+    """``label``, the smallest core site of its cluster, for each fine cell ``fc`` of core sites.
+
+    Cells are linked where their first sites are near enough. That joins
+    nearly all that belong together; sites are compared only between cells
+    that are close, but still apart after that.
+    """
+    cells = core.groupBy("fc").agg(F.min(F.struct("site", "lat", "lon")).alias("first")).select("fc", "first.*").checkpoint()
+    other = cells.select(F.col("fc").alias("nb_fc"), F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    # Two near sites are at most a cell's diagonal, below 0.71 * eps, from the first sites of their cells.
+    close = pairs_within(cells.select("fc", "lat", "lon"), other, 2.42 * eps_m).where(F.col("fc") < F.col("nb_fc"))
+    close = close.select(F.col("fc").alias("src"), F.col("nb_fc").alias("dst"), (F.col("distance_m") <= eps_m).alias("linked")).checkpoint()
+    parts = connected_components(contracted(close.where("linked")))
+    part = cells.select("fc", "site").join(parts.withColumnRenamed("node", "fc"), "fc", "left")
+    part = part.select("fc", "site", F.coalesce("label", "fc").alias("part")).checkpoint()
+
+    a = part.select(F.col("fc").alias("src"), F.col("part").alias("part_a"))
+    b = part.select(F.col("fc").alias("dst"), F.col("part").alias("part_b"))
+    apart = close.where("not linked").select("src", "dst").join(a, "src").join(b, "dst").where("part_a != part_b")
+    first = core.select(F.col("fc").alias("src"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
+    second = core.select(F.col("fc").alias("dst"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
+    near = haversine_m("lat_a", "lon_a", "lat_b", "lon_b") <= eps_m
+    bridges = apart.join(first, "src").join(second, "dst").where(near)
+    joined = connected_components(bridges.select(F.col("part_a").alias("src"), F.col("part_b").alias("dst")))
+    whole = part.join(joined.withColumnRenamed("node", "part"), "part", "left").withColumn("root", F.coalesce("label", "part"))
+    clusters = whole.groupBy("root").agg(F.min("site").alias("label"))
+    return whole.select("fc", "root").join(clusters, "root").select("fc", "label")
 
 
 def cluster_summary(labels: DataFrame) -> DataFrame:

@@ -7,10 +7,39 @@ lineage stays short and a lost executor costs one round at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.session import ensure_checkpoint_dir
+from chargegrid.session import ensure_checkpoint_dir, ship_package
+
+
+def contracted(edges: DataFrame) -> DataFrame:
+    """Fewer edges that connect the same nodes; ``src`` and ``dst`` are longs.
+
+    A few thousand edges at a time become stars. Edges that lie together in
+    the table should be near each other in the graph: then little is left for
+    :func:`connected_components`, which takes all edges at once.
+    """
+
+    def stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate([batch["src"].to_numpy(), batch["dst"].to_numpy()]), return_inverse=True)
+            a, b = ends[: batch.num_rows], ends[batch.num_rows :]
+            root = np.arange(len(nodes))
+            while (apart := root[a] != root[b]).any():
+                low, high = np.minimum(root[a], root[b])[apart], np.maximum(root[a], root[b])[apart]
+                np.minimum.at(root, high, low)
+                while (root[root] != root).any():
+                    root = root[root]
+            leaves = np.flatnonzero(root != np.arange(len(nodes)))
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[root[leaves]]), pa.array(nodes[leaves])], ["src", "dst"])
+
+    ship_package(edges.sparkSession)
+    return edges.select("src", "dst").mapInArrow(stars, "src long, dst long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
