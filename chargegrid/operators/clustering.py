@@ -87,7 +87,9 @@ def _cluster_cells(core: DataFrame, eps_m: float) -> DataFrame:
     # Two near sites are at most a cell's diagonal, below 0.71 * eps, from the first sites of their cells.
     close = pairs_within(cells.select("fc", "lat", "lon"), other, 2.42 * eps_m).where(F.col("fc") < F.col("nb_fc"))
     close = close.select(F.col("fc").alias("src"), F.col("nb_fc").alias("dst"), (F.col("distance_m") <= eps_m).alias("linked")).checkpoint()
-    parts = connected_components(contracted(close.where("linked")))
+    # Once where they lie, once more with what is left brought together: a city is a few stars by then.
+    links = contracted(contracted(close.where("linked")).repartition("src"))
+    parts = connected_components(links)
     part = cells.select("fc", "site").join(parts.withColumnRenamed("node", "fc"), "fc", "left")
     part = part.select("fc", "site", F.coalesce("label", "fc").alias("part")).checkpoint()
 
