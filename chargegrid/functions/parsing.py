@@ -17,6 +17,9 @@ DISTRICT_CODE_PATTERN = r"^751(0[1-9]|1[0-9]|20)\z"
 # A date and time with its offset, as the status logs write it.
 INSTANT_PATTERN = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}([.]\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)\s*\z"
 
+# Characters that may surround a value in the feeds.
+WHITE_SPACE = " \t\n\r\x0b\x0c\xa0"
+
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
@@ -60,7 +63,7 @@ def commune_code(district: Column | str) -> Column:
 
 def _number(text: Column) -> Column:
     """A number in decimal text; words such as ``Infinity`` and suffixes such as ``48.8d`` are NULL."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(T.DoubleType()))
 
 

@@ -103,12 +103,13 @@ def status_window(log: DataFrame, as_of: dt.datetime, minutes: int = 2) -> DataF
 
     A range of the time's text, a day wider on each side because
     offsets differ, reaches the scan and skips files and row groups of other
-    days; the exact test on instants follows.
+    days; the exact test on instants follows. Texts that begin with white
+    space sort before all digits and are read as well.
     """
     start, end = lagged_window(as_of, minutes)
     day = dt.timedelta(days=1)
     text = F.col("last_updated")
-    near = (text >= str((start - day).date())) & (text < str((end + 2 * day).date()))
+    near = ((text >= str((start - day).date())) & (text < str((end + 2 * day).date()))) | (text < "0")
     rows = city_log_instants(log.where(near))
     return rows.where(F.col("snapshot_at").between(F.lit(start), F.lit(end))).select(
         "id_pdc", "statut_pdc", "last_updated", "snapshot_at"

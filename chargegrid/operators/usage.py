@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from chargegrid.functions import district_from_address, round_half_even
 from chargegrid.functions import power_class as power_class_of
 from chargegrid.functions.labels import OCCUPIED
+from chargegrid.functions.parsing import WHITE_SPACE
 from chargegrid.operators.forecast import growth_factors
 from chargegrid.operators.status import city_log_instants, distinct_reports, lagged_window, point_districts
 from chargegrid.session import ensure_checkpoint_dir
 
 CITY_TIME_ZONE = "Europe/Paris"
+IN_SERVICE, OUT_OF_SERVICE = "en_service", "hors_service"
 
 
 def poll_national_status(log: DataFrame, as_of: dt.datetime, minutes: int = 5) -> DataFrame:
@@ -89,6 +91,64 @@ def station_utilisation(log: DataFrame, sessions: DataFrame, stations: DataFrame
     )
 
 
+def operator_reliability(log: DataFrame, stations: DataFrame) -> DataFrame:
+    """Time that each operator's points were out of service, and how often they failed.
+
+    ``log`` is the national status log: a state holds until the point's next
+    report, the newest one until the log's last time; of reports at one
+    instant the greatest state counts. An outage is an unbroken run of
+    ``hors_service``. A point's operator is that of its newest station row.
+
+    Reports are ordered within a point and day. Only one row per point and day
+    is ordered over the whole log, so a point that reports all the time is
+    spread over as many tasks as it has days.
+    """
+    reports = log.where("horodatage is not null").groupBy("id_pdc_itinerance", "horodatage").agg(F.max("etat_pdc").alias("state"))
+    day = F.floor(F.unix_seconds("horodatage") / 86400)
+    at = F.unix_micros("horodatage")
+    reports = reports.select(F.col("id_pdc_itinerance").alias("id"), day.alias("day"), at.alias("at"), "state")
+    in_day = Window.partitionBy("id", "day").orderBy("at")
+    out = F.col("state") == OUT_OF_SERVICE
+    known = F.col("state").isin(OUT_OF_SERVICE, IN_SERVICE)
+    held = F.coalesce(F.lead("at").over(in_day) - F.col("at"), F.lit(0))
+    begins = out & (F.lag("state").over(in_day) != OUT_OF_SERVICE)
+    marked = reports.select("*", held.alias("held"), F.coalesce(begins, F.lit(False)).alias("begins"))
+    days = marked.groupBy("id", "day").agg(
+        F.sum(F.when(out, F.col("held")).otherwise(0)).alias("out"),
+        F.sum(F.when(known, F.col("held")).otherwise(0)).alias("known"),
+        F.count_if("begins").alias("outages"),
+        F.min(F.struct("at", "state")).alias("first"),
+        F.max(F.struct("at", "state")).alias("last"),
+    )
+    over_days = Window.partitionBy("id").orderBy("day")
+    end = log.select(F.unix_micros(F.max("horodatage"))).scalar()
+    days = days.select(
+        "*",
+        (F.coalesce(F.lead("first.at").over(over_days), end) - F.col("last.at")).alias("after"),
+        F.coalesce(F.lag("last.state").over(over_days), F.lit("")).alias("before"),
+    )
+    last_out = F.col("last.state") == OUT_OF_SERVICE
+    last_known = F.col("last.state").isin(OUT_OF_SERVICE, IN_SERVICE)
+    fails = (F.col("first.state") == OUT_OF_SERVICE) & (F.col("before") != OUT_OF_SERVICE)
+    points = days.groupBy("id").agg(
+        F.sum(F.col("out") + F.when(last_out, F.col("after")).otherwise(0)).alias("out"),
+        F.sum(F.col("known") + F.when(last_known, F.col("after")).otherwise(0)).alias("known"),
+        F.sum(F.col("outages") + fails.cast("long")).alias("outages"),
+    )
+    newest = F.struct((-F.unix_date("date_maj")).alias("age"), F.col("nom_operateur").isNull().alias("unnamed"), "nom_operateur")
+    owners = stations.where("id_pdc_itinerance is not null").groupBy(F.col("id_pdc_itinerance").alias("id")).agg(
+        F.min(newest)["nom_operateur"].alias("operator")
+    )
+    hours = {name: F.sum(name) / F.lit(3_600_000_000) for name in ("out", "known")}
+    return points.join(owners, "id", "left").groupBy("operator").agg(
+        F.count(F.lit(1)).alias("points"),
+        hours["out"].alias("out_h"),
+        hours["known"].alias("known_h"),
+        F.try_divide(F.sum("out"), F.sum("known")).alias("out_share"),
+        F.sum("outages").alias("outages"),
+    )
+
+
 def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
     """Add ``rank``, the place from 1 in the given total order.
 
@@ -107,7 +167,7 @@ def with_rank(rows: DataFrame, *order: Column) -> DataFrame:
 
 def service_date(text: str) -> Column:
     """Date written as ``YYYY-MM-DD``, also with a time behind it, or as ``DD/MM/YYYY``."""
-    trimmed = F.trim(text)
+    trimmed = F.btrim(F.col(text), F.lit(WHITE_SPACE))
     iso = F.when(trimmed.rlike(r"^\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}.*)?\z"), F.substring(trimmed, 1, 10))
     day_first = F.when(trimmed.rlike(r"^\d{2}/\d{2}/\d{4}\z"), F.regexp_replace(trimmed, r"^(..)/(..)/(....)$", "$3-$2-$1"))
     return F.coalesce(iso, day_first).try_cast("date")
@@ -144,18 +204,19 @@ def scenario_backtest(evolution: DataFrame) -> DataFrame:
             for name, years, factor in growth_factors()
         ]
     )
-    later = F.make_date(F.year("date_arrete") + F.col("horizon_years"), F.month("date_arrete"), F.dayofmonth("date_arrete"))
-    known = evolution.where(F.date_format("date_arrete", "MM-dd") != "02-29")
-    forecasts = known.select("district", "date_arrete", "nb_ve", F.inline(grid)).select(
+    # Year and day, not a date: 29 February has no other year's date in most years.
+    day = F.date_format("date_arrete", "MM-dd").alias("day")
+    forecasts = evolution.select("district", "date_arrete", "nb_ve", F.inline(grid)).select(
         "district",
         "scenario",
         "horizon_years",
-        later.alias("date_arrete"),
+        (F.year("date_arrete") + F.col("horizon_years")).alias("year"),
+        day,
         F.floor(F.col("nb_ve").cast("double") * F.col("factor")).alias("forecast"),
     )
-    actual = evolution.where("nb_ve != 0").select("district", "date_arrete", F.col("nb_ve").alias("actual"))
+    actual = evolution.where("nb_ve != 0").select("district", F.year("date_arrete").alias("year"), day, F.col("nb_ve").alias("actual"))
     error = (F.col("forecast") - F.col("actual")) / F.col("actual") * 100
-    return forecasts.join(actual, ["district", "date_arrete"]).groupBy("district", "scenario", "horizon_years").agg(
+    return forecasts.join(actual, ["district", "year", "day"]).groupBy("district", "scenario", "horizon_years").agg(
         F.count(F.lit(1)).alias("pairs"),
         F.avg(error).alias("mean_error_pct"),
         F.avg(F.abs(error)).alias("mean_abs_error_pct"),

@@ -58,21 +58,24 @@ def evaluate_clusterings(
 ) -> DataFrame:
     """Cluster under each preset, record one metrics row per run, apply the champion rule.
 
-    Versions and promotion follow the landed run history, so a rerun gives
-    the same rows. The new runs are appended to the stored run history
-    (``cluster_runs``, seeded from the landed one) and the champion per model
-    is stored as ``champions``.
+    Runs are numbered after the stored run history (``cluster_runs``, which
+    begins as the landed one) and appended to it; the champion per model is
+    stored as ``champions``. Evaluating the same points with the same settings
+    again replaces that evaluation's rows, so a rerun gives the same result.
     """
-    t = c.tables(spark, data_dir)
-    store = c.store(spark, store_dir)
-    landed = t.cluster_runs()
-    new = cl.evaluate_presets(_points(spark, data_dir), landed, presets, started_at=started_at)
-    new = store.write("cluster_run_batch", new).frame
-    history = store.read("cluster_runs") or landed
-    # A repeated evaluation replaces its own runs instead of recording them twice.
-    earlier = history.join(new.select("run_id"), "run_id", "left_anti")
-    appended = earlier.unionByName(new.drop("promoted"), allowMissingColumns=True)
-    runs = store.write("cluster_runs", appended).frame
+    landed = c.tables(spark, data_dir).cluster_runs()
+    store = c.store(spark, store_dir, data_dir)
+    points = _points(spark, data_dir)
+    history = store.read("cluster_runs")
+    if history is None:
+        history = landed
+    else:
+        settings = spark.createDataFrame([tuple(preset) for preset in presets], "model string, eps_m double, min_samples int")
+        again = history.join(landed.select("run_id"), "run_id", "left_anti").where(F.col("n_points") == points.count())
+        again = again.join(settings, ["model", "eps_m", "min_samples"], "left_semi").select("run_id")
+        history = history.join(again, "run_id", "left_anti")
+    new = store.write("cluster_run_batch", cl.evaluate_presets(points, history, presets, started_at=started_at)).frame
+    runs = store.write("cluster_runs", history.unionByName(new.drop("promoted"), allowMissingColumns=True)).frame
     champions = cl.champion_runs(runs).where("is_current").join(runs.select("run_id", "eps_m", "min_samples"), "run_id")
     store.write("champions", champions)
     return new.select(

@@ -17,7 +17,7 @@ from chargegrid.plans.sql_common import ENERGY, FEEDS, PRESSURE, PROJECTION, VEH
 
 def load_vehicle_stock(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The districts' vehicle series; stored as ``vehicles``."""
-    return c.store(spark, store_dir).write("vehicles", c.vehicles(c.tables(spark, data_dir))).frame
+    return c.store(spark, store_dir, data_dir).write("vehicles", c.vehicles(c.tables(spark, data_dir))).frame
 
 
 def latest_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def supply_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_pressure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """EVs per charge point by district, most pressured first; stored as ``pressure``."""
-    return c.store(spark, store_dir).write("pressure", c.pressure(c.tables(spark, data_dir))).frame
+    return c.store(spark, store_dir, data_dir).write("pressure", c.pressure(c.tables(spark, data_dir))).frame
 
 
 def fleet_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def availability_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_population(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """District population with adult share; stored as ``population``."""
-    return c.store(spark, store_dir).write("population", c.population(c.tables(spark, data_dir))).frame
+    return c.store(spark, store_dir, data_dir).write("population", c.population(c.tables(spark, data_dir))).frame
 
 
 def load_energy(spark: SparkSession, data_dir: str, year: int = 2022, store_dir: str | None = None) -> DataFrame:
     """Flattened energy results of the city for ``year``; stored as ``energy``."""
-    return c.store(spark, store_dir).write("energy", c.energy(c.tables(spark, data_dir), year)).frame
+    return c.store(spark, store_dir, data_dir).write("energy", c.energy(c.tables(spark, data_dir), year)).frame
 
 
 def energy_by_district(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
@@ -106,13 +106,13 @@ def _projection(t) -> DataFrame:
 def deficit_projection(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """District x scenario x horizon deficit forecast; stored as ``projections``."""
     proj = _projection(c.tables(spark, data_dir))
-    return c.store(spark, store_dir).write("projections", proj).frame
+    return c.store(spark, store_dir, data_dir).write("projections", proj).frame
 
 
 def deficit_totals(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """City-wide deficit per scenario and horizon; stored as ``projection_totals``."""
     totals = fc.deficit_totals(_projection(c.tables(spark, data_dir)))
-    return c.store(spark, store_dir).write("projection_totals", totals).frame
+    return c.store(spark, store_dir, data_dir).write("projection_totals", totals).frame
 
 
 def deficit_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,13 +14,14 @@ from chargegrid.operators import inventory as inv
 from chargegrid.plans import common as c
 from chargegrid.plans.sql_common import FEEDS as _FEEDS
 from chargegrid.plans.sql_common import after_comma, before_comma, district_of_address, number, with_ctes
-from chargegrid.schemas import POINT_COLUMNS
+from chargegrid.schemas import POINT_COLUMNS, RAW_SCHEMAS
+from chargegrid.sources.feeds import scan_csv_feed
 
 
 def ingest_city_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Harmonised city points (13 columns) with their newest status; stored as ``city_points``."""
     t = c.tables(spark, data_dir)
-    return c.store(spark, store_dir).write("city_points", c.city_points(t)).frame
+    return c.store(spark, store_dir, data_dir).write("city_points", c.city_points(t)).frame
 
 
 def ingest_national_feed(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def ingest_national_feed(spark: SparkSession, data_dir: str, store_dir: str | No
     result has the 13 harmonised columns.
     """
     t = c.tables(spark, data_dir)
-    stored = c.store(spark, store_dir).write("national_points", c.national_points(t)).frame
+    stored = c.store(spark, store_dir, data_dir).write("national_points", c.national_points(t)).frame
     return stored.select(*POINT_COLUMNS)
 
 
@@ -40,7 +41,7 @@ def build_inventory(spark: SparkSession, data_dir: str, store_dir: str | None =
     An empty result leaves the previous stored inventory in place.
     """
     t = c.tables(spark, data_dir)
-    return c.store(spark, store_dir).write("points", c.inventory(t)).frame
+    return c.store(spark, store_dir, data_dir).write("points", c.inventory(t)).frame
 
 
 def dedupe_by_source_priority(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +192,34 @@ def approx_power_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1
     )
 
 
+def read_csv_feeds(spark: SparkSession, city_path: str, national_path: str) -> DataFrame:
+    """Both charge-point feeds as published in CSV files, in one table of common columns.
+
+    Columns are found by their header names, in any order. Returns one row per
+    row of the files, with ``feed`` (``city`` or ``national``) and the text of
+    the ``coordinates``, which the feeds write in different orders.
+    """
+    parts = []
+    for feed, path, coordinates in (("city", city_path, "coordonneesxy"), ("national", national_path, "coordonneesXY")):
+        rows = scan_csv_feed(spark, path, feed, RAW_SCHEMAS[f"{feed}_stations"])
+        parts.append(
+            rows.select(
+                F.lit(feed).alias("feed"),
+                "id_pdc_itinerance",
+                "id_station_itinerance",
+                "nom_station",
+                "nom_amenageur",
+                "nom_operateur",
+                "puissance_nominale",
+                "date_mise_en_service",
+                "adresse_station",
+                F.col(coordinates).alias("coordinates"),
+                "nbre_pdc",
+            )
+        )
+    return parts[0].unionByName(parts[1])
+
+
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
 
 _POINT_COLS = (

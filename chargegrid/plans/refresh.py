@@ -39,7 +39,7 @@ def refresh_all(
     follow.
     """
     t = c.tables(spark, data_dir)
-    store = c.store(spark, store_dir)
+    store = c.store(spark, store_dir, data_dir)
     counts: list[tuple[str, int]] = []
 
     def put(name: str, df: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def export_csv_tables(spark: SparkSession, data_dir: str, store_dir: str | None
     Returns one row per published table with its folder and row count.
     """
     t = c.tables(spark, data_dir)
-    store = c.store(spark, store_dir)
+    store = c.store(spark, store_dir, data_dir)
     builders = {
         "points": lambda: c.inventory(t),
         "pressure": lambda: c.pressure(t),
@@ -112,29 +112,23 @@ def read_feed_with_fallback(
 # Default ad hoc question: districts ranked by pressure with their availability.
 DEFAULT_ADHOC_SQL = """
 SELECT p.district, p.nb_ve, p.nb_pdc, p.pression, a.available, a.occupied, a.rate
-FROM pressure p LEFT JOIN availability a ON p.district = a.district
+FROM {pressure} p LEFT JOIN {availability} a ON p.district = a.district
 ORDER BY p.pression DESC NULLS LAST, p.district
 """
 
 
-def sql_query(spark: SparkSession, sql: str, views: dict[str, DataFrame]) -> DataFrame:
-    """Run SQL over the given tables, each registered as a temporary view."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
-
-
 def adhoc_sql(
     spark: SparkSession, data_dir: str, sql: str = DEFAULT_ADHOC_SQL, store_dir: str | None = None
 ) -> DataFrame:
     """Analysts' SQL over the stored tables points, vehicles, pressure, energy and population.
 
-    ``store_dir`` names the store to query. A table that it does not have, or
-    every table if no store is named, is computed from the landed feeds.
-    ``availability`` is derived from the points.
+    The SQL names a table in braces, such as ``{points}``; views of the
+    session with the same names are left alone. A table that the store does
+    not have yet is computed from the landed feeds. ``{availability}`` is
+    derived from the points.
     """
     t = c.tables(spark, data_dir)
-    store = c.store(spark, store_dir) if store_dir else None
+    store = c.store(spark, store_dir, data_dir)
     builders = {
         "points": c.inventory,
         "vehicles": c.vehicles,
@@ -142,12 +136,12 @@ def adhoc_sql(
         "energy": c.energy,
         "population": c.population,
     }
-    views = {}
+    tables = {}
     for name, build in builders.items():
-        stored = store.read(name) if store else None
-        views[name] = build(t) if stored is None else stored
-    views["availability"] = metrics.availability_by_district(inv.normalise_status(views["points"]))
-    return sql_query(spark, sql, views)
+        stored = store.read(name)
+        tables[name] = build(t) if stored is None else stored
+    tables["availability"] = metrics.availability_by_district(inv.normalise_status(tables["points"]))
+    return spark.sql(sql, **tables)
 
 
 def upsert_points(
@@ -162,7 +156,7 @@ def upsert_points(
     target = inv.dedupe_by_source_priority(c.national_points(t))
     batch = c.inventory(t)
     merged = inv.upsert_points(target, batch, now)
-    return c.store(spark, store_dir).write("points_upserted", merged).frame
+    return c.store(spark, store_dir, data_dir).write("points_upserted", merged).frame
 
 
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargegrid.operators import metrics
 from chargegrid.operators import siting as si
 from chargegrid.operators import spatial as sp
+from chargegrid.operators.forecast import deficit_projection
 from chargegrid.plans import common as c
 from chargegrid.plans.sql_common import FEEDS, PRESSURE, SITING, VEHICLES, clustering_ctes, haversine_sql, with_ctes
 from chargegrid.sources import RawTables
@@ -124,6 +125,22 @@ def recommend_sites(
     )
 
 
+def candidate_sites_by_scenario(
+    spark: SparkSession, data_dir: str, scenario: str = "central", horizon: int = 3, weight: float = si.DEFAULT_WEIGHT
+) -> DataFrame:
+    """Candidate sites scored for the demand that a growth scenario projects instead of today's."""
+    t = c.tables(spark, data_dir)
+    points = c.materialised_places(t)
+    pressure = metrics.district_pressure(points, c.vehicles(t)).checkpoint()
+    projection = deficit_projection(pressure).where((F.col("scenario") == scenario) & (F.col("horizon_years") == horizon))
+    return si.scenario_score(si.candidate_sites(_distances(spark, t, points), pressure).checkpoint(), projection, weight)
+
+
+def installation_plan(spark: SparkSession, data_dir: str, reach_m: float = si.DEFAULT_EPS_M) -> DataFrame:
+    """In which order to build new sites, each for places that the earlier ones leave in a gap."""
+    return si.installation_plan(si.priority_score(_candidates(spark, c.tables(spark, data_dir))), reach_m)
+
+
 # Reference SQL (DuckDB, landed tables as views) stating what each job returns.
 _SITING = with_ctes(FEEDS, VEHICLES, PRESSURE, SITING)
 

@@ -103,7 +103,7 @@ def status_log_quality(spark: SparkSession, data_dir: str, store_dir: str | None
             "reason",
         )
     )
-    c.store(spark, store_dir).write("status_quarantine", quarantine)
+    c.store(spark, store_dir, data_dir).write("status_quarantine", quarantine)
     return city_report.unionByName(nat_report)
 
 

@@ -32,7 +32,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str, store_dir: str | No
     Progress is checkpointed under the store; a rerun resumes where the
     last run stopped and gives the same table.
     """
-    store = c.store(spark, store_dir)
+    store = c.store(spark, store_dir, data_dir)
     checkpoint = ss.stream_dir(store, "latest_status", data_dir)
     table = "stream_latest_status/" + checkpoint.rsplit("-", 1)[1]
     ss.run_latest_status(_stream(spark, data_dir), store, checkpoint, table)
@@ -43,7 +43,7 @@ def stream_latest_status(spark: SparkSession, data_dir: str, store_dir: str | No
 
 
 def _refreshed(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
-    store = c.store(spark, store_dir)
+    store = c.store(spark, store_dir, data_dir)
     checkpoint = ss.stream_dir(store, "refresh_points", data_dir)
     table = "points_live/" + checkpoint.rsplit("-", 1)[1]
     if not store.exists(table):

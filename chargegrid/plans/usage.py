@@ -41,6 +41,12 @@ def station_utilisation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return us.with_rank(used, F.col("utilisation").desc_nulls_last(), F.col("station_id").asc())
 
 
+def operator_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long and how often each operator's charge points were out of service."""
+    t = c.tables(spark, data_dir)
+    return us.operator_reliability(t.national_status(), t.national_stations())
+
+
 def pressure_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """EVs per charge point by district and quarter."""
     t = c.tables(spark, data_dir)
@@ -62,7 +68,7 @@ def filter_district_tables(
     district the number of rows and the pressure, inhabitants or MWh.
     """
     t = c.tables(spark, data_dir)
-    store = c.store(spark, store_dir)
+    store = c.store(spark, store_dir, data_dir)
     chosen = F.col("district").isin(list(districts))
     tables = {
         "pressure": (c.pressure(t), F.max("pression")),
@@ -71,7 +77,7 @@ def filter_district_tables(
     }
     parts = []
     for name, (table, value) in tables.items():
-        kept = store.write(f"selected_{name}", table.where(chosen)).frame
+        kept = store.write(f"selected_{name}", table.where(chosen), skip_empty=False).frame
         parts.append(
             kept.groupBy("district")
             .agg(F.count(F.lit(1)).alias("rows"), value.alias("value"))

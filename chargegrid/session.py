@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import shutil
 import tempfile
 from pathlib import Path
@@ -79,6 +80,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(app)
 
 
-def default_store(spark: SparkSession) -> str:
-    """Where stored tables go when the caller names no folder."""
-    return _join(spark.conf.get("spark.sql.warehouse.dir"), "chargegrid")
+def default_store(spark: SparkSession, data_dir: str) -> str:
+    """Where tables made from ``data_dir`` are stored when the caller names no folder.
+
+    Each data folder has its own place, so two data sets never mix.
+    """
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return _join(spark.conf.get("spark.sql.warehouse.dir"), f"chargegrid/{source}")

@@ -15,8 +15,15 @@ from chargegrid.schemas import ENERGY_RESULT
 CSV_SEPARATORS = {"city": ";", "city_status": ";", "vehicles": ";", "national": ",", "national_status": ",", "population": ","}
 
 # How CSV files are written and read, so that quotes, separators and newlines
-# in a value come back as they were.
-CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "multiLine": True}
+# and outer white space in a value come back as they were.
+CSV_OPTIONS = {
+    "header": True,
+    "quote": '"',
+    "escape": '"',
+    "multiLine": True,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Time columns renamed to ``snapshot_at`` on read.
 SNAPSHOT_COLUMNS = ("last_updated", "horodatage")
@@ -29,14 +36,15 @@ def scan_csv_feed(spark: SparkSession, path: str, feed: str, schema: T.StructTyp
     lacks is NULL. They are read as text and cast with ``try_cast``, so one
     bad value becomes NULL instead of failing the job. Quoted fields may hold
     newlines (``multiLine``), which makes each file one task: convert large
-    feeds to Parquet once. A leading UTF-8 byte-order mark is accepted.
+    feeds to Parquet once. A leading UTF-8 byte-order mark is accepted, and
+    empty text is NULL.
     """
     sep = CSV_SEPARATORS.get(feed, ",")
     raw = spark.read.options(**CSV_OPTIONS, sep=sep, encoding="UTF-8").csv(path)
     named = {name.strip("﻿ "): raw[f"`{name}`"] for name in raw.columns}
     cols = []
     for f in schema.fields:
-        c = named.get(f.name, F.lit(None).cast("string"))
+        c = F.nullif(named.get(f.name, F.lit(None).cast("string")), F.lit(""))
         if not isinstance(f.dataType, T.StringType):
             c = c.try_cast(f.dataType)
         name = "snapshot_at" if f.name in SNAPSHOT_COLUMNS else f.name
@@ -117,6 +125,6 @@ def read_with_fallback(
     raise FileNotFoundError(f"none of {list(candidates)} exists")
 
 
-def sink_csv(df: DataFrame, path: str) -> None:
-    """Publish a table as CSV files with a header row into a new folder."""
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+def sink_csv(df: DataFrame, path: str, feed: str = "") -> None:
+    """Publish a table as CSV files with a header row into a new folder, separated as ``feed`` is."""
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, sep=CSV_SEPARATORS.get(feed, ",")).csv(path)

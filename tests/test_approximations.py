@@ -87,3 +87,8 @@ def test_fallback_and_export_report_paths(spark, sf0001, store_dir, tmp_path):
     points = spark.read.option("header", True).csv(exported["points"].path)
     assert points.count() == exported["points"].row_count == c.inventory(c.tables(spark, sf0001)).count()
     assert "point_id" in points.columns
+
+
+def test_status_window_reads_times_with_a_leading_space(spark):
+    log = spark.createDataFrame([("P*1", "Disponible", " 2026-03-10T08:59:00Z")], "id_pdc string, statut_pdc string, last_updated string")
+    assert st.status_window(log, dt.datetime(2026, 3, 10, 11, 0, tzinfo=dt.timezone.utc)).count() == 1

@@ -96,3 +96,13 @@ def test_evaluate_clusterings_versions_and_summary(spark, sf0001, store_dir):
         assert r.version == top.get(r.model, 0) + 1
     first = by_model["dbscan_paris"]
     assert (first.n_points, first.clusters, first.noise_points) == (summary.n_points, summary.clusters, summary.noise_points)
+
+
+def test_evaluations_with_other_settings_are_all_kept(spark, sf0001, store_dir):
+    landed = c.tables(spark, sf0001).cluster_runs()
+    one, two = (("dbscan_paris", 300.0, 2),), (("dbscan_paris", 500.0, 2),)
+    for presets in (one, two, two):
+        clustering.evaluate_clusterings(spark, sf0001, store_dir=store_dir, presets=presets)
+    runs = c.store(spark, store_dir, sf0001).read("cluster_runs").join(landed, "run_id", "left_anti").orderBy("run_id").collect()
+    assert [r.eps_m for r in runs] == [300.0, 500.0]
+    assert runs[1].version == runs[0].version + 1

@@ -92,3 +92,9 @@ def test_instants(spark):
     )
     got = [r.t for r in df.select(F.unix_seconds(fx.parse_instant("s")).alias("t")).collect()]
     assert got[0] == got[1] and got[2:] == [None, None, None]
+
+
+def test_white_space_around_coordinates_is_ignored(spark):
+    df = spark.createDataFrame([("\t48.8 ,\xa02.3\n", "[\t2.3 , 48.8\r\n]")], "a string, b string")
+    row = df.select(*fx.parse_lat_lon("a"), *fx.parse_lon_lat_bracketed("b")).first()
+    assert tuple(row) == (48.8, 2.3, 48.8, 2.3)

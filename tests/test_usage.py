@@ -109,3 +109,42 @@ def test_jobs_without_statuses_do_not_read_the_logs(spark, sf0001):
     for frame in (c.places(c.tables(spark, sf0001)), districts.supply_by_district(spark, sf0001), districts.deficit_pivot(spark, sf0001)):
         plan = frame._jdf.queryExecution().optimizedPlan().toString()
         assert "statut_pdc" not in plan and "occupation_pdc" not in plan
+
+
+def test_operator_reliability(spark):
+    rows = [
+        ("A", "en_service", "2026-03-02 10:00:00"),
+        ("A", "hors_service", "2026-03-02 22:00:00"),
+        ("A", "hors_service", "2026-03-02 22:00:00"),
+        ("A", "en_service", "2026-03-02 22:00:00"),  # of two states at one time the greater counts
+        ("A", "hors_service", "2026-03-03 04:00:00"),  # the same outage, over midnight
+        ("A", "en_service", "2026-03-03 06:00:00"),
+        ("A", "inconnu", "2026-03-03 07:00:00"),
+        ("A", "hors_service", "2026-03-05 07:00:00"),
+        ("B", "hors_service", "2026-03-05 09:00:00"),
+        ("B", "inconnu", None),
+        ("C", "inconnu", "2026-03-05 08:00:00"),
+    ]
+    log = spark.createDataFrame(rows, "id_pdc_itinerance string, etat_pdc string, horodatage string")
+    log = log.withColumn("horodatage", F.col("horodatage").cast("timestamp"))
+    stations = spark.createDataFrame(
+        [("A", "old", "2020-01-01"), ("A", None, "2021-01-01"), ("A", "x", "2021-01-01"), ("A", "y", "2021-01-01"), ("C", "x", "2020-01-01")],
+        "id_pdc_itinerance string, nom_operateur string, date_maj string",
+    ).withColumn("date_maj", F.col("date_maj").cast("date"))
+    got = {r.operator: tuple(r)[1:] for r in us.operator_reliability(log.unionByName(log), stations).collect()}
+    # A: 8 h out from 22:00 to 06:00, 2 h at the end; 12 h and 1 h in service.
+    assert got == {"x": (2, 10.0, 23.0, 10 / 23, 2), None: (1, 0.0, 0.0, None, 1)}
+
+
+def test_leap_days_and_white_space_count(spark):
+    days = spark.createDataFrame([(1, "2020-02-29", 100), (1, "2024-02-29", 146)], "district int, date_arrete string, nb_ve long")
+    found = us.scenario_backtest(days.withColumn("date_arrete", F.col("date_arrete").cast("date"))).collect()
+    assert {(r.horizon_years, r.pairs) for r in found} == {(4, 1)}
+    dates = spark.createDataFrame([("\t2020-01-02\n",), ("\u00a003/02/2020 ",)], "d string").select(us.service_date("d").cast("string"))
+    assert [r[0] for r in dates.collect()] == ["2020-01-02", "2020-02-03"]
+
+
+def test_an_empty_choice_of_districts_is_stored(spark, sf0001, store_dir):
+    assert usage.filter_district_tables(spark, sf0001, [1, 2], store_dir).count() > 0
+    assert usage.filter_district_tables(spark, sf0001, [], store_dir).count() == 0
+    assert c.store(spark, store_dir, sf0001).read("selected_pressure").count() == 0
