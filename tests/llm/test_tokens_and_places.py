@@ -19,7 +19,7 @@ from tests.llm.samples import ODD_TEXTS, documents, sentence
 def texts() -> list:
     rng = random.Random(3)
     plain = [sentence(rng, rng.choice([3, 40, 400]), rng.choice(["en", "fr"])) for _ in range(150)]
-    odd = ["don't we'll 12.5 x... (a.b), ß. ΑΣ. ΑΣ ǅ é a\x1cb\xa0c", "漢字。 <|endoftext|> ﬁ K"]
+    odd = ["don't we'll 12.5 x... (a.b), ß. ΑΣ. ΑΣ ǅ é a\x1cb\xa0c", "漢字。 <|endoftext|> ﬁ K", "A <|ENDOFTEXT|> <|StartOfText|>b<|startoftext|>"]
     return [*ODD_TEXTS, *odd, *plain, " ".join(plain)]
 
 
