@@ -179,12 +179,12 @@ def energy_population_pressure(energy: DataFrame, population: DataFrame, pressur
     """Each energy row with its district's population and pressure.
 
     Use per inhabitant (2 dp) and sites per thousand inhabitants (1 dp) round
-    half away from zero. Population and pressure are district tables (at most
-    20 rows each) and are broadcast.
+    half away from zero. Pressure has at most 20 rows and is broadcast;
+    population may repeat a district's rows, so its join is left to Spark.
     """
     pop = population.select("district", "pop_total")
     pres = pressure.select("district", "nb_pdc", "pression")
-    joined = energy.join(F.broadcast(pop), "district", "left").join(F.broadcast(pres), "district", "left")
+    joined = energy.join(pop, "district", "left").join(F.broadcast(pres), "district", "left")
     return joined.select(
         "code_iris",
         "district",

@@ -31,16 +31,6 @@ def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return sp.load_zones(c.tables(spark, data_dir).district_zones())
 
 
-def candidate_grid(spark: SparkSession, data_dir: str, step: float = sp.GRID_STEP) -> DataFrame:
-    """The candidate lattice over the city's bounding box.
-
-    The zones are read as the grid job reads them; the lattice itself
-    depends only on the box and the step.
-    """
-    c.tables(spark, data_dir).district_zones()
-    return sp.candidate_grid(spark, step=step)
-
-
 def point_in_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lattice points with the district zone that strictly contains them."""
     return _grid_in_zone(spark, c.tables(spark, data_dir))
@@ -174,15 +164,4 @@ SELECT (SELECT count(*) FROM candidates) AS n_candidates,
 SELECT rank, lat, lon, district, distance_m, pression, coverage, demand, score FROM ranked_sites WHERE rank <= 100""",
     "radius_neighbours": with_ctes(FEEDS, clustering_ctes(300.0, 2))
     + "SELECT a AS point_a, b AS point_b, round_even(d * 100.0, 0) / 100.0 AS distance_m FROM pairs",
-    "candidate_grid": """
-WITH p AS (
-  SELECT CAST('48.815' AS DOUBLE) AS lat0, CAST('48.905' AS DOUBLE) AS lat1,
-         CAST('2.22' AS DOUBLE) AS lon0, CAST('2.47' AS DOUBLE) AS lon1, CAST('0.003' AS DOUBLE) AS step
-), axes AS (
-  SELECT *, CAST(ceil((lat1 - lat0) / step) AS BIGINT) AS n_lat, CAST(ceil((lon1 - lon0) / step) AS BIGINT) AS n_lon,
-         (lat0 + step) - lat0 AS d_lat, (lon0 + step) - lon0 AS d_lon FROM p
-)
-SELECT CAST(i.range AS INTEGER) AS i_lat, CAST(j.range AS INTEGER) AS i_lon,
-       lat0 + CAST(i.range AS DOUBLE) * d_lat AS lat, lon0 + CAST(j.range AS DOUBLE) * d_lon AS lon
-FROM axes, range(0, (SELECT n_lat FROM axes)) i, range(0, (SELECT n_lon FROM axes)) j""",
 }
