@@ -1,13 +1,14 @@
-"""Passages that repeat within a corpus, by hashes of their sentences and clauses.
-
-Lines are cut at the ends of their sentences, so a passage is found wherever
-it was pasted into a text. A short sentence says little by itself: a unit is
-the shortest run of sentences with enough words, from the start of each
-sentence on and back from the end of each. So every sentence of a repeated
-passage is in a unit that repeats. Runs of clauses are units too: they find
-what is left of a sentence that a passage begins or ends in. Each unit's words, without case and punctuation,
-make a digest; of equal units the earliest one in the corpus stays, and the
-others are removed with their places in the original text on record.
+"""Passages that repeat within a corpus, by hashes of runs of clauses.
+
+Lines are cut at the ends of their sentences and clauses, so a passage is found
+wherever it was pasted into a text, but for what is left of the clauses that it
+begins and ends in. A clause says little by itself, and ordinary ones repeat
+everywhere: a unit is the shortest run of clauses with enough words to be a
+passage, from the start of each clause on and back from the end of each. So
+every clause of a repeated passage is in a unit that repeats. Each unit's
+words, without case and punctuation, make a digest; of equal units the earliest
+one in the corpus stays, and the others are removed with their places in the
+original text on record.
 """
 
 from __future__ import annotations
@@ -23,11 +24,10 @@ from chargegrid.llm.storage import materialise
 from chargegrid.llm.words import Words, hash_words, letters_and_digits, mix, powers, text_slices
 from chargegrid.session import ship_package
 
-#: Shorter passages repeat by chance and always stay.
-MIN_WORDS = 8
+#: Shorter passages always stay: set phrases, notices and common lines are ordinary text.
+MIN_WORDS = 25
 
-_ENDS = np.isin(np.arange(256), list(b".!?"))
-_PAUSES = np.isin(np.arange(256), list(b",;:"))
+_STOPS = np.isin(np.arange(256), list(b".!?,;:"))
 _SPACES = np.isin(np.arange(256), list(b" \t\r\n"))
 
 UNITS = "doc_id long, start int, length int, n_words int, digest long, digest_2 long, again boolean"
@@ -38,7 +38,7 @@ def text_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
     ``start`` and ``length`` count characters of the original text; a unit
     reaches from its first word to the end of its last one. Units overlap where
-    sentences are short; ``again`` tells whether a unit shares words with an
+    clauses are short; ``again`` tells whether a unit shares words with an
     equal one that is the first in its text.
     """
 
@@ -54,12 +54,10 @@ def text_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 def _units(batch: pa.RecordBatch, min_words: int) -> pa.RecordBatch:
     words = hash_words(batch["text"], letters_and_digits())
     data, n = words.data, len(words.hashes)
-    # A sentence ends before a new line, and after a full stop with a space behind it.
+    # A clause ends before a new line, and after a stop with a space behind it.
     stop = data == 0x0A
-    stop[:-1] |= _ENDS[data[:-1]] & _SPACES[data[1:]]
-    pause = stop.copy()
-    pause[:-1] |= _PAUSES[data[:-1]] & _SPACES[data[1:]]
-    runs = np.unique(np.concatenate([_runs(_cuts(words, marks), words.bounds, min_words) for marks in (stop, pause)]))
+    stop[:-1] |= _STOPS[data[:-1]] & _SPACES[data[1:]]
+    runs = np.unique(_runs(_cuts(words, stop), words.bounds, min_words))
     first, last = np.divmod(runs, n + 1)
     doc = np.searchsorted(words.bounds, first, side="right") - 1
     up, down = powers(n + 1)
@@ -124,9 +122,9 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     row for each unit to remove: ``doc_id``, ``start`` and ``length`` in
     characters of the original text, ``n_words``, and ``first_doc_id`` and
     ``first_start``, where the earliest equal unit is. Units to remove may
-    overlap. Null and empty texts have
-    no units. Rows with equal ids count as one document; other columns are
-    ignored.
+    overlap. Null and empty texts and an empty table have none; very long texts
+    are cut like any other. Rows with equal ids count as one document; other
+    columns are ignored.
     """
     units = materialise(text_units(docs, min_words), "units")
     same = ["digest", "digest_2"]

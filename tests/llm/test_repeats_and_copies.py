@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +15,8 @@ from chargegrid.llm import groups, lines, near_copies, repeats, vectors
 from tests.llm.samples import ODD_TEXTS, documents, edited, sentence, words
 from tests.llm.samples import groups as components
 
+WORD = r"[A-Za-z0-9\x80-\U0010ffff]+"
+
 
 @pytest.fixture(scope="module")
 def texts() -> list:
@@ -103,7 +108,7 @@ def test_repeated_passages_have_their_places(spark):
     own = [sentence(rng, 50) for _ in range(4)]
     made = [f"{own[0]} {passage}", f"É {own[1][:-1]} {passage.upper()} {own[2]}", own[3], None, "", "Short. Short. Short."]
     docs = documents(spark, made)
-    found = repeats.repeated_passages(docs)
+    found = repeats.repeated_passages(docs, min_words=8)
     rows = found.collect()
     assert {row.doc_id for row in rows} == {1} and {row.first_doc_id for row in rows} == {0}
     assert sum(row.n_words for row in rows) >= 48
@@ -115,6 +120,59 @@ def test_repeated_passages_have_their_places(spark):
     assert repeats.repeated_passages(docs.limit(0)).count() == 0
 
 
+def _passages_by_definition(texts: dict[int, str], min_words: int) -> set[tuple[int, int, int]]:
+    """Document, start and length of each run of clauses that an earlier place has."""
+    places: dict[tuple, list[tuple[int, int, int]]] = {}
+    for doc, text in texts.items():
+        clauses = re.split(r"(?<=[.!?,;:])(?=\s)|\n", text)
+        ends = sorted({0, *itertools.accumulate(len(re.findall(WORD, clause)) for clause in clauses)})
+        found = list(re.finditer(WORD, text))
+        runs = {(a, ends[bisect.bisect_left(ends, a + min_words)]) for a in ends if ends[-1] - a >= min_words}
+        runs |= {(ends[bisect.bisect_right(ends, b - min_words) - 1], b) for b in ends if b >= min_words}
+        for a, b in sorted(runs):
+            start, end = found[a].start(), found[b - 1].end()
+            places.setdefault(tuple(word[0].lower() for word in found[a:b]), []).append((doc, start, end))
+    later = set()
+    for same in places.values():
+        first = min(same)
+        for doc, start, end in same:
+            own = min(place for place in same if place[0] == doc)
+            overlaps = start == own[1] or start < own[2]
+            if doc != first[0] or not overlaps:
+                later.add((doc, start, end - start))
+    return later
+
+
+def test_repeated_passages_equal_brute_force(spark):
+    rng = random.Random(21)
+    clauses = [sentence(rng, rng.randint(1, 9))[:-1] for _ in range(40)]
+    made = [" ".join(rng.choice(clauses) + rng.choice([".", ",", "!", ";", "\n", ".\n"]) for _ in range(rng.randint(1, 60))) for _ in range(60)]
+    # Passages pasted from one text into another, one text as a whole, and a long one twice.
+    made += [f"{made[k][:300]} {made[k + 1][50:400]}" for k in range(0, 40, 2)] + [made[5]]
+    made += [" ".join(sentence(rng, 11) for _ in range(3_000))] * 2
+    for min_words in (3, repeats.MIN_WORDS):
+        found = repeats.repeated_passages(documents(spark, made), min_words).collect()
+        assert {(row.doc_id, row.start, row.length) for row in found} == _passages_by_definition(dict(enumerate(made)), min_words)
+
+
+def test_common_sentences_and_notices_stay(spark):
+    rng = random.Random(22)
+    common = [sentence(rng, 9) for _ in range(3)] + ["Licensed under the Apache License, Version 2.0."]
+    clean = ["\n".join(line for own in range(6) for line in (sentence(rng, 15), rng.choice(common))) for _ in range(40)]
+    passage = " ".join(sentence(rng, 8) for _ in range(7))
+    pasted = [f"{sentence(rng, 20)} {passage} {sentence(rng, 20)}" for _ in range(5)]
+    rows = repeats.repeated_passages(documents(spark, clean + pasted)).collect()
+    assert {row.doc_id for row in rows} == {41, 42, 43, 44}
+
+
+def test_repeated_passages_of_null_and_repeated_ids(spark):
+    rng = random.Random(23)
+    text = " ".join(sentence(rng, 10) for _ in range(4))
+    docs = documents(spark, [text, text, text, None, None], [3, 3, None, None, 7])
+    rows = repeats.repeated_passages(docs).collect()
+    assert {(row.doc_id, row.first_doc_id) for row in rows} == {(3, None)}
+
+
 def test_short_sentences_go_with_their_passage(spark):
     rng = random.Random(12)
     passage = "We came late. It rained. Nobody was there. So we left, wet and cold. Too bad."
@@ -122,7 +180,7 @@ def test_short_sentences_go_with_their_passage(spark):
     chant = "Row the boat now. Row the boat now. Row the boat now."
     made = [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}", f"{own[4][:-1]} nobody was there. So we left, wet and cold.", chant, chant]
     docs = documents(spark, made)
-    found = repeats.repeated_passages(docs)
+    found = repeats.repeated_passages(docs, min_words=8)
     left = {row.doc_id: words(row.text, "[A-Za-z]+") for row in repeats.remove_passages(docs, found).collect()}
     assert left[0] == words(made[0], "[A-Za-z]+") and left[3] == words(chant, "[A-Za-z]+")
     assert left[1] == words(f"{own[2]} {own[3]}", "[A-Za-z]+") and left[4] == []
