@@ -13,6 +13,9 @@ from chargegrid.operators import inventory as inv
 from chargegrid.operators import metrics
 from chargegrid.plans import common as c
 from chargegrid.plans.sql_common import ENERGY, FEEDS, PRESSURE, PROJECTION, REFRESHED, VEHICLES, with_ctes
+from chargegrid.schemas import RAW_SCHEMAS
+from chargegrid.session import default_store
+from chargegrid.sources import Store
 from chargegrid.sources.feeds import read_with_fallback
 
 DEFAULT_NOW = dt.datetime(2026, 3, 16, 0, 0, tzinfo=dt.timezone.utc)
@@ -90,23 +93,23 @@ def export_csv_tables(spark: SparkSession, data_dir: str, store_dir: str | None
 def read_feed_with_fallback(
     spark: SparkSession, data_dir: str, cache_dir: str | None = None, force_live: bool = False
 ) -> DataFrame:
-    """Read each landed feed from its cached copy when present, else live.
+    """Read each landed table from its cached copy when there is one, else live.
 
-    ``cache_dir`` holds cached copies named like the landed tables;
-    ``force_live`` bypasses it. Returns one row per feed: the path read and
-    its row count.
+    What is read live becomes the cached copy, so the next run does without
+    the landing folder; ``force_live`` passes the copies by and renews them. An
+    empty live table leaves its last copy in place. Copies are versioned tables
+    in ``cache_dir``, by default a folder of the default store. Returns one row
+    per table: the path read and its row count.
     """
     t = c.tables(spark, data_dir)
-    feeds = ["city_stations", "city_status", "national_stations", "national_status", "vehicle_stock", "population"]
-    parts = []
-    for feed in feeds:
-        paths = ([f"{cache_dir.rstrip('/')}/{feed}.parquet"] if cache_dir else []) + [t.path(feed)]
-        df, used = read_with_fallback(spark, paths, lambda s, p, f=feed: s.read.schema(t.read(f).schema).parquet(p), force_live)
-        parts.append(df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(feed).alias("feed"), F.lit(used).alias("path"), "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cache = Store(spark, cache_dir or f"{default_store(spark, data_dir)}/landed")
+    found = []
+    for feed, schema in RAW_SCHEMAS.items():
+        live, copy = t.path(feed), cache.current_path(feed)
+        paths = [live] if copy is None else [copy, live]
+        frame, used = read_with_fallback(spark, paths, lambda s, p, schema=schema: s.read.schema(schema).parquet(p), force_live)
+        found.append((feed, used, cache.write(feed, frame).rows if used == live else frame.count()))
+    return spark.createDataFrame(found, "feed string, path string, row_count long")
 
 
 # Default ad hoc question: districts ranked by pressure with their availability.

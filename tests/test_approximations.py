@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from chargegrid.functions import district_from_address, parse_instant
@@ -12,6 +14,7 @@ from chargegrid.operators import clustering as cl
 from chargegrid.operators import status as st
 from chargegrid.plans import clustering, feeds, refresh, status
 from chargegrid.plans import common as c
+from chargegrid.schemas import RAW_SCHEMAS
 
 
 def test_power_quantiles_rank_within_one_percent(spark, odd):
@@ -89,6 +92,26 @@ def test_fallback_and_export_report_paths(spark, sf0001, store_dir, tmp_path):
     assert "point_id" in points.columns
 
 
+def test_live_tables_are_cached_for_the_next_run(spark, odd, tmp_path):
+    live, cache = tmp_path / "live", str(tmp_path / "cache")
+    live.mkdir()
+    for feed in RAW_SCHEMAS:
+        shutil.copyfile(f"{odd}/{feed}.parquet", live / f"{feed}.parquet")
+
+    def read(**options):
+        return {r.feed: (r.path, r.row_count) for r in refresh.read_feed_with_fallback(spark, str(live), cache, **options).collect()}
+
+    first = read()
+    assert set(first) == set(RAW_SCHEMAS) and all(path.startswith(str(live)) for path, _ in first.values())
+    # The landed population changes: only a live read sees it, and the copy follows.
+    pq.write_table(pq.read_table(live / "population.parquet").slice(0, 1), live / "population.parquet")
+    again = read()
+    assert all(path.startswith(cache) for path, _ in again.values())
+    assert {feed: n for feed, (_, n) in again.items()} == {feed: n for feed, (_, n) in first.items()}
+    assert read(force_live=True)["population"] == (f"{live}/population.parquet", 1)
+    assert read()["population"][1] == 1
+
+
 def test_status_window_reads_times_with_a_leading_space(spark):
     log = spark.createDataFrame([("P*1", "Disponible", " 2026-03-10T08:59:00Z")], "id_pdc string, statut_pdc string, last_updated string")
     assert st.status_window(log, dt.datetime(2026, 3, 10, 11, 0, tzinfo=dt.timezone.utc)).count() == 1
