@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargegrid.llm.storage import new_folder
+from chargegrid.llm.storage import new_folder, open_folder
 from chargegrid.llm.tokens import ID_BYTES, encoder, read_vocabulary
 from chargegrid.llm.words import mix
 from chargegrid.session import ship_package
@@ -109,7 +109,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> D
     width = 2 if encoder(text).vocabulary_size <= 1 << 16 else ID_BYTES
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_folder(path)
         name, doc_ids, ends, total = uuid.uuid4().hex, [], [], 0
         with store.open_output_stream(f"{folder}/{name}.ids") as out:
             for batch in batches:
@@ -127,7 +127,7 @@ def write_tokens(docs: DataFrame, path: str, vocabulary: str | None = None) -> D
                 _MANIFEST,
             )
 
-    store, folder = fs.FileSystem.from_uri(path)
+    store, folder = open_folder(path)
     store.create_dir(folder, recursive=True)
     ship_package(spark)
     ranges = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
@@ -168,7 +168,7 @@ class ShardReader:
     """Reads documents of one shard by key."""
 
     def __init__(self, path: str, name: str, width: int):
-        store, folder = fs.FileSystem.from_uri(path)
+        store, folder = open_folder(path)
         keys, slots, bits = (pa.ipc.open_file(store.open_input_file(f"{folder}/{name}.{part}")).read_all() for part in ("keys", "slots", "bits"))
         self.doc_ids = keys["doc_id"].combine_chunks()
         levels = np.array(bits.schema.metadata[b"levels"].decode().split(","), dtype=np.int64)

@@ -132,8 +132,9 @@ def near_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     ``component_id`` (the smallest id that links reach, its own included) and
     ``kept``, whether that is its own. Vectors link with nothing if they or
     their label are null, if all their components are 0, or if one is null or
-    not finite. Equal vectors of a label always link. Rows with a null id count
-    as links of others. Other columns are ignored.
+    not finite. Equal vectors of a label always link, those of rows with
+    a null id too; a vector that only such rows have links with no others. An
+    empty table gives no rows. Other columns are ignored.
     """
     usable = F.when(_usable(), F.struct(F.xxhash64("label", "embedding").alias("a"), F.xxhash64(F.lit(1), "embedding", "label").alias("b")))
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", "label").withColumn("same", usable)
