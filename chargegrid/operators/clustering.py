@@ -9,15 +9,14 @@ of core sites are linked into clusters by connected components.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chargegrid.functions.geo import EARTH_RADIUS_M, haversine_m
+from chargegrid.operators.distance_sums import BLOCK_LEVELS, CELL_SITES, ClusterCells, cell_level, cell_moments, on_map, row_and_column
 from chargegrid.operators.graph import connected_components, contracted
 from chargegrid.operators.spatial import pairs_within, shuffle_partitions
 from chargegrid.session import ensure_checkpoint_dir, ship_package
@@ -116,64 +115,10 @@ def cluster_summary(labels: DataFrame) -> DataFrame:
     )
 
 
-# Schema of the per-tile partial results of the silhouette.
-_PARTIAL = T.StructType(
-    [
-        T.StructField("eval_site", T.StringType()),
-        T.StructField("label", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("value", T.DoubleType()),
-    ]
-)
-
-
-def _haversine_matrix(lat_a, lon_a, lat_b, lon_b) -> np.ndarray:
-    pa, pb = np.radians(lat_a)[:, None], np.radians(lat_b)[None, :]
-    la, lb = np.radians(lon_a)[:, None], np.radians(lon_b)[None, :]
-    h = np.sin((pb - pa) / 2) ** 2 + np.cos(pa) * np.cos(pb) * np.sin((lb - la) / 2) ** 2
-    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(1.0, np.sqrt(h)))
-
-
-def _tile_partials(a: pd.DataFrame, b: pd.DataFrame, chunk: int = 1024) -> pd.DataFrame:
-    """Distance sums from evaluation sites ``a`` to the sites ``b`` of one tile.
-
-    For clusters wholly inside the tile (``whole``) only the nearest other
-    cluster's mean per evaluation site is kept (kind ``best``); for the
-    evaluation site's own cluster and for clusters split over several tiles,
-    the weighted distance sum is kept (kind ``sum``) to be added up later.
-    """
-    if a.empty or b.empty:
-        return pd.DataFrame({f.name: [] for f in _PARTIAL.fields})
-    b = b.sort_values("ref_label", kind="stable")
-    labels, starts = np.unique(b["ref_label"].to_numpy(), return_index=True)
-    sizes = b["csize"].to_numpy(dtype=float)[starts]
-    whole = b["whole"].to_numpy(dtype=bool)[starts]
-    weight = b["weight"].to_numpy(dtype=float)
-    out = []
-    for start in range(0, len(a), chunk):
-        part = a.iloc[start : start + chunk]
-        d = _haversine_matrix(
-            part["lat"].to_numpy(float), part["lon"].to_numpy(float), b["ref_lat"].to_numpy(float), b["ref_lon"].to_numpy(float)
-        )
-        sums = np.add.reduceat(d * weight[None, :], starts, axis=1)
-        own = part["label"].to_numpy()
-        is_own = own[:, None] == labels[None, :]
-        means = np.where(whole[None, :] & ~is_own, sums / sizes[None, :], np.inf)
-        best = means.argmin(axis=1)
-        best_val = means[np.arange(len(part)), best]
-        has = np.isfinite(best_val)
-        sid = part["eval_site"].to_numpy()
-        out.append(pd.DataFrame({"eval_site": sid[has], "label": labels[best[has]], "kind": "best", "value": best_val[has]}))
-        keep = is_own | ~whole[None, :]
-        rows, cols = np.nonzero(keep)
-        out.append(pd.DataFrame({"eval_site": sid[rows], "label": labels[cols], "kind": "sum", "value": sums[rows, cols]}))
-    return pd.concat(out, ignore_index=True)
-
-
 def silhouette_of_sample(
-    labels: DataFrame, points: DataFrame, sample: DataFrame | None = None, tile_sites: int = 2048
+    labels: DataFrame, points: DataFrame, sample: DataFrame | None = None, tile_sites: int = CELL_SITES
 ) -> DataFrame:
-    """Mean silhouette over the evaluation points, with exact a and b.
+    """Mean silhouette over the evaluation points.
 
     ``labels`` is a DBSCAN result, ``points`` gives coordinates. Every
     non-noise point is a reference point; ``sample`` (point ids) restricts
@@ -181,94 +126,62 @@ def silhouette_of_sample(
     rest of the own cluster, b = smallest mean distance to another cluster;
     s = (b - a) / max(a, b), 0 for a singleton cluster or a = b = 0.
 
-    The pairwise work is tiled: reference sites are grouped into tiles of
-    about ``tile_sites`` sites holding whole clusters (a cluster larger than
-    a tile is split over several), evaluation sites into tiles by hash, and
-    each (evaluation tile, reference tile) pair is one task computing its
-    distance block with NumPy. Tiles have bounded size, so no task holds an
-    unbounded group. Returns one row: ``silhouette``, ``sample_points``.
+    Distances to a whole cluster are added up by cells of about ``tile_sites``
+    sites, see :mod:`chargegrid.operators.distance_sums`: site by site nearby
+    and by cells farther away. Evaluation sites are worked on in blocks of
+    cells, each with the sites around it, so the work grows with the number of
+    sites and not with its square. Returns one row: ``silhouette``, ``sample_points``.
     """
     spark = labels.sparkSession
     ensure_checkpoint_dir(spark)
     # Several actions below read the labels: materialise them once.
     labels = labels.checkpoint()
-    located = labels.where(F.col("label") != NOISE).join(points.select("point_id", "lat", "lon"), "point_id")
-    ref = located.groupBy("label", "lat", "lon").agg(F.count(F.lit(1)).alias("weight"), F.min("point_id").alias("site"))
-    sizes = ref.groupBy("label").agg(F.sum("weight").alias("csize"), F.count(F.lit(1)).alias("nsites"))
-    ref = ref.join(sizes, "label").checkpoint()
+    places = points.select("point_id", *on_map("lat", "lon"))
+    located = labels.where(F.col("label") != NOISE).join(places, "point_id")
+    ref = located.groupBy("label", "lat", "lon").agg(F.count(F.lit(1)).alias("weight")).checkpoint()
+    level = cell_level(ref, tile_sites)
+    key = F.xxhash64("label", *row_and_column(level)).alias("key")
+    ref = ref.select("*", key)
+    cells = cell_moments(ref, level).toPandas()  # some MAX_CELLS rows, however many sites there are
+    if cells.empty:
+        return spark.range(1).select(F.lit(None).cast("double").alias("silhouette"), F.lit(0).cast("long").alias("sample_points"))
+
+    clusters = spark.sparkContext.broadcast(ClusterCells(cells, level))
     evaluated = located if sample is None else located.join(sample.select("point_id"), "point_id")
-    ev = evaluated.groupBy("label", "lat", "lon").agg(
-        F.count(F.lit(1)).alias("eval_weight"), F.min("point_id").alias("eval_site")
-    ).checkpoint()
-
-    stats = ref.agg(F.count(F.lit(1)).alias("n_sites")).first()
-    n_sites = stats["n_sites"] or 0
-    n_ev = ev.count()
-    n_ref_tiles = max(1, math.ceil(n_sites / tile_sites))
-    n_ev_tiles = max(1, math.ceil(n_ev / tile_sites))
-    split = F.col("nsites") > tile_sites
-    parts = F.ceil(F.col("nsites") / tile_sites)
-    ref = ref.withColumn("whole", ~split).withColumn(
-        "tile",
-        F.when(split, F.concat(F.lit("s"), F.col("label"), F.lit("#"), F.pmod(F.xxhash64("site"), parts).cast("string"))).otherwise(
-            F.concat(F.lit("h"), F.pmod(F.xxhash64("label"), F.lit(n_ref_tiles)).cast("string"))
-        ),
-    )
-    ref_tiles = [r["tile"] for r in ref.select("tile").distinct().collect()]
-    ev = ev.withColumn("etile", F.pmod(F.xxhash64("eval_site"), F.lit(n_ev_tiles)).cast("string"))
-    ev_tiles = [str(i) for i in range(n_ev_tiles)]
-    left = ev.select(
-        "eval_site", "label", "lat", "lon", "etile", F.explode(F.array(*[F.lit(t) for t in ref_tiles])).alias("tile")
-    )
-    # Distinct names on the two sides: both derive from the same rows.
-    right = ref.select(
-        F.col("label").alias("ref_label"),
-        F.col("lat").alias("ref_lat"),
-        F.col("lon").alias("ref_lon"),
-        "weight", "csize", "whole", "tile", F.explode(F.array(*[F.lit(t) for t in ev_tiles])).alias("etile")
-    )
-    # One task per tile pair where possible: the pairs are CPU-bound.
-    n_tasks = max(1, min(len(ref_tiles) * n_ev_tiles, 4 * shuffle_partitions(spark)))
-    left = left.repartition(n_tasks, "etile", "tile")
-    right = right.repartition(n_tasks, "etile", "tile")
-    ship_package(labels.sparkSession)
-    partial = (
-        left.groupBy("etile", "tile")
-        .cogroup(right.groupBy("etile", "tile"))
-        .applyInPandas(lambda a, b: _tile_partials(a, b), _PARTIAL)
-    )
-    own = ev.select("eval_site", F.col("label").alias("own"), "eval_weight")
-    partial = partial.join(own, "eval_site")
-    sums = partial.where(F.col("kind") == "sum").groupBy("eval_site", "own", "label").agg(F.sum("value").alias("s"))
-    sums = sums.join(sizes.select("label", "csize"), "label")
-    a_part = sums.where(F.col("label") == F.col("own")).select(
-        "eval_site", F.when(F.col("csize") > 1, F.col("s") / (F.col("csize") - 1)).otherwise(F.lit(0.0)).alias("a"),
-        (F.col("csize") == 1).alias("single"),
-    )
-    b_split = sums.where(F.col("label") != F.col("own")).select("eval_site", (F.col("s") / F.col("csize")).alias("m"))
-    b_best = partial.where(F.col("kind") == "best").select("eval_site", F.col("value").alias("m"))
-    b_part = b_split.unionByName(b_best).groupBy("eval_site").agg(F.min("m").alias("b"))
-    per_site = own.join(a_part, "eval_site", "left").join(b_part, "eval_site", "left")
-    a, b = F.coalesce("a", F.lit(0.0)), F.col("b")
-    s = F.when(F.coalesce("single", F.lit(True)) | b.isNull(), F.lit(0.0)).when((a == 0) & (b == 0), F.lit(0.0)).otherwise(
-        (b - a) / F.greatest(a, b)
-    )
-    mean = per_site.agg(
-        (F.sum(s * F.col("eval_weight")) / F.sum("eval_weight")).alias("silhouette"),
-        F.coalesce(F.sum("eval_weight"), F.lit(0)).cast("long").alias("sample_points"),
-    )
+    ev = evaluated.groupBy("label", "lat", "lon").agg(F.count(F.lit(1)).alias("eval_weight"))
+    block = F.xxhash64(*row_and_column(max(0, level - BLOCK_LEVELS))).alias("block")
+    ev = ev.select(block, key, "lat", "lon", "eval_weight").checkpoint()
+
+    def near_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for owner, own in batch.groupby("block"):
+                near = clusters.value.near_cells(own["key"].to_numpy())
+                yield pd.DataFrame({"block": owner, "key": near})
+
+    def score(places: pd.DataFrame, sites: pd.DataFrame) -> pd.DataFrame:
+        if places.empty:
+            return pd.DataFrame({"total": [], "n": []})
+        s, n = clusters.value.silhouettes(places, sites), places["eval_weight"]
+        return pd.DataFrame({"total": [(s * n).sum()], "n": [n.sum()]})
+
+    ship_package(spark)
+    n_tasks = shuffle_partitions(spark)
+    around = ev.select("block", "key").distinct().repartition(n_tasks, "block").mapInPandas(near_cells, "block long, key long").distinct()
+    sites = ref.join(around, "key").select("block", "key", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"), "weight")
+    # Blocks are CPU-bound: they stay apart however few bytes they have.
+    left, right = (side.repartition(n_tasks, "block").groupBy("block") for side in (ev, sites))
+    scored = left.cogroup(right).applyInPandas(score, "total double, n long")
     clustered = labels.where(F.col("label") != NOISE)
     k = clustered.select(F.countDistinct("label")).scalar()
     n = clustered.select(F.count(F.lit(1))).scalar()
     degenerate = (k < 2) | (n < 3) | (k == n)
-    return mean.select(
-        F.when(degenerate, F.lit(None).cast("double")).otherwise(F.col("silhouette")).alias("silhouette"),
-        "sample_points",
+    return scored.agg(F.sum("total").alias("total"), F.coalesce(F.sum("n"), F.lit(0)).alias("sample_points")).select(
+        F.when(~degenerate, F.col("total") / F.col("sample_points")).alias("silhouette"), "sample_points"
     )
 
 
 def silhouette(labels: DataFrame, points: DataFrame) -> DataFrame:
-    """Exact mean silhouette over all non-noise points (one row, ``silhouette``)."""
+    """Mean silhouette over all non-noise points (one row, ``silhouette``), right to nine digits or more."""
     return silhouette_of_sample(labels, points).select("silhouette")
 
 
@@ -276,8 +189,7 @@ def approx_silhouette(labels: DataFrame, points: DataFrame, min_sample: int = 10
     """Silhouette estimated on a random sample of at least ``min_sample`` points.
 
     The sample only chooses which points are scored; each sampled point's a
-    and b are exact, against all points, so the cost grows linearly with
-    the data. With fewer points than ``min_sample`` every point is scored.
+    and b are taken against all points. With fewer points than ``min_sample`` every point is scored.
     The sample is the ``min_sample`` points of smallest seeded hash.
     """
     candidates = labels.where(F.col("label") != NOISE).select("point_id")
