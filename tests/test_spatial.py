@@ -134,3 +134,14 @@ def test_a_crowded_cell_is_shared_between_tasks(spark):
     pairs = sp.pairs_within(q, s, 500.0, cell_rows=20)
     assert pairs.select("qid", "sid").distinct().count() == pairs.count() == 50 * 400
     assert pairs.select(F.spark_partition_id()).distinct().count() > 3
+
+
+def test_no_pairs_of_chargers_are_shuffled(spark):
+    rows = [(str(i), 48.85 + i % 7 * 1e-4, 2.35) for i in range(60)]
+    pairs = sp.radius_neighbours(spark.createDataFrame(rows, "point_id string, lat double, lon double"))
+    assert pairs.count() == 60 * 60
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    joins = [at for at, line in enumerate(plan) if "Join Inner" in line]
+    # The one inner join makes the pairs, and all that is dealt out anew lies below it.
+    assert len(joins) == 1
+    assert all(at > joins[0] for at, line in enumerate(plan) if "Repartition" in line or "Aggregate" in line)
