@@ -120,13 +120,27 @@ def _arcs(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 2 * np.arcsin(np.minimum(half, 1.0, out=half), out=half)
 
 
-def _sums(a: np.ndarray, b: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """Weighted sum of the angles from each place ``a`` to all places ``b``."""
-    total = np.zeros(a.shape[1])
+def _add_sums(total: np.ndarray, a: np.ndarray, b: np.ndarray, weight: np.ndarray, column: np.ndarray) -> None:
+    """Add the weighted angles from each place ``a`` to the places ``b`` to the ``column`` of each of these, in ascending order."""
     step = max(1, CHUNK // max(1, a.shape[1]))
     for first in range(0, b.shape[1], step):
-        total += _arcs(a, b[:, first : first + step]) @ weight[first : first + step]
-    return total
+        own = column[first : first + step]
+        new = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+        arcs = _arcs(a, b[:, first : first + step])
+        arcs *= weight[first : first + step]
+        total[:, own[new]] += np.add.reduceat(arcs, new, axis=1)
+
+
+def _ranges(first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """All numbers from each ``first`` up to its ``end``."""
+    n = end - first
+    return np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+
+
+def _alike(values: np.ndarray, by: np.ndarray) -> list[np.ndarray]:
+    """``values`` in groups of those with equal ``by``."""
+    order = np.argsort(by, kind="stable")
+    return np.split(values[order], np.flatnonzero(np.diff(by[order])) + 1)
 
 
 @dataclass
@@ -138,6 +152,7 @@ class _Cells:
     column: np.ndarray
     weights: np.ndarray
     middle: np.ndarray
+    cluster: np.ndarray
     #: Cells of the next level: those of cell ``i`` are ``parts[i]`` to ``parts[i + 1]``.
     parts: np.ndarray | None
 
@@ -166,14 +181,14 @@ class ClusterCells:
         weights = to_nodes @ moments @ to_nodes.T
         self.keys = cells["key"].to_numpy(np.int64)[order]
         self.by_key = np.argsort(self.keys)
-        self.cluster = cluster
+        self.place = place
         self.size = np.bincount(cluster, moments[:, 0, 0], len(names))
         self.levels: list[_Cells] = []
         parts, owner = None, cluster
         for at in range(level, -1, -1):
             width = cell_width(at)
             middle = _on_sphere((row + 0.5) * width - 90, (column + 0.5) * width - 180)
-            self.levels.append(_Cells(width, row, column, weights, middle, parts))
+            self.levels.append(_Cells(width, row, column, weights, middle, owner, parts))
             if at:
                 new = np.append(True, (owner[1:] != owner[:-1]) | (place[1:] >> 2 != place[:-1] >> 2))
                 first = np.flatnonzero(new)
@@ -198,17 +213,19 @@ class ClusterCells:
         """Numbers of the smallest cells with these ``keys``."""
         return self.by_key[np.searchsorted(self.keys, keys, sorter=self.by_key)]
 
-    def candidates(self, cell: int, slack: float = 0.0) -> np.ndarray:
-        """Clusters one of which is the nearest other one of a site in ``cell``."""
-        away = _arcs(self.levels[-1].middle[:, [cell]], self.centre)[0]
+    def wanted(self, cells: np.ndarray, slack: float = 0.0) -> np.ndarray:
+        """Clusters of ``cells`` that lie in one place, and all that may be the nearest other one of a site there."""
+        own = self.levels[-1].cluster[cells]
+        away = _arcs(self.levels[-1].middle[:, cells[:1]], self.centre)[0]
         least, most = away - self.spread - self.reach, away + self.spread + self.reach
-        others = np.arange(len(away)) != self.cluster[cell]
-        return np.flatnonzero(others & (least <= most[others].min(initial=np.inf) + 1e-12 + slack))
+        # The nearest cluster may be the site's own: then the second one counts.
+        limit = np.partition(most, 1)[1] if len(most) > 1 else np.inf
+        return np.union1d(own, np.flatnonzero(least <= limit + 1e-12 + slack))
 
-    def split(self, cell: int, cluster: int) -> tuple[list[tuple[_Cells, np.ndarray]], np.ndarray]:
-        """The cells of a cluster as seen from ``cell``: far ones of each level, and the smallest ones that are near."""
+    def split(self, cell: int, clusters: np.ndarray) -> tuple[list[tuple[_Cells, np.ndarray]], np.ndarray]:
+        """The cells of ``clusters`` as seen from ``cell``: far ones of each level, and the smallest ones that are near."""
         middle = self.levels[-1].middle[:, [cell]]
-        near = np.arange(self.top[cluster], self.top[cluster + 1])
+        near = _ranges(self.top[clusters], self.top[clusters + 1])
         far = []
         for level in self.levels:
             limit = FAR * np.radians(level.width) / 2 + self.reach
@@ -219,62 +236,65 @@ class ClusterCells:
                 if there.any():
                     far.append((level, near[there]))
                     near = near[~there]
-            if level.parts is not None and len(near):
-                first, n = level.parts[near], level.parts[near + 1] - level.parts[near]
-                near = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+            if level.parts is not None:
+                near = _ranges(level.parts[near], level.parts[near + 1])
         return far, near
 
     def near_cells(self, keys: np.ndarray) -> np.ndarray:
         """Keys of all cells whose sites are needed one by one for those in the cells with these ``keys``."""
-        near = [
-            self.split(cell, cluster)[1]
-            for cell in self.find(keys)
-            for cluster in (self.cluster[cell], *self.candidates(cell, slack=1e-9))
-        ]
+        if len(self.size) < 2:  # there is no silhouette
+            return keys[:0]
+        cells = self.find(keys)
+        near = [self.split(own[0], self.wanted(own, slack=1e-9))[1] for own in _alike(cells, self.place[cells])]
         return self.keys[np.unique(np.concatenate(near))]
 
-    def distances(self, cell: int, cluster: int, lat: np.ndarray, lon: np.ndarray, sites: dict) -> np.ndarray:
-        """Sum of the distances in metres from places in ``cell`` to all points of a cluster.
+    def distances(self, cell: int, clusters: np.ndarray, lat: np.ndarray, lon: np.ndarray, sites: dict) -> np.ndarray:
+        """Sums of the distances from places in ``cell`` to all points of each of ``clusters``, as angles.
 
         ``sites`` has places and weights of the sites of each near cell.
         """
         places = _on_sphere(lat, lon)
-        far, near = self.split(cell, cluster)
+        far, near = self.split(cell, clusters)
         own = self.levels[-1]
         few = len(lat) <= NODES**2
         seen_from = places if few else own.nodes(np.array([cell]))
-        total = np.zeros(seen_from.shape[1])
+        total = np.zeros((seen_from.shape[1], len(clusters)))
         for level, cells in far:
-            total += _sums(seen_from, level.nodes(cells), level.weights[cells].ravel())
+            column = np.repeat(np.searchsorted(clusters, level.cluster[cells]), NODES**2)
+            _add_sums(total, seen_from, level.nodes(cells), level.weights[cells].ravel(), column)
         if not few:
             up = _shares(2 * ((lat + 90) / own.width - own.row[cell]) - 1)
             along = _shares(2 * ((lon + 180) / own.width - own.column[cell]) - 1)
-            total = ((up @ total.reshape(NODES, NODES)) * along).sum(axis=1)
+            total = (up[:, :, None] * along[:, None, :]).reshape(len(lat), -1) @ total
         if len(near):
             held = [sites[k] for k in near]
-            total = total + _sums(places, np.concatenate([x for x, _ in held], axis=1), np.concatenate([w for _, w in held]))
-        return EARTH_RADIUS_M * total
+            column = np.repeat(np.searchsorted(clusters, own.cluster[near]), [len(weight) for _, weight in held])
+            _add_sums(total, places, np.concatenate([x for x, _ in held], axis=1), np.concatenate([w for _, w in held]), column)
+        return total
 
     def silhouettes(self, places: pd.DataFrame, sites: pd.DataFrame) -> np.ndarray:
         """Silhouette of each of ``places`` (``key``, ``lat``, ``lon``).
 
         ``sites`` (``key``, ``s_lat``, ``s_lon``, ``weight``) are those of all near cells.
         """
+        out = np.zeros(len(places))
+        if len(self.size) < 2:
+            return out
         sites = sites.sort_values("key", kind="stable")
         keys, first = np.unique(sites["key"].to_numpy(), return_index=True)
         where, weight = _on_sphere(sites["s_lat"].to_numpy(), sites["s_lon"].to_numpy()), sites["weight"].to_numpy(float)
         ends = np.append(first, len(sites))
         held = {k: (where[:, a:b], weight[a:b]) for k, a, b in zip(self.find(keys), ends[:-1], ends[1:], strict=True)}
-        out = np.zeros(len(places))
-        for key, rows in places.groupby("key").indices.items():
-            cell = int(self.find(np.array([key]))[0])
-            own, others = self.cluster[cell], self.candidates(cell)
-            n = round(self.size[own])
-            if n == 1 or not len(others):
-                continue
-            lat, lon = places["lat"].to_numpy()[rows], places["lon"].to_numpy()[rows]
-            a = self.distances(cell, own, lat, lon, held) / (n - 1)
-            b = np.min([self.distances(cell, other, lat, lon, held) / self.size[other] for other in others], axis=0)
+        cells, lat, lon = self.find(places["key"].to_numpy()), places["lat"].to_numpy(), places["lon"].to_numpy()
+        for rows in _alike(np.arange(len(places)), self.place[cells]):
+            clusters = self.wanted(np.unique(cells[rows]))
+            sums = self.distances(cells[rows[0]], clusters, lat[rows], lon[rows], held)
+            own = np.searchsorted(clusters, self.levels[-1].cluster[cells[rows]])
+            n, at = np.round(self.size[clusters]), np.arange(len(rows))
+            a = sums[at, own] / np.maximum(n[own] - 1, 1)
+            means = sums / n
+            means[at, own] = np.inf
+            b = means.min(axis=1)
             largest = np.maximum(a, b)
-            out[rows] = np.divide(b - a, largest, out=np.zeros(len(rows)), where=largest > 0)
+            out[rows] = np.divide(b - a, largest, out=np.zeros(len(rows)), where=(largest > 0) & (n[own] > 1))
         return out

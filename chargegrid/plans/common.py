@@ -14,8 +14,8 @@ def tables(spark: SparkSession, data_dir: str) -> RawTables:
     return RawTables(spark, data_dir)
 
 
-def store(spark: SparkSession, store_dir: str | None, data_dir: str) -> Store:
-    """The store in ``store_dir``, or the default one for tables made from ``data_dir``."""
+def store(spark: SparkSession, store_dir: str | None, data_dir: str | None = None) -> Store:
+    """The store in ``store_dir``, or without it the default one for tables made from ``data_dir``."""
     return Store(spark, store_dir or default_store(spark, data_dir))
 
 
