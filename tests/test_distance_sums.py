@@ -47,3 +47,10 @@ def test_distances_looked_at_grow_with_the_sites_and_not_their_square(spark, mon
         return sum(looked_at)
 
     assert distances(64_000) < 8 * distances(16_000)
+
+
+def test_the_table_of_cells_stays_small_however_many_sites_there_are(spark, monkeypatch):
+    monkeypatch.setattr(ds, "MAX_CELLS", 500)
+    grid = spark.range(200_000).selectExpr("48.8 + id % 400 / 4000 lat", "2.2 + floor(id / 400) / 2500 lon")
+    level = ds.cell_level(grid, cell_sites=1)
+    assert 100 < grid.select(*ds.row_and_column(level)).distinct().count() < 600
