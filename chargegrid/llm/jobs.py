@@ -71,8 +71,8 @@ def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines to remove from documents because an earlier line has nearly the same words."""
-    return lines.repeated_lines(_table(spark, data_dir, "documents"))
+    """All lines of documents with their links to lines of nearly the same words and their group."""
+    return lines.similar_lines(_table(spark, data_dir, "documents"))
 
 
 def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ prefix (Chaudhuri, Ganti and Kaushik, 2006; Xiao et al., 2008). Lines meet on
 these words alone; their lengths, the words' positions and a bitmap of each
 set rule most pairs out before the few left are compared word by word.
 
-One earlier match is enough to remove a line. So each line is first compared
-with the likeliest of a few earlier lines that share a key with it; only lines
-still without a match go on to look at all earlier ones. Of a thousand near
-copies of a line, nearly all are settled by one comparison each.
+All links are found, but those of a thousand near copies of a line never
+become a million rows. Where many lines share a key, each is first linked to
+the likeliest of a few others; the join then looks for links between groups
+that are still apart. That gives the groups, and as linked lines are in one
+group, all links are counted there, block of lines by block of lines.
 
 All steps are DataFrame operations. Equal sets are one row before any join.
 """
@@ -24,19 +25,28 @@ from pyspark.sql import functions as F
 
 from chargegrid.llm.groups import small_side
 from chargegrid.llm.storage import materialise
+from chargegrid.operators.graph import connected_components
+from chargegrid.operators.spatial import shuffle_partitions
 
 #: Sets of fewer words have a similarity of 0.8 to equal sets only.
 MIN_WORDS = 4
 #: Word frequencies are counted in this many hashed buckets.
-BUCKETS = 1 << 16
-#: Keys of a line, and earlier lines of the same key from which the likeliest match is taken.
+BUCKETS = 1 << 17
+#: Keys of a line, and lines of the same key among which the likeliest matches are looked for.
 KEYS = 4
 LOOK_BACK = 4
 FIRST = 4
+#: So many of the likeliest matches are compared word by word.
+TRIED = 3
+#: Keys of more lines than this are crowded: their lines are linked to likely matches before the join.
+CROWDED = 200
 #: Lines of one key that are put in order together; more are dealt to several groups.
 KEY_ROWS = 2_000
+#: Words in a block of lines whose links are counted together, about.
+BLOCK_WORDS = 8_000
 
 _NO_ID = -(1 << 63)
+_SAME = ["digest", "bits", "bits_2", "n"]
 
 
 def _split(docs: DataFrame) -> DataFrame:
@@ -44,38 +54,40 @@ def _split(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text_line"))
 
 
-def _words(line: str) -> Column:
-    """The distinct words of a line, hashed."""
-    spaced = F.replace(F.replace(F.lower(line), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    hashed = F.array_distinct(F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)))
-    return F.array_remove(hashed, F.xxhash64(F.lit("")))
-
-
 def _rarity(docs: DataFrame) -> Column:
-    """An array literal with the order of magnitude of each bucket's frequency, 0 to 127, in the highest byte."""
+    """An array literal with the order of magnitude of each bucket's frequency, 0 to 127."""
     words = docs.select(F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
     counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
     levels = [0] * BUCKETS
     for bucket, n in counts.collect():  # BUCKETS rows at most
-        levels[bucket] = min(127, int(3 * math.log2(n + 1))) << 56
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<bigint>")
+        levels[bucket] = min(127, int(3 * math.log2(n + 1)))
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
 def _bucket(word: Column) -> Column:
     return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def _signatures(docs: DataFrame) -> DataFrame:
-    """What the joins need of each line: its set's digest, size, bitmap, prefix and a key.
+def _line_words(docs: DataFrame, levels: Column) -> DataFrame:
+    """``doc_id``, ``line`` and ``words`` of each line: its distinct words as hashes, the rarest first."""
+
+    def ranked(word: Column) -> Column:
+        # Without nulls the arrays are sorted as plain numbers.
+        level = F.coalesce(F.get(levels, _bucket(F.xxhash64(word))), F.lit(0).cast("tinyint"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+
+    spaced = F.replace(F.replace(F.lower("text_line"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    words = F.array_distinct(F.transform(F.split(spaced, " "), ranked))
+    return _split(docs).select("doc_id", "line", F.sort_array(F.array_remove(words, ranked(F.lit("")))).alias("words"))
+
+
+def _signatures(docs: DataFrame, levels: Column) -> DataFrame:
+    """What the joins need of each line: its set's digest, size, bitmap and prefix.
 
     The bitmap has a bit for each of 128 word classes that occur an odd number
     of times. Two bitmaps differ in no more bits than the sets have words that
     are not in both.
     """
-    levels = _rarity(docs)
-
-    def ranked(word: Column) -> Column:
-        return F.get(levels, _bucket(word)).bitwiseOR(F.shiftrightunsigned(word, 8))
 
     def parities(one: Callable[[Column], Column]) -> Column:
         """A bit for each of 64 word classes, flipped by ``one(word)`` for each word."""
@@ -85,11 +97,9 @@ def _signatures(docs: DataFrame) -> DataFrame:
             lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", one(word), word.bitwiseAND(F.lit(63)).cast("int"))),
         )
 
-    lines = _split(docs).select("doc_id", "line", _words("text_line").alias("words"))
-    ordered = lines.select("doc_id", "line", F.sort_array(F.transform("words", ranked)).alias("words"))
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), F.floor(size / 5).cast("int") + 1)
-    return ordered.select(
+    return _line_words(docs, levels).select(
         "doc_id",
         "line",
         F.xxhash64("words").alias("digest"),
@@ -113,23 +123,22 @@ def _differ(bits: list[Column], bits_2: list[Column]) -> Column:
 
 
 def _likeliest(sets: DataFrame) -> DataFrame:
-    """For each set ``b`` a few earlier ones that share a key with it: ``found``, those with the nearest bitmaps first.
+    """Pairs ``a``, ``b`` of each set ``b`` with a crowded key and the few sets of the nearest bitmaps found there.
 
     Keys are the ``KEYS`` smallest hashes among the rarest words, of which near
     copies have most in common.
     """
     keys = F.slice(F.sort_array("prefix"), 1, KEYS)
-    keyed = sets.select("id", "doc_id", "line", "n", "bits", "bits_2", F.explode(keys).alias("key"))
-    sizes = keyed.groupBy(F.col("key").alias("of")).count().where(F.col("count") > KEY_ROWS)
-    groups = small_side(materialise(sizes.withColumn("groups", F.ceil(F.col("count") / KEY_ROWS)), "line-keys"))
-    dealt = keyed.join(groups, F.col("key") == F.col("of"), "left")
-    dealt = dealt.withColumn("group", F.pmod(F.xxhash64("id"), F.coalesce("groups", F.lit(1))))
-    order = Window.partitionBy("key", "group").orderBy("doc_id", "line")
+    keyed = sets.select("id", "n", "bits", "bits_2", F.explode(keys).alias("key"))
+    sizes = sets.select(F.explode(keys).alias("of")).groupBy("of").count().where(F.col("count") > CROWDED)
+    groups = small_side(materialise(sizes.select("of", F.ceil(F.col("count") / KEY_ROWS).alias("groups")), "crowded-keys"))
+    dealt = keyed.join(groups, F.col("key") == F.col("of")).withColumn("group", F.pmod(F.xxhash64("id"), "groups"))
+    order = Window.partitionBy("key", "group").orderBy("id")
     own = F.struct("id", "n", "bits", "bits_2")
     others = {f"lag_{k}": F.lag(own, k).over(order) for k in range(1, LOOK_BACK + 1)}
-    # The first lines of a key are earlier than all others: of many near copies most have a match among them.
+    # Of many near copies most have a match among the first of their key.
     others |= {f"first_{k}": F.nth_value(own, k).over(order) for k in range(1, FIRST + 1)}
-    near = dealt.select("id", "doc_id", "line", "n", "bits", "bits_2", *[other.alias(name) for name, other in others.items()])
+    near = dealt.select("id", "n", "bits", "bits_2", *[other.alias(name) for name, other in others.items()])
 
     def match(lag: str) -> Column:
         n, bits, bits_2 = ([F.col(name), F.col(f"{lag}.{name}")] for name in ("n", "bits", "bits_2"))
@@ -138,91 +147,160 @@ def _likeliest(sets: DataFrame) -> DataFrame:
 
     found = F.array_compact(F.array(*map(match, others)))
     few = near.select(F.col("id").alias("b"), found.alias("found")).where("size(found) > 0")
-    return few.groupBy("b").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+    best = few.groupBy("b").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+    return best.select(F.explode(F.slice("found", 1, TRIED)).alias("match"), "b").select("match.a", "b")
 
 
 def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of sets that no filter rules out, if the one in the later document is ``open``."""
-    entries = sets.select("id", "doc_id", "open", "n", "bits", "bits_2", "prefix", F.posexplode("prefix").alias("at", "word"))
+    """Pairs of sets with different ``part`` that no filter rules out."""
+    entries = sets.select("id", "part", "n", "bits", "bits_2", "prefix", F.posexplode("prefix").alias("at", "word"))
     before = F.when(F.col("at") > 0, F.get("prefix", F.col("at") - 1)).alias("before")
     # One number for size and place: these rows are the bulk of what is shuffled.
     size_at = (F.col("n") * F.lit(1 << 31) + F.col("at")).alias("size_at")
-    entries = entries.select("word", "id", "doc_id", "open", "bits", "bits_2", size_at, before)
+    entries = entries.select("word", "id", "part", "bits", "bits_2", size_at, before)
     a, b = entries.alias("a"), entries.alias("b")
 
-    ids, docs, bits, bits_2, packed = (
-        [F.col(f"{side}.{name}") for side in "ab"] for name in ("id", "doc_id", "bits", "bits_2", "size_at")
+    ids, parts, bits, bits_2, packed = (
+        [F.col(f"{side}.{name}") for side in "ab"] for name in ("id", "part", "bits", "bits_2", "size_at")
     )
     n = [F.shiftright(both, 31) for both in packed]
     at = [both.bitwiseAND(F.lit((1 << 31) - 1)) for both in packed]
     # At similarity 0.8 sets have 4/9 of their total size in common.
     position = 9 * F.least(n[0] - at[0], n[1] - at[1]) >= 4 * (n[0] + n[1])
-    # Both sides have the same columns and no filter of their own, so they are shuffled once.
-    wanted = (ids[0] < ids[1]) & ((F.col("a.open") & (docs[0] >= docs[1])) | (F.col("b.open") & (docs[1] >= docs[0])))
     # Of several common words in a row, only the first makes a pair.
     first = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & wanted & first & position & _may_match(n, bits, bits_2))
+    # Both sides have the same columns and no filter of their own, so they are shuffled once.
+    wanted = (ids[0] < ids[1]) & (parts[0] != parts[1])
+    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & wanted & position & _may_match(n, bits, bits_2) & first)
     return pairs.select(ids[0].alias("a"), ids[1].alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs`` of sets that have a similarity of 0.8 or more: the ``id`` of the later one, and the places of both."""
+def _words_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: Column) -> DataFrame:
+    """``id`` and all ``words`` of the sets in ``pairs``, read again from their first lines."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    ends = materialise(sets.select("id", "doc_id", "line").join(ids, "id", "left_semi"), "line-ends")
+    ends = materialise(sets.select("id", "doc_id", "line", "digest").join(ids, "id", "left_semi"), "line-ends")
     texts = docs.join(small_side(materialise(ends.select("doc_id").distinct(), "line-docs")), "doc_id", "left_semi")
-    found = _split(texts).join(small_side(ends), ["doc_id", "line"])
-    words = materialise(found.select("id", "doc_id", "line", _words("text_line").alias("words")), "line-words")
-    first = words.select(
-        F.col("id").alias("a"), F.col("doc_id").alias("doc_a"), F.col("line").alias("line_a"), F.col("words").alias("words_a")
-    )
-    both = pairs.join(first, "a").join(words.withColumnRenamed("id", "b"), "b")
-    both = both.withColumn("common", F.size(F.array_intersect("words", "words_a")))
-    both = both.withColumn("all", F.size("words") + F.size("words_a") - F.col("common")).where("5 * common >= 4 * all")
-    own, other = F.struct("doc_id", "line"), F.struct(F.col("doc_a").alias("doc_id"), F.col("line_a").alias("line"))
-    return both.select(
-        F.when(own > other, F.col("b")).otherwise(F.col("a")).alias("id"),
-        F.greatest(own, other).alias("later"),
-        F.least(own, other).alias("first"),
-        (F.col("common") / F.col("all")).alias("similarity"),
+    # Rows that share an id may have other texts: the digest tells which one is meant.
+    found = _line_words(texts, levels).withColumn("digest", F.xxhash64("words")).join(small_side(ends), ["doc_id", "line", "digest"])
+    return materialise(found.select("id", "words").dropDuplicates(["id"]), "line-words")
+
+
+def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """Those ``pairs`` of sets that have a similarity of 0.8 or more, as ``src`` and ``dst``."""
+    both = pairs.join(words.select(F.col("id").alias("a"), F.col("words").alias("words_a")), "a")
+    both = both.join(words.withColumnRenamed("id", "b"), "b")
+    common = F.size(F.array_intersect("words", "words_a"))
+    return both.where(9 * common >= 4 * (F.size("words") + F.size("words_a"))).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def _links(members: DataFrame) -> DataFrame:
+    """For each set the number of lines in similar sets, ``near``, and the ``earliest`` of these.
+
+    ``members`` have ``id``, ``part``, ``doc_id``, ``line``, ``copies`` and ``words``;
+    all sets of a part are compared with each other. A part is cut into
+    blocks, and each pair of blocks is one row.
+    """
+    sizes = members.groupBy("part").agg(F.ceil(F.sum(F.size("words")) / BLOCK_WORDS).alias("blocks"))
+    dealt = members.join(sizes, "part").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    rows = F.collect_list(F.struct("id", "doc_id", "line", "copies", "words"))
+    blocks = materialise(dealt.groupBy("part", "block", "blocks").agg(rows.alias("sets")), "line-blocks")
+    own = blocks.select("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "sets")
+    # Few bytes, but much to compare: the pairs of blocks stay apart.
+    own = own.repartition(shuffle_partitions(members.sparkSession), "part", "block")
+    units = own.join(blocks.select("part", "block", F.col("sets").alias("others")), ["part", "block"])
+
+    def similar(one: Column) -> Column:
+        def compared(other: Column) -> Column:
+            return F.struct(
+                other["doc_id"].alias("doc_id"),
+                other["line"].alias("line"),
+                F.size(F.array_intersect(one["words"], other["words"])).alias("common"),
+                (F.size(one["words"]) + F.size(other["words"])).alias("total"),
+                other["copies"].alias("copies"),
+            )
+
+        found = F.transform(F.filter("others", lambda other: other["id"] != one["id"]), compared)
+        return F.struct(one["id"].alias("id"), F.filter(found, lambda other: 9 * other["common"] >= 4 * other["total"]).alias("found"))
+
+    linked = units.select(F.explode(F.transform("sets", similar)).alias("set")).select("set.id", "set.found")
+    near = F.aggregate("found", F.lit(0).cast("long"), lambda n, other: n + other["copies"])
+    return linked.select("id", near.alias("near"), F.array_min("found").alias("earliest")).groupBy("id").agg(
+        F.sum("near").alias("near"), F.min("earliest").alias("earliest")
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
-    """Lines of documents ``(doc_id, text)`` that repeat an earlier line or nearly so.
+def similar_lines(docs: DataFrame) -> DataFrame:
+    """All lines of documents ``(doc_id, text)`` with their links to lines of nearly the same words.
 
-    Words are separated by spaces, tabs and line ends, without regard to case; lines rank by
-    ``doc_id``, then by place, null ids first. A line is in the result if any
-    earlier line's set of words has a Jaccard similarity of 0.8 or more to its
-    own. Returns ``doc_id``, ``line`` (from 0), ``first_doc_id`` and
-    ``first_line``, one such earlier line that is first of its set, and
-    ``similarity``. Lines without words are not looked at, so null and empty
-    texts have none. Rows with equal ids count as
-    one document; other columns are ignored.
+    Words are separated by spaces, tabs and line ends, without regard to case.
+    Two lines are linked if their sets of words have a Jaccard similarity of
+    0.8 or more; lines without words link with nothing. Lines rank by
+    ``doc_id``, then by place, null ids first.
+
+    Returns one row per line: ``doc_id``, ``line`` (from 0), ``n_links``, the
+    number of other lines linked directly, ``group_doc_id`` and ``group_line``,
+    the first line that links reach, itself included, and ``first_doc_id``,
+    ``first_line`` and ``similarity`` of the first line linked directly, null
+    if there is none before this one. Null texts have no lines. Rows with equal
+    ids count as one document, but each row's lines count as links of their
+    own. Other columns are ignored.
     """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
-    same = ["digest", "bits", "bits_2", "n"]
-    signed = materialise(_signatures(docs), "line-signatures").where("n > 0")
-    sets = signed.groupBy(*same).agg(F.min(F.struct("doc_id", "line", "prefix")).alias("first"))
-    sets = materialise(sets.select(F.monotonically_increasing_id().alias("id"), *same, "first.*"), "line-sets")
+    levels = _rarity(docs)
+    signed = materialise(_signatures(docs, levels), "line-signatures")
+    sets = signed.where("n > 0").groupBy(*_SAME).agg(F.min(F.struct("doc_id", "line", "prefix")).alias("first"), F.count(F.lit(1)).alias("copies"))
+    sets = materialise(sets.select(F.monotonically_increasing_id().alias("id"), *_SAME, "copies", "first.*"), "line-sets")
     joined = sets.where(F.col("n") >= MIN_WORDS)
-    likely = materialise(_likeliest(joined), "likely-lines")
-    best = materialise(likely.select(F.col("found")[0]["a"].alias("a"), "b"), "likely-pairs")
-    settled = materialise(_similar(best, joined, docs), "settled-lines")
-    # Where the likeliest was none, the others are.
-    failed = likely.join(small_side(settled.select(F.col("id").alias("b"))), "b", "left_anti")
-    others = failed.select(F.explode(F.slice("found", 2, 2 * KEYS * (LOOK_BACK + FIRST))).alias("other"), "b").select("other.a", "b")
-    settled = settled.unionByName(materialise(_similar(materialise(others, "other-pairs"), joined, docs), "more-settled-lines"))
-    closed = small_side(settled.select(F.col("id").alias("closed")).distinct())
-    looking = joined.join(closed, F.col("id") == F.col("closed"), "left").withColumn("open", F.col("closed").isNull())
-    similar = settled.unionByName(_similar(materialise(_candidates(looking), "line-pairs"), joined, docs))
-    near = similar.groupBy("later").agg(F.min(F.struct("first", "similarity")).alias("match")).select(
-        "later.*", F.col("match.first.doc_id").alias("first_doc_id"), F.col("match.first.line").alias("first_line"), "match.similarity"
+
+    likely = materialise(_likeliest(joined), "likely-pairs")
+    words = _words_of(likely, joined, docs, levels)
+    links = materialise(_similar(likely, words), "likely-links")
+    parts = materialise(connected_components(links), "line-parts")
+    apart = joined.join(small_side(parts.select(F.col("node").alias("id"), F.col("label").alias("part"))), "id", "left")
+    pairs = materialise(_candidates(apart.withColumn("part", F.coalesce("part", "id"))), "line-pairs")
+    more_words = _words_of(pairs, joined, docs, levels)
+    links = links.unionByName(_similar(pairs, more_words))
+
+    parts = materialise(connected_components(links).select(F.col("node").alias("id"), F.col("label").alias("part")), "line-groups")
+    members = joined.select("id", "doc_id", "line", "copies").join(small_side(parts), "id")
+    members = members.join(words.unionByName(more_words).dropDuplicates(["id"]), "id")
+    groups = members.groupBy("part").agg(F.min(F.struct("doc_id", "line")).alias("group"))
+    near = materialise(_links(members).join(parts, "id").join(groups, "part").drop("part"), "line-links")
+
+    linked = sets.select("id", *_SAME, "copies", F.struct("doc_id", "line").alias("own")).join(small_side(near), "id", "left")
+    linked = small_side(materialise(linked.where("copies > 1 or near > 0").drop("id"), "linked-lines"))
+    place, earliest = F.struct("doc_id", "line"), F.struct("earliest.doc_id", "earliest.line")
+    first = F.least("own", F.when(F.col("earliest").isNotNull(), earliest))
+    found = signed.select("doc_id", "line", *_SAME).join(linked, _SAME, "left").select(
+        "doc_id",
+        "line",
+        F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)).cast("long").alias("n_links"),
+        F.coalesce("group", "own", place).alias("group"),
+        F.when(first < place, first).alias("first"),
+        F.when(first == F.col("own"), 1.0).otherwise(F.col("earliest.common") / (F.col("earliest.total") - F.col("earliest.common"))).alias("similarity"),
+    )
+
+    def known(name: str) -> Column:
+        return F.nullif(F.col(name), F.lit(_NO_ID))
+
+    return found.select(
+        known("doc_id").alias("doc_id"),
+        "line",
+        "n_links",
+        known("group.doc_id").alias("group_doc_id"),
+        F.col("group.line").alias("group_line"),
+        known("first.doc_id").alias("first_doc_id"),
+        F.col("first.line").alias("first_line"),
+        F.when(F.col("first").isNotNull(), F.col("similarity")).alias("similarity"),
     )
-    first = sets.select(*same, F.col("doc_id").alias("first_doc_id"), F.col("line").alias("first_line"))
-    copies = signed.select("doc_id", "line", *same).join(first, same)
-    copies = copies.where("doc_id != first_doc_id or line != first_line").drop(*same).withColumn("similarity", F.lit(1.0))
-    known = [F.nullif(F.col(name), F.lit(_NO_ID)).alias(name) for name in ("doc_id", "first_doc_id")]
-    return copies.unionByName(near).select(known[0], "line", known[1], "first_line", "similarity")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
+    """Lines of documents ``(doc_id, text)`` that repeat an earlier line or nearly so.
+
+    These are the :func:`similar_lines` with a link to an earlier line, with the same columns.
+    """
+    return similar_lines(docs).where("first_line is not null")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

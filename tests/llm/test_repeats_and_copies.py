@@ -93,6 +93,33 @@ def test_repeated_lines_equal_brute_force(spark, texts):
             assert left[k] == text
 
 
+@pytest.mark.parametrize("crowded", [False, True])
+def test_all_links_between_similar_lines_are_counted(spark, monkeypatch, crowded):
+    if crowded:  # likely matches are linked first, and groups have several blocks
+        monkeypatch.setattr(lines, "CROWDED", 5)
+        monkeypatch.setattr(lines, "BLOCK_WORDS", 150)
+    rng = random.Random(31)
+    bases = [sentence(rng, n) for n in (5, 9, 20, 40, 150)]
+    made = ["\n".join(edited(rng, rng.choice(bases), rng.choice([0, 0.05, 0.12])) for _ in range(rng.randint(1, 5))) for _ in range(70)]
+    made += [None, "", "yes\n\nYes", "a b c d\na b c d e\nb c d e f a"]
+    sets = {(k, n): set(line.lower().split()) for k, text in enumerate(made) if text is not None for n, line in enumerate(text.split("\n"))}
+    links = jaccard_pairs(sets)
+    label = components(list(sets), links)
+    partners = {place: [] for place in sets}
+    for a, b in links:
+        partners[a].append(b)
+        partners[b].append(a)
+    rows = lines.similar_lines(documents(spark, made)).collect()
+    assert len(rows) == len(sets)
+    for row in rows:
+        place = row.doc_id, row.line
+        first = min([other for other in partners[place] if other < place], default=(None, None))
+        assert (row.n_links, row.group_doc_id, row.group_line) == (len(partners[place]), *label[place])
+        assert (row.first_doc_id, row.first_line) == first
+        if first[1] is not None:
+            assert row.similarity == pytest.approx(len(sets[place] & sets[first]) / len(sets[place] | sets[first]))
+
+
 def test_repeated_lines_of_null_ids_and_empty_table(spark):
     line = "five words in one line"
     docs = documents(spark, [line, line, f"{line}\nnew"], [None, 3, 5])
