@@ -77,7 +77,7 @@ def test_evaluate_clusterings_promotion_follows_the_rule(spark, odd, store_dir):
         new = spark.createDataFrame([(10**12, model, row.version, row.silhouette)], history.schema)
         replay = cl.champion_runs(history.unionByName(new)).where(F.col("run_id") == 10**12).first()
         assert row.promoted == replay.promoted
-    stored = c.store(spark, store_dir).read("cluster_runs")
+    stored = c.store(spark, store_dir, odd).read("cluster_runs")
     assert stored.count() == runs.count() + 2
 
 
