@@ -2,9 +2,9 @@
 
 A line is the set of its words. Words are ordered by rarity, and two sets of
 Jaccard similarity 0.8 must share one of the rarest fifth of either: its
-prefix (Chaudhuri, Ganti and Kaushik, 2006; Xiao et al., 2008). Lines meet on
-these words alone; their lengths, the words' positions and a bitmap of each
-set rule most pairs out before the few left are compared word by word.
+prefix (Chaudhuri, Ganti and Kaushik, 2006; Xiao et al., 2008). Only lines of
+about the same length meet on these words; the words' positions and a bitmap of
+each set rule most pairs out before the few left are compared word by word.
 
 All links are found, but those of a thousand near copies of a line never
 become a million rows. Where many lines share a key, each is first linked to
@@ -30,6 +30,8 @@ from chargegrid.operators.spatial import shuffle_partitions
 
 #: Sets of fewer words have a similarity of 0.8 to equal sets only.
 MIN_WORDS = 4
+#: Sets of more words have a second bitmap: one of 64 classes tells them apart too seldom.
+LONG = 64
 #: Word frequencies are counted in this many hashed buckets.
 BUCKETS = 1 << 17
 #: Keys of a line, and lines of the same key among which the likeliest matches are looked for.
@@ -57,36 +59,42 @@ def _split(docs: DataFrame) -> DataFrame:
 def _rarity(docs: DataFrame) -> Column:
     """An array literal with the order of magnitude of each bucket's frequency, 0 to 127."""
     words = docs.select(F.explode(F.split(F.replace(F.lower("text"), F.lit("\n"), F.lit(" ")), " ")).alias("word"))
-    counts = words.groupBy(_bucket(F.xxhash64("word")).alias("bucket")).count()
+    # Two buckets a row: so many groups stay in the fast table of an aggregate.
+    bucket, half = _bucket(F.xxhash64("word")), BUCKETS // 2
+    pairs = words.select(bucket.alias("bucket")).groupBy(F.col("bucket").bitwiseAND(F.lit(half - 1)).alias("low"))
+    counts = pairs.agg(F.count(F.lit(1)).alias("both"), F.sum(F.shiftright("bucket", half.bit_length() - 1)).alias("upper"))
     levels = [0] * BUCKETS
-    for bucket, n in counts.collect():  # BUCKETS rows at most
-        levels[bucket] = min(127, int(3 * math.log2(n + 1)))
+    for low, both, upper in counts.collect():  # half of BUCKETS rows at most
+        for at, n in ((low, both - upper), (low + half, upper)):
+            levels[at] = min(127, int(3 * math.log2(n + 1)))
     return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
-def _bucket(word: Column) -> Column:
-    return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def _line_words(docs: DataFrame, levels: Column) -> DataFrame:
-    """``doc_id``, ``line`` and ``words`` of each line: its distinct words as hashes, the rarest first."""
+def _with_words(lines: DataFrame, levels: Column) -> DataFrame:
+    """``lines`` with ``words`` in place of ``text_line``: its distinct words as hashes, the rarest first."""
 
-    def ranked(word: Column) -> Column:
+    def ranked(hashed: Column) -> Column:
         # Without nulls the arrays are sorted as plain numbers.
-        level = F.coalesce(F.get(levels, _bucket(F.xxhash64(word))), F.lit(0).cast("tinyint"))
-        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(word), 8))
+        level = F.coalesce(F.get(levels, _bucket(hashed)), F.lit(0).cast("tinyint"))
+        return F.shiftleft(level.cast("long"), 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     spaced = F.replace(F.replace(F.lower("text_line"), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    words = F.array_distinct(F.transform(F.split(spaced, " "), ranked))
-    return _split(docs).select("doc_id", "line", F.sort_array(F.array_remove(words, ranked(F.lit("")))).alias("words"))
+    # Spark compiles array functions unless they are within a transform: these come last.
+    words = F.array_distinct(F.transform(F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word)), ranked))
+    words = F.sort_array(F.array_remove(words, ranked(F.xxhash64(F.lit("")))))
+    return lines.select(*[name for name in lines.columns if name != "text_line"], words.alias("words"))
 
 
 def _signatures(docs: DataFrame, levels: Column) -> DataFrame:
     """What the joins need of each line: its set's digest, size, bitmap and prefix.
 
-    The bitmap has a bit for each of 128 word classes that occur an odd number
-    of times. Two bitmaps differ in no more bits than the sets have words that
-    are not in both.
+    The bitmap has a bit for each of 64 word classes that occur an odd number
+    of times, or of 128 if the set has more than ``LONG`` words. Two bitmaps
+    differ in no more bits than the sets have words that are not in both.
     """
 
     def parities(one: Callable[[Column], Column]) -> Column:
@@ -99,13 +107,14 @@ def _signatures(docs: DataFrame, levels: Column) -> DataFrame:
 
     size = F.size("words")
     prefix = F.slice("words", F.lit(1), F.floor(size / 5).cast("int") + 1)
-    return _line_words(docs, levels).select(
+    second = parities(lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(1)))
+    return _with_words(_split(docs), levels).select(
         "doc_id",
         "line",
         F.xxhash64("words").alias("digest"),
         size.alias("n"),
         parities(lambda word: F.lit(1).cast("long")).alias("bits"),
-        parities(lambda word: F.shiftright(word, 6).bitwiseAND(F.lit(1))).alias("bits_2"),
+        F.when(size > LONG, second).otherwise(F.lit(0).cast("long")).alias("bits_2"),
         F.transform(prefix, lambda word: F.hash(word)).alias("prefix"),
     )
 
@@ -113,13 +122,14 @@ def _signatures(docs: DataFrame, levels: Column) -> DataFrame:
 def _may_match(n: list[Column], bits: list[Column], bits_2: list[Column]) -> Column:
     """Whether sizes and bitmaps of two sets allow a similarity of 0.8."""
     # Such sets differ in 1/9 of their total size at most.
-    return (5 * n[0] >= 4 * n[1]) & (5 * n[1] >= 4 * n[0]) & (9 * _differ(bits, bits_2) <= n[0] + n[1])
+    return (5 * n[0] >= 4 * n[1]) & (5 * n[1] >= 4 * n[0]) & (9 * _differ(n, bits, bits_2) <= n[0] + n[1])
 
 
-def _differ(bits: list[Column], bits_2: list[Column]) -> Column:
-    """In how many of the 128 word classes the parities differ; ``bits`` have both halves of the classes, ``bits_2`` the second."""
+def _differ(n: list[Column], bits: list[Column], bits_2: list[Column]) -> Column:
+    """In how many word classes the parities differ; ``bits`` have both halves of the classes, ``bits_2`` the second."""
     both, second = bits[0].bitwiseXOR(bits[1]), bits_2[0].bitwiseXOR(bits_2[1])
-    return F.bit_count(both.bitwiseXOR(second)) + F.bit_count(second)
+    halves = F.bit_count(both.bitwiseXOR(second)) + F.bit_count(second)
+    return F.when((n[0] > LONG) & (n[1] > LONG), halves).otherwise(F.bit_count(both))
 
 
 def _likeliest(sets: DataFrame) -> DataFrame:
@@ -142,7 +152,7 @@ def _likeliest(sets: DataFrame) -> DataFrame:
 
     def match(lag: str) -> Column:
         n, bits, bits_2 = ([F.col(name), F.col(f"{lag}.{name}")] for name in ("n", "bits", "bits_2"))
-        share = _differ(bits, bits_2) / (n[0] + n[1])
+        share = _differ(n, bits, bits_2) / (n[0] + n[1])
         return F.when((F.col(f"{lag}.id") != F.col("id")) & _may_match(n, bits, bits_2), F.struct(share.alias("share"), F.col(f"{lag}.id").alias("a")))
 
     found = F.array_compact(F.array(*map(match, others)))
@@ -151,13 +161,29 @@ def _likeliest(sets: DataFrame) -> DataFrame:
     return best.select(F.explode(F.slice("found", 1, TRIED)).alias("match"), "b").select("match.a", "b")
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of sets with different ``part`` that no filter rules out."""
-    entries = sets.select("id", "part", "n", "bits", "bits_2", "prefix", F.posexplode("prefix").alias("at", "word"))
+def _entries(sets: DataFrame) -> DataFrame:
+    """A row for each ``key`` on which a set meets others: a word of its prefix with a size class.
+
+    The largest sets of a class have almost twice as many words as its smallest.
+    A set is in the class of its own size, and in the next one if sets similar to
+    it may be there. For these its rarest ninth will do, as a similar set that is
+    not smaller has one of those words.
+    """
+    own, last = (F.length(F.bin(size)) for size in ("n", F.floor(F.col("n") * 5 / 4)))
+    sized = sets.select("id", "part", "n", "bits", "bits_2", "prefix", own.alias("own"), last.alias("last"))
+    words = sized.select("*", F.posexplode("prefix").alias("at", "word"))
+    both = (F.col("last") > F.col("own")) & (9 * F.col("at") <= F.col("n"))
+    classes = F.when(both, F.array("own", "last")).otherwise(F.array("own"))
     before = F.when(F.col("at") > 0, F.get("prefix", F.col("at") - 1)).alias("before")
     # One number for size and place: these rows are the bulk of what is shuffled.
     size_at = (F.col("n") * F.lit(1 << 31) + F.col("at")).alias("size_at")
-    entries = entries.select("word", "id", "part", "bits", "bits_2", size_at, before)
+    met = words.select("word", "id", "part", "bits", "bits_2", size_at, before, F.explode(classes).alias("class"))
+    return met.select(F.hash("word", "class").alias("key"), "id", "part", "bits", "bits_2", "size_at", "before")
+
+
+def _candidates(sets: DataFrame) -> DataFrame:
+    """Pairs of sets that no filter rules out, but for those of the same ``part``; a set without one is by itself."""
+    entries = _entries(sets)
     a, b = entries.alias("a"), entries.alias("b")
 
     ids, parts, bits, bits_2, packed = (
@@ -170,8 +196,8 @@ def _candidates(sets: DataFrame) -> DataFrame:
     # Of several common words in a row, only the first makes a pair.
     first = F.coalesce(F.col("a.before") != F.col("b.before"), F.lit(True))
     # Both sides have the same columns and no filter of their own, so they are shuffled once.
-    wanted = (ids[0] < ids[1]) & (parts[0] != parts[1])
-    pairs = a.join(b, (F.col("a.word") == F.col("b.word")) & wanted & position & _may_match(n, bits, bits_2) & first)
+    wanted = (ids[0] < ids[1]) & F.coalesce(parts[0] != parts[1], F.lit(True))
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & wanted & position & _may_match(n, bits, bits_2) & first)
     return pairs.select(ids[0].alias("a"), ids[1].alias("b")).distinct()
 
 
@@ -180,8 +206,9 @@ def _words_of(pairs: DataFrame, sets: DataFrame, docs: DataFrame, levels: Column
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     ends = materialise(sets.select("id", "doc_id", "line", "digest").join(ids, "id", "left_semi"), "line-ends")
     texts = docs.join(small_side(materialise(ends.select("doc_id").distinct(), "line-docs")), "doc_id", "left_semi")
+    wanted = _split(texts).join(small_side(ends.select("doc_id", "line")), ["doc_id", "line"], "left_semi")
     # Rows that share an id may have other texts: the digest tells which one is meant.
-    found = _line_words(texts, levels).withColumn("digest", F.xxhash64("words")).join(small_side(ends), ["doc_id", "line", "digest"])
+    found = _with_words(wanted, levels).withColumn("digest", F.xxhash64("words")).join(small_side(ends), ["doc_id", "line", "digest"])
     return materialise(found.select("id", "words").dropDuplicates(["id"]), "line-words")
 
 
@@ -257,7 +284,7 @@ def similar_lines(docs: DataFrame) -> DataFrame:
     links = materialise(_similar(likely, words), "likely-links")
     parts = materialise(connected_components(links), "line-parts")
     apart = joined.join(small_side(parts.select(F.col("node").alias("id"), F.col("label").alias("part"))), "id", "left")
-    pairs = materialise(_candidates(apart.withColumn("part", F.coalesce("part", "id"))), "line-pairs")
+    pairs = materialise(_candidates(apart), "line-pairs")
     more_words = _words_of(pairs, joined, docs, levels)
     links = links.unionByName(_similar(pairs, more_words))
 

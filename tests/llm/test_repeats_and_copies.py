@@ -120,6 +120,20 @@ def test_all_links_between_similar_lines_are_counted(spark, monkeypatch, crowded
             assert row.similarity == pytest.approx(len(sets[place] & sets[first]) / len(sets[place] | sets[first]))
 
 
+def test_lines_meet_on_a_rare_word_only_if_their_sizes_allow_a_link(spark):
+    prefix = {n: list(range(n // 5 + 1)) for n in range(4, 200)}
+    rows = [(n, None, n, 0, 0, words) for n, words in prefix.items()]
+    sets = spark.createDataFrame(rows, "id long, part long, n int, bits long, bits_2 long, prefix array<int>")
+    keys = {n: set() for n in prefix}
+    for row in lines._entries(sets).collect():
+        keys[row.id].add(row.key)
+    for a, b in itertools.combinations(prefix, 2):
+        if 5 * a >= 4 * b:
+            assert keys[a] & keys[b]
+        elif b > 2.5 * a:
+            assert not keys[a] & keys[b]
+
+
 def test_repeated_lines_of_null_ids_and_empty_table(spark):
     line = "five words in one line"
     docs = documents(spark, [line, line, f"{line}\nnew"], [None, 3, 5])
