@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.words import hash_words, letters_and_digits, shingles, text_slices
-from chargegrid.session import ship_package
+from chargegrid.session import map_in_arrow
 
 SEED_WORDS = 5
 #: Share of an item under tiles from which on a document counts as contaminated.
@@ -117,7 +117,6 @@ def _leaks(texts: pa.Array, seeds: Seeds, coverage: float) -> Iterator[tuple[int
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Broadcast]:
     """Seeds of the benchmark, in parts of bounded size."""
     spark = docs.sparkSession
-    ship_package(spark)
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = -(-size // BLOCK_BYTES)
     items = benchmark.where("text is not null").select("item_id", "text")
@@ -159,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERAGE
                     ["doc_id", "item_id", "coverage", "tiles"],
                 )
 
-        found = found.unionByName(rows.mapInArrow(search, LEAKS))
+        found = found.unionByName(map_in_arrow(rows, search, LEAKS))
     return found
 
 
@@ -180,5 +179,5 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, coverage: float = COVERA
                 clean[[row for row, *_ in _leaks(batch["text"], seeds.value, coverage)]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(keep, docs.schema)
+        docs = map_in_arrow(docs, keep, docs.schema)
     return docs

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.session import ship_package
+from chargegrid.session import map_in_arrow
 
 UNIT = ("_low", "_high")
 #: A group's rows and its size meet in so many places, lest one task join all of a large group.
@@ -59,8 +59,7 @@ def over_units(rows: DataFrame, group: str, order: str, function: Callable[[pa.T
         for table in whole_units(batches, keys):
             yield from function(table, _starts(table, keys)).to_batches()
 
-    ship_package(rows.sparkSession)
-    return rows.repartition(*keys).sortWithinPartitions(*keys, order).mapInArrow(apply, schema)
+    return map_in_arrow(rows.repartition(*keys).sortWithinPartitions(*keys, order), apply, schema)
 
 
 def whole_units(batches: Iterator[pa.RecordBatch], keys: list[str], rows: int = CHUNK_ROWS) -> Iterator[pa.Table]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.llm.words import Words, buffers, hash_words, letters_and_digits, text_slices
-from chargegrid.session import ship_package
+from chargegrid.session import map_in_arrow
 
 UNKNOWN = "und"
 #: Trigrams are counted in this many hashed buckets.
@@ -104,8 +104,7 @@ def train(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> LanguageModel:
                 ["lang", "gram", "n"],
             )
 
-    ship_package(docs.sparkSession)
-    counts = chosen.mapInArrow(count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = map_in_arrow(chosen, count, "lang string, gram int, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()  # a row for each language and bucket at most
     names, place = np.unique(np.array(table["lang"].to_pylist(), dtype=object).astype(str), return_inverse=True)
     total = np.full((len(names), BUCKETS), 0.5)
@@ -224,7 +223,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None = None) -> D
 
     rows = docs.select("doc_id", held_out().alias("held_out"), "text")
     schema = rows.select("doc_id", "held_out").schema.add("lang_pred", "string").add("score", "double").add("languages", "string")
-    return rows.mapInArrow(predict, schema)
+    return map_in_arrow(rows, predict, schema)
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
@@ -245,4 +244,4 @@ def keep_identified(docs: DataFrame) -> DataFrame:
                 kept = np.array([_has_letter(text) for text in batch["text"].to_pylist()], dtype=bool)
             yield batch.filter(pa.array(kept, pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return map_in_arrow(docs, keep, docs.schema)

@@ -22,7 +22,7 @@ from chargegrid.llm.groups import comparison_units, merge_labels, over_units, sm
 from chargegrid.llm.storage import materialise
 from chargegrid.llm.words import hash_words, mix, not_spaces, shingles, text_slices
 from chargegrid.operators.graph import connected_components
-from chargegrid.session import ship_package
+from chargegrid.session import map_in_arrow
 
 SHINGLE_WORDS = 5
 SIMILARITY_PCT = 80
@@ -72,9 +72,8 @@ def sketches(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
                 ["doc_id", "n_shingles", "digest", "digest_2", "listed", "sketch"],
             )
 
-    ship_package(docs.sparkSession)
     schema = "doc_id long, n_shingles long, digest long, digest_2 long, listed array<long>, sketch binary"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sketch, schema)
+    return map_in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), sketch, schema)
 
 
 def estimates(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -210,4 +209,4 @@ def _full_sets(docs: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(small_side(clusters), "node")
-    return texts.select("label", "node", "text").mapInArrow(full, "cluster long, node long, n_shingles long, shingles binary")
+    return map_in_arrow(texts.select("label", "node", "text"), full, "cluster long, node long, n_shingles long, shingles binary")

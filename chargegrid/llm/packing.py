@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from chargegrid.llm.numbering import number_within
 from chargegrid.llm.storage import materialise
 from chargegrid.llm.tokens import ID_BYTES, encoder, read_vocabulary
-from chargegrid.session import ship_package
+from chargegrid.session import map_in_arrow
 
 SEQUENCE_TOKENS = 4096
 #: Documents over this share of a sequence are grouped; the others fill gaps.
@@ -247,8 +247,7 @@ def encode_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: int
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 
-    ship_package(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, PIECES)
+    return map_in_arrow(docs.select(F.col("doc_id").cast("long"), "text"), encode, PIECES)
 
 
 _PIECE_TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
@@ -280,7 +279,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     names = [name for name in pieces.columns if name not in ("sequence_id", "offset")]
     schema = pieces.select(*names).schema.add("sequence_id", "long").add("offset", "long")
-    return ranked.select(*names, "_rank").mapInArrow(place, schema)
+    return map_in_arrow(ranked.select(*names, "_rank"), place, schema)
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.session import ensure_checkpoint_dir, ship_package
+from chargegrid.session import ensure_checkpoint_dir, map_in_arrow
 
 
 def contracted(edges: DataFrame) -> DataFrame:
@@ -38,8 +38,7 @@ def contracted(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.RecordBatch.from_arrays([pa.array(nodes[root[leaves]]), pa.array(nodes[leaves])], ["src", "dst"])
 
-    ship_package(edges.sparkSession)
-    return edges.select("src", "dst").mapInArrow(stars, "src long, dst long")
+    return map_in_arrow(edges.select("src", "dst"), stars, "src long, dst long")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
